@@ -1,0 +1,28 @@
+"""Joins that stay balanced when a few keys carry a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+
+def hot_keys(fact: DataFrame, key: str, max_hot: int = 1000) -> DataFrame:
+    """Keys holding more than 1/max_hot of the rows. There can be at most ``max_hot`` of
+    them, which bounds anything broadcast for them."""
+    total = fact.select(F.count(F.lit(1))).scalar()
+    return (fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") * F.lit(max_hot) > total).select(key))
+
+
+def skew_aware_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                    how: str = "inner", max_hot: int = 1000) -> DataFrame:
+    """Join a large fact side to a large dimension on a possibly skewed key.
+
+    Rows of hot keys meet a broadcast copy of their (at most ``max_hot``) dimension rows,
+    so no task receives a hot key's whole share; the remaining rows take the ordinary
+    shuffle join, where adaptive execution still splits any leftover skew.
+    """
+    hot = F.broadcast(hot_keys(fact, fact_key, max_hot))
+    hot_dim = dim.join(hot.withColumnRenamed(fact_key, dim_key), dim_key, "left_semi")
+    hot_part = fact.join(hot, fact_key, "left_semi").join(F.broadcast(hot_dim), F.col(fact_key) == F.col(dim_key), how)
+    cold_part = fact.join(hot, fact_key, "left_anti").join(dim, F.col(fact_key) == F.col(dim_key), how)
+    return hot_part.unionByName(cold_part)

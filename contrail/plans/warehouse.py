@@ -195,3 +195,14 @@ FROM booking b JOIN {_DIM_CHANNEL_SQL} ON b.channel = d.channel_name
 WHERE CAST(b.booking_date AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2027-01-01'
 GROUP BY 1, 2
 """
+
+
+# Queries this module provides, by name.
+QUERIES = [
+    "dim_channel",
+    "dim_date",
+    "fact_bookings",
+    "channel_revenue",
+    "daily_booking_trend",
+    "weekday_channel_average",
+]
