@@ -25,6 +25,11 @@ def instant(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
 
+def epoch_micros_ntz(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp (``timestamp_ntz``)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(ts))
+
+
 def floor_micros(ts, unit_micros: int) -> Column:
     """Start of the ``unit_micros``-wide interval holding ``ts``, aligned to the epoch."""
     m = F.unix_micros(col(ts))

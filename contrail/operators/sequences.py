@@ -14,17 +14,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..functions.columns import MICROS_PER_HOUR, bucket_of
+from ..functions.columns import MICROS_PER_HOUR, bucket_of, epoch_micros_ntz
 
 
 def hour_bucket(ts: str) -> Column:
+    """Hour index of an instant (``timestamp``), a bucket that follows time order."""
     return bucket_of(ts, MICROS_PER_HOUR)
 
 
+def hour_bucket_ntz(ts: str) -> Column:
+    """Hour index of a zone-free ``timestamp_ntz``, independent of the session zone."""
+    m = epoch_micros_ntz(ts)
+    return ((m - F.pmod(m, F.lit(MICROS_PER_HOUR))) / F.lit(MICROS_PER_HOUR)).cast("long")
+
+
 def _cols(names):
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``on`` where NULL matches NULL, keeping one copy of the key columns."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        e = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = e if cond is None else cond & e
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
+
+
 def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Column,
                     seq_col: str = "seq") -> DataFrame:
     """Add ``seq_col``: the 1-based position of each row within its ``keys`` group.
@@ -40,7 +57,7 @@ def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence, bucket:
     sizes = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     prior = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(prior), F.lit(0))).drop("_n")
-    return (b.join(offsets, keys + ["_bucket"])
+    return (join_null_safe(b, offsets, keys + ["_bucket"])
             .withColumn(seq_col, (F.col("_local") + F.col("_offset")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
 
@@ -60,7 +77,7 @@ def running_sum_within(df: DataFrame, keys: Sequence[str], order_col: str, value
     totals = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_t"))
     prior = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(prior), F.lit(0))).drop("_t")
-    return (b.join(offsets, keys + ["_bucket"])
+    return (join_null_safe(b, offsets, keys + ["_bucket"])
             .withColumn(out_col, (F.col("_local") + F.col("_offset")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
 
@@ -72,7 +89,7 @@ def shifted(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], steps
     keys = list(keys)
     other = df.select(*keys, (F.col(seq_col) + F.lit(steps)).alias(seq_col),
                       *[F.col(c).alias(f"{prefix}_{c}") for c in value_cols])
-    return df.join(other, keys + [seq_col], "left")
+    return join_null_safe(df, other, keys + [seq_col], "left")
 
 
 def trailing_mean(df: DataFrame, keys: Sequence[str], value: str, rows: int,
@@ -85,4 +102,4 @@ def trailing_mean(df: DataFrame, keys: Sequence[str], value: str, rows: int,
               .withColumn("_target", F.col(seq_col) + F.col("_k")))
     sums = (spread.groupBy(*keys, F.col("_target").alias(seq_col))
             .agg(F.sum(value).alias(f"{out_col}_sum"), F.count(value).alias(f"{out_col}_n")))
-    return df.join(sums, keys + [seq_col], "left")
+    return join_null_safe(df, sums, keys + [seq_col], "left")
