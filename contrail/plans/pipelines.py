@@ -145,6 +145,13 @@ def flight_ingest_report(spark: SparkSession, base: str) -> DataFrame:
     return ingest_report(classified)
 
 
+def flight_files_rejected(spark: SparkSession, base: str) -> DataFrame:
+    """Feed files the flight load rejects, with the first failing record's reason."""
+    _, classified = load_flights(read_table(spark, base, "flight"), read_table(spark, base, "flight_feed"),
+                                 read_table(spark, base, "aircraft"))
+    return rejected_flight_files(classified)
+
+
 def rejected_flight_files(classified: DataFrame) -> DataFrame:
     """Files that failed validation, with the first failing record's reason."""
     return (classified.where(~F.col("accepted")).groupBy("source_file")
@@ -380,5 +387,5 @@ def reconcile_stored(spark: SparkSession, base: str, copies: str, mart_path: str
 QUERIES = [
     "ingest_airlines", "ingest_flights", "flight_ingest_report", "default_fares", "upsert_flights",
     "flight_feed_changes", "mirror_flights", "mirror_bookings", "daily_flight_stats", "merge_daily_stats",
-    "airline_totals", "reconcile_counts",
+    "airline_totals", "reconcile_counts", "flight_files_rejected",
 ]

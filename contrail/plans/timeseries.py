@@ -77,4 +77,4 @@ def series_window_mean(spark: SparkSession, base: str, start: str = "2025-07-01T
     return window_means(p, every_minutes, instant(end))
 
 
-QUERIES = ["parse_sensor_lines", "series_max", "series_mean", "series_threshold", "series_recent", "series_window_mean"]
+QUERIES = ["malformed_sensor_lines", "parse_sensor_lines", "series_max", "series_mean", "series_threshold", "series_recent", "series_window_mean"]

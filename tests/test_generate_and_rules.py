@@ -61,3 +61,31 @@ def test_surname_changes(spark):
     old = spark.createDataFrame([(1, "Ivanova"), (2, "Smith")], "id bigint, last_name string")
     new = spark.createDataFrame([(1, "Petrova"), (2, "Smith")], "id bigint, last_name string")
     assert [tuple(r) for r in rules.surname_changes(old, new).collect()] == [(1, "Ivanova", "Petrova")]
+
+
+def test_stand_in_generators_meet_their_targets(spark, sf):
+    from contrail.plans import generators as g
+    c = g.stand_in_clients(spark, 20_000)
+    stats = c.agg(F.count_distinct("email"), F.avg(F.col("home_address_coords").isNull().cast("int")),
+                  F.avg(F.col("notes").isNull().cast("int"))).first()
+    assert stats[0] == 20_000 and abs(stats[1] - 0.15) < 0.02 and abs(stats[2] - 0.10) < 0.02
+    p = g.stand_in_passengers(spark, 20_000)
+    assert p.select("passport_series", "passport_number").distinct().count() == 20_000
+    assert abs(p.where("profile_data IS NULL").count() / 20_000 - 0.2) < 0.02
+    f = g.stand_in_flights(spark, 5_000).where("flight_tags IS NOT NULL")
+    sizes = {r[0] for r in f.select(F.size("flight_tags")).distinct().collect()}
+    assert sizes <= {1, 2, 3} and f.where(F.size(F.array_distinct("flight_tags")) != F.size("flight_tags")).count() == 0
+
+
+def test_booking_clients_follow_the_power_law(spark, sf):
+    import math
+    from contrail.plans import generators as g
+    clients = spark.range(1, 2001).withColumnRenamed("id", "id")
+    b = g.stand_in_bookings(spark, clients, 40_000)
+    counts = {r.client_id: r["count"] for r in b.groupBy("client_id").count().collect()}
+    zeta = sum(r ** -1.5 for r in range(1, 2001))
+    for rank in (1, 2, 3, 10):
+        expected = 40_000 * rank ** -1.5 / zeta
+        assert abs(counts.get(rank, 0) - expected) < 5 * math.sqrt(expected) + 10
+    assert b.count() == 40_000
+    assert sorted(b.collect()) == sorted(g.stand_in_bookings(spark, clients.repartition(7), 40_000).collect())
