@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.columns import half_up_ratio, mean_half_up, percent_half_up, utc_date
-from ..sources.tables import read_table
+from ..functions.columns import mean_half_up, percent_half_up, utc_date
+from ..sources.tables import literal_table, read_table
 
 # Fare classes and their descriptions.
 FARE_CLASSES = [(1, "Economy"), (2, "Business"), (3, "First")]
@@ -99,7 +99,7 @@ SELECT avg(total_cost) AS avg_cost, CASE WHEN avg(total_cost) > 10000 THEN 'high
 
 def fare_class_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per fare class: fares and mean price (half up); an empty class gives 0 and NULL."""
-    classes = spark.createDataFrame(FARE_CLASSES, "fare_class_id int, description string")
+    classes = literal_table(spark, FARE_CLASSES, "fare_class_id int, description string")
     per_class = (read_table(spark, base, "fare").groupBy("fare_class_id")
                  .agg(F.count(F.lit(1)).alias("fares"), mean_half_up("price").alias("avg_price")))
     return (classes.join(per_class, "fare_class_id", "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.ranking import top_k
-from ..session import shared_dir
+from ..session import materialise
 from ..sources.tables import read_table
 
 TERM_PATTERN = r"[\p{L}\p{N}]+"
@@ -61,10 +61,9 @@ def bm25(per_doc: DataFrame, terms: list[str]) -> DataFrame:
 
 
 def _materialised(df: DataFrame) -> DataFrame:
-    """Per-document counts are read twice (statistics, then scoring); store them once in
-    the shared checkpoint folder instead of extracting terms twice."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """Per-document counts are read twice (statistics, then scoring); they are written
+    once to the shared folder instead of extracting terms from every text twice."""
+    return materialise(df, "bm25_term_counts")
 
 
 def search_match(docs: DataFrame, query: str, k: int = 10) -> DataFrame:

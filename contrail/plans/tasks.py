@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import MICROS_PER_MINUTE, instant, seconds_between
 from ..operators.ranking import top_k
-from ..operators.sequences import hour_bucket, running_sum_within, sequence_within
+from ..operators.sequences import hour_bucket, sequence_within
 from ..sources.tables import read_table
 
 READY, RUNNING, COMPLETED, FAILED = "Ready", "Running", "Completed", "Failed"
@@ -48,32 +48,40 @@ def backoff(attempts) -> F.Column:
 
 def apply_outcomes(tasks: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Final task states after applying outcomes per task in (reported_at, outcome_id)
-    order. Positions within a task come from the bucketed sequence operator, so a task
-    flooded with reports does not land in one window partition."""
+    order.
+
+    A task's history ends at its first success or its third failure, whichever comes
+    first; later outcomes are ignored. Only failures need numbering (their number is the
+    attempt count), which the bucketed sequence operator does without putting a task
+    flooded with reports into one window partition; the rest are aggregates."""
     known = tasks.select("task_id")
     o = (outcomes.dropDuplicates(["outcome_id"]).join(known, "task_id", "left_semi")
-         .select("task_id", "outcome_id", "reported_at", "succeeded",
-                 F.when(~F.col("succeeded"), 1).otherwise(0).alias("fail")))
-    o = sequence_within(o, ["task_id"], [F.col("reported_at"), F.col("outcome_id")], hour_bucket("reported_at"))
-    o = running_sum_within(o, ["task_id"], "seq", "fail", F.floor(F.col("seq") / F.lit(4096)), "failures")
-    terminal = F.col("succeeded") | (F.col("failures") >= MAX_ATTEMPTS)
-    ends = o.where(terminal).groupBy("task_id").agg(F.min("seq").alias("end_seq"))
-    applied = o.join(ends, "task_id", "left").where(F.col("end_seq").isNull() | (F.col("seq") <= F.col("end_seq")))
+         .select("task_id", "reported_at", "succeeded", F.struct("reported_at", "outcome_id").alias("key")))
+    fails = sequence_within(o.where(~F.col("succeeded")), ["task_id"], [F.col("key")], hour_bucket("reported_at"),
+                            "failures")
+    events = fails.unionByName(o.where(F.col("succeeded")).withColumn("failures", F.lit(None).cast("long")))
+    ends = (fails.where(F.col("failures") == MAX_ATTEMPTS).select("task_id", "key")
+            .unionByName(o.where(F.col("succeeded")).select("task_id", "key"))
+            .groupBy("task_id").agg(F.min("key").alias("end_key")))
+    applied = (events.join(ends, "task_id", "left")
+               .where(F.col("end_key").isNull() | (F.col("key") <= F.col("end_key"))))
     retry = (~F.col("succeeded")) & (F.col("failures") < MAX_ATTEMPTS)
     state = applied.groupBy("task_id").agg(
-        F.max_by(F.struct("succeeded", "failures", "reported_at"), F.col("seq")).alias("last"),
-        F.max_by(F.when(retry, F.struct("reported_at", "failures")), F.when(retry, F.col("seq"))).alias("retry"))
+        F.max_by(F.struct("succeeded", "reported_at"), F.col("key")).alias("last"),
+        F.max("failures").alias("failures"),
+        F.max_by(F.struct("reported_at", "failures"), F.when(retry, F.col("key"))).alias("retry"))
     joined = tasks.join(state, "task_id", "left")
     last, again = F.col("last"), F.col("retry")
+    attempts = F.coalesce(F.col("failures"), F.lit(0))
     status = (F.when(last.isNull(), F.col("status"))
               .when(last["succeeded"], F.lit(COMPLETED))
-              .when(last["failures"] >= MAX_ATTEMPTS, F.lit(FAILED))
+              .when(attempts >= MAX_ATTEMPTS, F.lit(FAILED))
               .otherwise(F.lit(READY)))
     due = F.when(again.isNotNull(), F.timestamp_micros(
         F.unix_micros(again["reported_at"]) + (backoff(again["failures"]) * MICROS_PER_MINUTE).cast("long")))
     return joined.select(
         "task_id", status.alias("status"), "priority",
-        F.coalesce(last["failures"], F.col("attempts")).cast("int").alias("attempts"), "created_at",
+        F.when(last.isNull(), F.col("attempts")).otherwise(attempts).cast("int").alias("attempts"), "created_at",
         F.coalesce(due, F.col("scheduled_at")).alias("scheduled_at"),
         F.coalesce(last["reported_at"], F.col("updated_at")).alias("updated_at"))
 

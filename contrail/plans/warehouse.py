@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.columns import date_key, day_name, mean_half_up, percent_half_up, utc_date
-from ..sources.tables import read_table
+from ..sources.tables import literal_table, read_table
 
 # Sales channels in the order their surrogate keys are assigned (1..4).
 CHANNELS = ["WEB", "APP", "PARTNER", "OFFLINE"]
@@ -25,8 +25,8 @@ def build_dim_channel(spark: SparkSession, existing: DataFrame | None = None,
     """Add the listed channel names missing from ``existing``, with keys following the
     current largest key in list order. Existing keys never change."""
     if existing is None:
-        existing = spark.createDataFrame([], DIM_CHANNEL_SCHEMA)
-    wanted = spark.createDataFrame(list(enumerate(names)), "pos int, channel_name string")
+        return literal_table(spark, [(i + 1, n) for i, n in enumerate(names)], DIM_CHANNEL_SCHEMA)
+    wanted = literal_table(spark, list(enumerate(names)), "pos int, channel_name string")
     missing = wanted.join(existing.select("channel_name"), "channel_name", "left_anti")
     top = existing.select(F.coalesce(F.max("channel_id"), F.lit(0)).alias("m")).scalar()
     added = missing.select(

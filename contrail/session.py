@@ -15,6 +15,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -63,3 +64,12 @@ def work_path(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialise(df, job: str):
+    """Write ``df`` once as Parquet in a new folder under the shared folder and read it
+    back: later readers share one computation and the lineage is cut (a reliable
+    ``checkpoint()`` without a prior persist would compute its input twice)."""
+    path = work_path(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -20,3 +20,14 @@ def read_in_table_order(spark: SparkSession, base_dir: str, name: str, order_col
     df = read_table(spark, base_dir, name)
     return df.withColumn(order_col, F.struct(F.col("_metadata.file_path").alias("file"),
                                              F.col("_metadata.row_index").alias("row")))
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A small table of literal rows planned inside the JVM (no Python-side scan), for
+    dimensions whose rows are fixed by the code."""
+    from pyspark.sql.types import StructType
+    schema = StructType.fromDDL(ddl)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows]
+    if not structs:
+        return spark.createDataFrame([], schema)
+    return spark.range(1).select(F.inline(F.array(*structs)))
