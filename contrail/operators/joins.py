@@ -7,22 +7,31 @@ from pyspark.sql import DataFrame, functions as F
 
 def hot_keys(fact: DataFrame, key: str, max_hot: int = 1000) -> DataFrame:
     """Keys holding more than 1/max_hot of the rows. There can be at most ``max_hot`` of
-    them, which bounds anything broadcast for them."""
+    them, which bounds anything broadcast or collected for them."""
     total = fact.select(F.count(F.lit(1))).scalar()
     return (fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") * F.lit(max_hot) > total).select(key))
 
 
+def hot_key_values(fact: DataFrame, key: str, max_hot: int = 1000) -> list:
+    """The hot keys themselves: at most ``max_hot`` values, found with one partial
+    aggregate, so they may be brought to the driver and used as literals."""
+    return [r[0] for r in hot_keys(fact, key, max_hot).collect()]
+
+
 def skew_aware_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                     how: str = "inner", max_hot: int = 1000) -> DataFrame:
     """Join a large fact side to a large dimension on a possibly skewed key.
 
     Rows of hot keys meet a broadcast copy of their (at most ``max_hot``) dimension rows,
     so no task receives a hot key's whole share; the remaining rows take the ordinary
-    shuffle join, where adaptive execution still splits any leftover skew.
+    shuffle join, where adaptive execution still splits any leftover skew. The hot keys
+    are literal ``IN`` lists, which the scans of both sides apply as pushed filters.
     """
-    hot = F.broadcast(hot_keys(fact, fact_key, max_hot))
-    hot_dim = dim.join(hot.withColumnRenamed(fact_key, dim_key), dim_key, "left_semi")
-    hot_part = fact.join(hot, fact_key, "left_semi").join(F.broadcast(hot_dim), F.col(fact_key) == F.col(dim_key), how)
-    cold_part = fact.join(hot, fact_key, "left_anti").join(dim, F.col(fact_key) == F.col(dim_key), how)
+    hot = [k for k in hot_key_values(fact, fact_key, max_hot) if k is not None]
+    on = F.col(fact_key) == F.col(dim_key)
+    if not hot:
+        return fact.join(dim, on, how)
+    hot_part = fact.where(F.col(fact_key).isin(hot)).join(F.broadcast(dim.where(F.col(dim_key).isin(hot))), on, how)
+    cold_part = fact.where(~F.col(fact_key).isin(hot) | F.col(fact_key).isNull()).join(dim, on, how)
     return hot_part.unionByName(cold_part)

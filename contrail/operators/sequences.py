@@ -103,3 +103,20 @@ def trailing_mean(df: DataFrame, keys: Sequence[str], value: str, rows: int,
     sums = (spread.groupBy(*keys, F.col("_target").alias(seq_col))
             .agg(F.sum(value).alias(f"{out_col}_sum"), F.count(value).alias(f"{out_col}_n")))
     return join_null_safe(df, sums, keys + [seq_col], "left")
+
+
+def global_sequence(df: DataFrame, order: Sequence, coarse: Column, fine: Column, seq_col: str = "seq") -> DataFrame:
+    """1..n over the whole frame in ``order`` without any window over all rows.
+
+    ``coarse`` (for instance a date) must be non-decreasing along ``order`` and have few
+    distinct values; ``fine`` splits each coarse group into ordered blocks. Rows are
+    numbered within (coarse, fine), blocks within their coarse group, and only the
+    per-coarse-value totals (one row per distinct value) meet in a single window."""
+    b = df.withColumn("_coarse", coarse)
+    within = sequence_within(b, ["_coarse"], order, fine, "_in_group")
+    totals = b.groupBy("_coarse").agg(F.count(F.lit(1)).alias("_n"))
+    prior = Window.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_group_offset", F.coalesce(F.sum("_n").over(prior), F.lit(0))).drop("_n")
+    return (join_null_safe(within, offsets, ["_coarse"])
+            .withColumn(seq_col, (F.col("_in_group") + F.col("_group_offset")).cast("long"))
+            .drop("_coarse", "_in_group", "_group_offset"))

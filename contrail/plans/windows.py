@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.columns import MICROS_PER_DAY, bucket_of, half_up_ratio, utc_date
-from ..operators.sequences import hour_bucket, running_sum_within, sequence_within, shifted, trailing_mean
+from ..operators.sequences import (global_sequence, hour_bucket, running_sum_within, sequence_within, shifted,
+                                   trailing_mean)
 from ..sources.tables import read_table
 
 
@@ -79,11 +80,11 @@ FROM booking WINDOW w AS (PARTITION BY client_id ORDER BY booking_date, id)
 
 def passenger_birth_order(spark: SparkSession, base: str) -> DataFrame:
     """All passengers numbered 1..n by birth date, then id. A window without a partition
-    key would run in one task; here the numbering runs per (birth date, id block) with
-    offsets from the small per-bucket counts."""
+    key would run in one task; here rows are numbered per (birth date, id block), blocks
+    per birth date, and only one row per distinct birth date meets in a single window."""
     p = read_table(spark, base, "passenger").select("id", "birthdate")
-    bucket = F.struct(F.col("birthdate"), F.floor(F.col("id") / F.lit(1 << 16)).alias("block"))
-    return sequence_within(p, [], [F.col("birthdate"), F.col("id")], bucket).select("id", "birthdate", "seq")
+    return global_sequence(p, [F.col("birthdate"), F.col("id")], F.col("birthdate"),
+                           F.floor(F.col("id") / F.lit(1 << 16))).select("id", "birthdate", "seq")
 
 
 PASSENGER_BIRTH_ORDER_SQL = "SELECT id, birthdate, row_number() OVER (ORDER BY birthdate, id) AS seq FROM passenger"
