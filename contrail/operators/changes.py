@@ -69,3 +69,47 @@ def audit_row(affected: DataFrame, operation: str, table: str, actor: str, at: C
     return affected.agg(F.count(F.lit(1)).alias("affected_rows")).select(
         F.lit(operation).alias("operation"), F.lit(table).alias("table_name"),
         F.lit(actor).alias("actor"), at.alias("logged_at"), "affected_rows")
+
+
+def insert_rows(target: DataFrame, rows: DataFrame, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """Append ``rows``; target columns they omit take ``defaults`` (else NULL)."""
+    defaults = defaults or {}
+    fill = {c: defaults.get(c, F.lit(None)).cast(target.schema[c].dataType)
+            for c in target.columns if c not in rows.columns}
+    return target.unionByName(rows.withColumns(fill).select(*target.columns))
+
+
+def assign_ids(target: DataFrame, rows: DataFrame, order: list, id_col: str = "id") -> DataFrame:
+    """Give new rows increasing surrogate keys after the current largest key, in
+    ``order`` (which should be total). The numbering uses the bucketed global sequence,
+    not a window over all rows."""
+    from .sequences import global_sequence
+    top = target.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+    lead = order[0] if not isinstance(order[0], str) else F.col(order[0])
+    numbered = global_sequence(rows, order, lead, F.lit(0), "_n")
+    return numbered.withColumn(id_col, top + F.col("_n")).drop("_n")
+
+
+def resolve_keys(rows: DataFrame, dim: DataFrame, natural_key: str, key_col: str,
+                 out_col: str | None = None) -> DataFrame:
+    """Look up a surrogate key by a natural key (e-mail, passport, status name). An
+    ambiguous natural key (two dimension rows) fails the job when computed."""
+    out_col = out_col or key_col
+    lookup = dim.groupBy(natural_key).agg(F.count(F.lit(1)).alias("_n"), F.min(key_col).alias("_key"))
+    joined = rows.join(lookup, natural_key, "left")
+    value = F.when(F.col("_n") > 1, F.raise_error(
+        F.concat(F.lit(f"ambiguous {natural_key}: "), F.col(natural_key).cast("string")))).otherwise(F.col("_key"))
+    return joined.withColumn(out_col, value.cast(dim.schema[key_col].dataType)).drop("_n", "_key")
+
+
+def evolve_schema(df: DataFrame, add: dict[str, Column] | None = None, retype: dict[str, str] | None = None,
+                  require: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Schema change as a transform: add columns with defaults, change types, require
+    non-NULL values (a NULL fails the job when computed) and drop columns."""
+    out = df.withColumns(add or {})
+    for c, t in (retype or {}).items():
+        out = out.withColumn(c, F.col(c).cast(t))
+    for c in require or []:
+        out = out.withColumn(c, F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL in required column {c}")))
+                             .otherwise(F.col(c)).cast(out.schema[c].dataType))
+    return out.drop(*(drop or []))

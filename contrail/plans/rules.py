@@ -271,3 +271,19 @@ QUERIES = [
     "ticket_sale_events", "archive_unticketed_passengers", "loyalty_bonus", "delete_client_bookings",
     "generate_test_clients",
 ]
+
+
+def check_flight_times(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split incoming flights into (accepted, rejected with a reason): arrival must be
+    after departure."""
+    bad = F.coalesce(F.col("arrival_time") <= F.col("departure_time"), F.lit(False))
+    return rows.where(~bad), rows.where(bad).withColumn("reason", F.lit("arrival not after departure"))
+
+
+def zero_cost_on_cancel(old: DataFrame, new: DataFrame, cancelled: int = CANCELLED) -> DataFrame:
+    """New booking rows, with the cost set to 0 only where the status moves into
+    ``cancelled`` (rows already cancelled keep their cost)."""
+    before = old.select("id", F.col("status_id").alias("_old_status"))
+    moved = (F.col("status_id") == cancelled) & ~F.coalesce(F.col("_old_status") == cancelled, F.lit(False))
+    return (new.join(before, "id", "left")
+            .withColumn("total_cost", F.when(moved, F.lit(0)).otherwise(F.col("total_cost"))).drop("_old_status"))
