@@ -19,6 +19,7 @@ def nest(parents: DataFrame, children: DataFrame, key: str, items: list, item_co
 
 
 def order_documents(spark: SparkSession, base: str) -> DataFrame:
+    """One nested document per order with its line items."""
     orders = read_table(spark, base, "orders").select(
         F.col("o_orderkey").alias("order_key"), F.col("o_custkey").alias("cust_key"),
         F.col("o_orderstatus").alias("status"), F.col("o_totalprice").alias("total"))
@@ -52,6 +53,7 @@ def chunks(docs: DataFrame, sep: str = ";", text_col: str = "text", id_col: str
 
 
 def text_chunks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents split into trimmed, non-empty chunks at semicolons."""
     return chunks(read_table(spark, base, "documents"))
 
 

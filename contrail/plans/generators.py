@@ -141,18 +141,22 @@ def stand_in_bookings(spark: SparkSession, clients: DataFrame, n: int, s: float
 
 
 def generate_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Stand-in clients, as many as client has."""
     return stand_in_clients(spark, _rows_of(spark, base, "client"))
 
 
 def generate_passengers(spark: SparkSession, base: str) -> DataFrame:
+    """Stand-in passengers, as many as passenger has."""
     return stand_in_passengers(spark, _rows_of(spark, base, "passenger"))
 
 
 def generate_flights(spark: SparkSession, base: str) -> DataFrame:
+    """Stand-in flights, as many as flight has."""
     return stand_in_flights(spark, _rows_of(spark, base, "flight"))
 
 
 def generate_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Stand-in bookings over the stored clients, as many as booking has."""
     client = read_table(spark, base, "client")
     return stand_in_bookings(spark, client, _rows_of(spark, base, "booking"))
 

@@ -203,6 +203,7 @@ def upsert_flight_records(flight: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def upsert_flights(spark: SparkSession, base: str) -> DataFrame:
+    """Departure, arrival and status of every flight after upserting the usable feed records."""
     merged = upsert_flight_records(read_table(spark, base, "flight"), read_table(spark, base, "flight_feed"))
     return merged.select("id", "departure_time", "arrival_time", "status_id")
 
@@ -241,6 +242,7 @@ def flight_record_changes(flight: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def flight_feed_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Field-level differences between feed records and the flights they describe."""
     return flight_record_changes(read_table(spark, base, "flight"), read_table(spark, base, "flight_feed"))
 
 
@@ -260,10 +262,12 @@ def mirror_booking_rows(booking: DataFrame) -> DataFrame:
 
 
 def mirror_flights(spark: SparkSession, base: str) -> DataFrame:
+    """The analytical copy of flight (write it with ``write_mirrors``)."""
     return mirror_flight_rows(read_table(spark, base, "flight"))
 
 
 def mirror_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """The analytical copy of booking (write it with ``write_mirrors``)."""
     return mirror_booking_rows(read_table(spark, base, "booking"))
 
 
@@ -295,6 +299,7 @@ def daily_stats(flight: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 
 def daily_flight_stats(spark: SparkSession, base: str) -> DataFrame:
+    """The daily flight mart over all flights (store it with ``write_daily_mart``)."""
     return daily_stats(read_table(spark, base, "flight"), read_table(spark, base, "aircraft"))
 
 
@@ -342,6 +347,7 @@ def airline_totals_of(mart: DataFrame) -> DataFrame:
 
 
 def airline_totals(spark: SparkSession, base: str) -> DataFrame:
+    """All-time totals per airline from the daily mart."""
     return airline_totals_of(daily_flight_stats(spark, base))
 
 

@@ -58,6 +58,7 @@ def price_reset(fare: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
 
 
 def fare_price_reset_log(spark: SparkSession, base: str, as_of: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """The price change log of resetting every fare to its class default."""
     return price_reset(read_table(spark, base, "fare"), as_of)[1]
 
 
@@ -80,6 +81,7 @@ def expire_unpaid(booking: DataFrame, as_of: str, hours: int = 24) -> tuple[Data
 
 
 def expire_unpaid_bookings(spark: SparkSession, base: str, as_of: str = "2025-12-31T00:00:00Z") -> DataFrame:
+    """The booking table after cancelling bookings left unpaid past the limit."""
     b = read_table(spark, base, "booking").select("id", "client_id", "booking_date", "total_cost", "status_id")
     return expire_unpaid(b, as_of)[0]
 
@@ -103,6 +105,7 @@ def revenue_of_day(booking: DataFrame, as_of: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, base: str, as_of: str = "2025-07-01") -> DataFrame:
+    """Yesterday's successful revenue and booking count as of ``as_of`` (a date)."""
     return revenue_of_day(read_table(spark, base, "booking"), as_of)
 
 
@@ -128,6 +131,7 @@ def close_departed(flight: DataFrame, as_of: str, minutes: int = 15,
 
 
 def close_departed_flights(spark: SparkSession, base: str, as_of: str = "2025-09-01T00:00:00Z") -> DataFrame:
+    """Flight statuses after moving departed scheduled flights on."""
     return close_departed(read_table(spark, base, "flight"), as_of).select("id", "status_id")
 
 
@@ -145,6 +149,7 @@ def sale_events(tickets: DataFrame) -> DataFrame:
 
 
 def ticket_sale_events(spark: SparkSession, base: str) -> DataFrame:
+    """One sale message per ticket."""
     return sale_events(read_table(spark, base, "ticket"))
 
 
@@ -169,6 +174,7 @@ def archive_unticketed(passenger: DataFrame, ticket: DataFrame, as_of: str, reas
 
 
 def archive_unticketed_passengers(spark: SparkSession, base: str, as_of: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Archive rows of the passengers removed for holding no ticket."""
     return archive_unticketed(read_table(spark, base, "passenger"), read_table(spark, base, "ticket"), as_of)[1]
 
 
@@ -194,6 +200,7 @@ def loyalty_update(client: DataFrame, domain: str = "@mailbox.test", bonus: int
 
 
 def loyalty_bonus(spark: SparkSession, base: str) -> DataFrame:
+    """Loyalty points after the e-mail-domain bonus."""
     return loyalty_update(read_table(spark, base, "client")).select("id", "loyalty_points")
 
 
@@ -217,6 +224,7 @@ def delete_bookings_of(booking: DataFrame, clients: list[int], before: str) -> t
 
 def delete_client_bookings(spark: SparkSession, base: str, clients: list[int] = (1, 2, 3),
                            before: str = "2025-07-01T00:00:00Z") -> DataFrame:
+    """Bookings removed for the listed clients before the cut-off."""
     return delete_bookings_of(read_table(spark, base, "booking"), list(clients), before)[1].select("id", "client_id")
 
 
@@ -237,6 +245,7 @@ def numbered_clients(spark: SparkSession, client: DataFrame, n: int = 1000) -> D
 
 
 def generate_test_clients(spark: SparkSession, base: str, n: int = 1000) -> DataFrame:
+    """``n`` numbered test clients following the largest client id."""
     return numbered_clients(spark, read_table(spark, base, "client"), n)
 
 

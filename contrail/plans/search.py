@@ -81,10 +81,12 @@ def search_bool(docs: DataFrame, must: str, filters: F.Column, k: int = 10) -> D
 
 
 def search_match_bm25(spark: SparkSession, base: str, query: str = "flight booking delay", k: int = 10) -> DataFrame:
+    """The best ``k`` documents for a text query by BM25."""
     return search_match(read_table(spark, base, "documents"), query, k)
 
 
 def search_bool_filtered(spark: SparkSession, base: str, query: str = "flight booking") -> DataFrame:
+    """BM25 search restricted to English documents of 100 to 5000 characters."""
     filters = (F.col("lang") == "en") & F.col("n_chars").between(100, 5000)
     return search_bool(read_table(spark, base, "documents"), query, filters)
 

@@ -31,6 +31,7 @@ def tasks_for(bookings: DataFrame) -> DataFrame:
 
 
 def tasks_from_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """The initial task table: one Ready task per booking."""
     return tasks_for(read_table(spark, base, "booking"))
 
 
@@ -87,6 +88,7 @@ def apply_outcomes(tasks: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def task_final_state(spark: SparkSession, base: str) -> DataFrame:
+    """Every task's state after applying all worker outcomes."""
     return apply_outcomes(tasks_for(read_table(spark, base, "booking")), read_table(spark, base, "task_outcome"))
 
 
@@ -108,6 +110,7 @@ def claim(tasks: DataFrame, as_of: str, n: int, worker: str) -> tuple[DataFrame,
 
 def tasks_claim(spark: SparkSession, base: str, as_of: str = "2025-12-31T00:00:00Z", n: int = 100,
                 worker: str = "worker-9") -> DataFrame:
+    """The next due Ready tasks claimed by a worker, ranked."""
     return claim(task_final_state(spark, base), as_of, n, worker)[0]
 
 

@@ -34,6 +34,7 @@ def series_max_of(points: DataFrame) -> DataFrame:
 
 
 def series_max(spark: SparkSession, base: str) -> DataFrame:
+    """Per series, the point with the largest value (earliest on ties)."""
     return series_max_of(sensor_points(spark, base))
 
 
@@ -73,6 +74,7 @@ def window_means(points: DataFrame, every_minutes: int = 15, clip_to=None) -> Da
 
 def series_window_mean(spark: SparkSession, base: str, start: str = "2025-07-01T00:00:00Z",
                        end: str = "2025-07-15T00:00:00Z", every_minutes: int = 15) -> DataFrame:
+    """Per-series 15-minute window means in a range, stamped with the clipped window end."""
     p = sensor_points(spark, base).where((F.col("ts") >= instant(start)) & (F.col("ts") < instant(end)))
     return window_means(p, every_minutes, instant(end))
 

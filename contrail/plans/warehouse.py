@@ -138,12 +138,14 @@ def channel_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_booking_trend(spark: SparkSession, base: str, as_of: str = "2026-01-01", days: int = 30) -> DataFrame:
+    """Facts and revenue per day over the star schema from 30 days before ``as_of`` on."""
     dim = build_dim_channel(spark)
     fact = facts_from_bookings(read_table(spark, base, "booking"), dim)
     return daily_booking_trend_report(fact, build_dim_date(spark, as_of), as_of, days)
 
 
 def weekday_channel_average(spark: SparkSession, base: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Facts and mean booking cost per padded weekday name and channel over the star schema."""
     dim = build_dim_channel(spark)
     fact = facts_from_bookings(read_table(spark, base, "booking"), dim)
     return weekday_channel_average_report(fact, build_dim_date(spark, as_of), dim)

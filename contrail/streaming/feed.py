@@ -37,6 +37,7 @@ def loaded_flights(spark: SparkSession, flight: DataFrame, out: str) -> DataFram
 
 
 def stream_flight_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The flight table after the feed stream loaded every file."""
     root = work_path(spark, "stream_flight_feed")
     flight = read_table(spark, base, "flight")
     run_to_end(start_feed_load(spark, stream_table(spark, base, "flight_feed"), flight,

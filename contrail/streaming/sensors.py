@@ -41,6 +41,7 @@ def latest_windows(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_window_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Window means kept by the sensor-line stream, after it caught up."""
     root = work_path(spark, "stream_window_mean")
     run_to_end(start_window_means(stream_table(spark, base, "sensor_line"), f"{root}/windows", f"{root}/ck"))
     return latest_windows(spark, f"{root}/windows")

@@ -95,6 +95,7 @@ def current_states(spark: SparkSession, sink: str, tasks: DataFrame) -> DataFram
 
 
 def stream_task_state(spark: SparkSession, base: str) -> DataFrame:
+    """Task states kept by the outcome stream, after it caught up."""
     root = work_path(spark, "stream_task_state")
     tasks = tasks_for(read_table(spark, base, "booking"))
     run_to_end(start_task_state(stream_table(spark, base, "task_outcome"), tasks, f"{root}/states", f"{root}/ck"))
