@@ -71,7 +71,7 @@ def hashed_embedding(docs: DataFrame, text_col: str = "text", dim: int = 64) ->
     from pyspark.ml.feature import HashingTF, Normalizer
     from pyspark.ml.functions import vector_to_array
     from .search import terms_of
-    with_terms = docs.withColumn("_terms", terms_of(F.col(text_col)))
+    with_terms = docs.withColumn("_terms", terms_of(F.coalesce(F.col(text_col), F.lit(""))))
     tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=dim).transform(with_terms)
     unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0).transform(tf)
     return unit.withColumn("embedding", vector_to_array("_unit", "float32")).drop("_terms", "_tf", "_unit")
