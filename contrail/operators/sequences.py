@@ -120,3 +120,33 @@ def global_sequence(df: DataFrame, order: Sequence, coarse: Column, fine: Column
     return (join_null_safe(within, offsets, ["_coarse"])
             .withColumn(seq_col, (F.col("_in_group") + F.col("_group_offset")).cast("long"))
             .drop("_coarse", "_in_group", "_group_offset"))
+
+
+def lags_within(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Column, value: str,
+                lags: int, prefix: str = "lag") -> DataFrame:
+    """Add ``{prefix}_1`` .. ``{prefix}_{lags}``: the ``value`` of the rows 1..lags
+    before each row in ``order`` within its key (NULL where there is none).
+
+    Lags come from the window inside each (key, bucket); a row near the start of its
+    bucket reads the carry, the last ``lags`` values of the preceding buckets, taken
+    from the small bucket-level frame. Only one shuffle moves the rows themselves."""
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket)
+    part = Window.partitionBy(*keys, "_bucket")
+    w = part.orderBy(*_cols(order))
+    b = b.withColumns({"_local": F.row_number().over(w),
+                       "_size": F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
+                                                                     Window.unboundedFollowing)),
+                       **{f"_in_{i}": F.lag(value, i).over(w) for i in range(1, lags + 1)}})
+    tails = (b.where(F.col("_local") > F.col("_size") - lags).groupBy(*keys, "_bucket")
+             .agg(F.transform(F.array_sort(F.collect_list(F.struct("_local", value))), lambda x: x[value]).alias("_tail")))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    earlier = [F.coalesce(F.lag("_tail", i).over(by_bucket), F.array().cast(tails.schema["_tail"].dataType))
+               for i in range(lags, 0, -1)]
+    carry = tails.select(*keys, "_bucket", F.concat(*earlier).alias("_carry"))
+    out = join_null_safe(b, carry, keys + ["_bucket"])
+    for i in range(1, lags + 1):
+        back = F.size("_carry") - (F.lit(i) - F.col("_local"))
+        from_carry = F.when(back >= 1, F.element_at("_carry", back.cast("int")))
+        out = out.withColumn(f"{prefix}_{i}", F.when(F.col("_local") > i, F.col(f"_in_{i}")).otherwise(from_carry))
+    return out.drop("_bucket", "_local", "_size", "_carry", *[f"_in_{i}" for i in range(1, lags + 1)])

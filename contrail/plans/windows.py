@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.columns import MICROS_PER_DAY, bucket_of, half_up_ratio, utc_date
-from ..operators.sequences import (global_sequence, hour_bucket, running_sum_within, sequence_within, shifted,
-                                   trailing_mean)
+from ..operators.sequences import (global_sequence, hour_bucket, join_null_safe, lags_within, running_sum_within,
+                                   sequence_within, shifted)
 from ..sources.tables import read_table
 
 
@@ -40,17 +40,16 @@ FROM booking
 """
 
 
-def _client_sequence(spark, base):
-    b = read_table(spark, base, "booking").select("id", "client_id", "booking_date", "total_cost")
-    return sequence_within(b, ["client_id"], [F.col("booking_date"), F.col("id")], hour_bucket("booking_date"))
-
-
 def booking_moving_avg(spark: SparkSession, base: str) -> DataFrame:
     """Per client, the mean cost of each booking and the two before it (date, then id),
     half up to 2 places."""
-    seq = _client_sequence(spark, base)
-    out = trailing_mean(seq, ["client_id"], "total_cost", 3)
-    return out.select("id", "client_id", half_up_ratio("moving_avg_sum", "moving_avg_n").alias("moving_avg"))
+    b = read_table(spark, base, "booking").select("id", "client_id", "booking_date", "total_cost")
+    out = lags_within(b, ["client_id"], [F.col("booking_date"), F.col("id")], hour_bucket("booking_date"),
+                      "total_cost", 2)
+    window = [F.col("total_cost"), F.col("lag_1"), F.col("lag_2")]
+    total = sum((F.coalesce(c.cast("long"), F.lit(0)) for c in window[1:]), window[0].cast("long"))
+    count = sum((F.when(c.isNotNull(), 1).otherwise(0) for c in window[1:]), F.when(window[0].isNotNull(), 1).otherwise(0))
+    return out.select("id", "client_id", half_up_ratio(total, count).alias("moving_avg"))
 
 
 BOOKING_MOVING_AVG_SQL = """
@@ -64,12 +63,12 @@ SELECT id, client_id, CAST(CAST((200 * s + n) // (2 * n) AS DECIMAL(18,0)) * 0.0
 def client_booking_sequence(spark: SparkSession, base: str) -> DataFrame:
     """Each booking with the client's previous booking cost (0 for the first) and first
     booking cost. The first cost is a per-client ``min_by`` aggregate."""
-    seq = _client_sequence(spark, base)
-    prev = shifted(seq, ["client_id"], ["total_cost"], 1)
-    first = (read_table(spark, base, "booking").groupBy("client_id")
-             .agg(F.min_by("total_cost", F.struct("booking_date", "id")).alias("first_cost")))
-    return (prev.join(first, "client_id")
-            .select("id", "client_id", F.coalesce("prev_total_cost", F.lit(0)).alias("prev_cost"), "first_cost"))
+    b = read_table(spark, base, "booking").select("id", "client_id", "booking_date", "total_cost")
+    prev = lags_within(b, ["client_id"], [F.col("booking_date"), F.col("id")], hour_bucket("booking_date"),
+                       "total_cost", 1)
+    first = b.groupBy("client_id").agg(F.min_by("total_cost", F.struct("booking_date", "id")).alias("first_cost"))
+    return (join_null_safe(prev, first, ["client_id"])
+            .select("id", "client_id", F.coalesce("lag_1", F.lit(0)).alias("prev_cost"), "first_cost"))
 
 
 CLIENT_BOOKING_SEQUENCE_SQL = """

@@ -67,3 +67,16 @@ def test_quantified_rules_follow_sql(spark):
     got = {r.case: (r.ge, r.gt) for r in xs.join(summary, "case", "left").select(
         "case", ge_all(F.col("x")).alias("ge"), gt_any(F.col("x")).alias("gt")).collect()}
     assert got == {i: (c[2], c[3]) for i, c in enumerate(cases)}
+
+
+def test_lags_within_match_window_lags(spark):
+    df = _frame(spark)
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = {r.id: (r.l1, r.l2, r.l3) for r in df.select("id", F.lag("v", 1).over(w).alias("l1"),
+                                                         F.lag("v", 2).over(w).alias("l2"),
+                                                         F.lag("v", 3).over(w).alias("l3")).collect()}
+    for width in (1, 3, 1000):
+        from contrail.operators.sequences import lags_within
+        out = lags_within(df, ["k"], [F.col("t"), F.col("id")], F.floor(F.col("t") / F.lit(width)), "v", 3)
+        got = {r.id: (r.lag_1, r.lag_2, r.lag_3) for r in out.collect()}
+        assert got == want
