@@ -37,34 +37,61 @@ STATE_SCHEMA = ("status string, attempts int, scheduled_at timestamp, updated_at
 OUTPUT_SCHEMA = TASK_ROW + ", version long"
 
 
+def _relevant(rows: pd.DataFrame, seen: set, keep_failures: int) -> pd.DataFrame:
+    """The outcomes of a chunk that can still matter: the earliest unseen success and
+    the earliest ``keep_failures`` distinct unseen failures, in arrival order."""
+    rows = rows[~rows.outcome_id.isin(seen)].sort_values(["arrival_file", "arrival_row"])
+    rows = rows.drop_duplicates("outcome_id")
+    return pd.concat([rows[rows.succeeded].head(1), rows[~rows.succeeded].head(keep_failures)])
+
+
 def _advance(key, batches, state):
-    """Apply one batch of a task's outcomes in arrival order to its stored state. The
-    state also counts the batches that touched the task, which versions the output."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_file", "arrival_row"])
-    first = rows.iloc[0]
-    if state.exists:
-        status, attempts, scheduled, updated, seen, updates = state.get
-        seen = set(seen or [])
-    else:
-        status, attempts, scheduled, updated, seen, updates = READY, 0, first.created_at, first.created_at, set(), 0
-    for r in rows.itertuples(index=False):
-        if r.outcome_id in seen:
+    """Apply one batch of a task's outcomes in arrival order to its stored state.
+
+    A task's state can only change through its first success or its first three
+    failures, so each incoming chunk is cut down to those before the next arrives:
+    memory per task stays bounded however many reports it receives. The state also
+    counts the batches that touched the task, which versions the output."""
+    status = None
+    kept = None
+    first = None
+    for chunk in batches:
+        if chunk.empty:
             continue
-        seen.add(int(r.outcome_id))
+        if first is None:
+            first = chunk.iloc[0]
+            if state.exists:
+                status, attempts, scheduled, updated, seen, updates = state.get
+                seen = set(seen or [])
+            else:
+                status, attempts, scheduled, updated, seen, updates = (
+                    READY, 0, first.created_at, first.created_at, set(), 0)
         if status in (COMPLETED, FAILED):
             continue
-        if r.succeeded:
-            status = COMPLETED
-        else:
-            attempts += 1
-            if attempts >= MAX_ATTEMPTS:
-                status = FAILED
+        part = chunk[["outcome_id", "reported_at", "succeeded", "arrival_file", "arrival_row"]]
+        kept = part if kept is None else pd.concat([kept, part])
+        kept = _relevant(kept, seen, MAX_ATTEMPTS)
+    if first is None:
+        return
+    if status not in (COMPLETED, FAILED) and kept is not None:
+        for r in kept.sort_values(["arrival_file", "arrival_row"]).itertuples(index=False):
+            seen.add(int(r.outcome_id))
+            if r.succeeded:
+                status = COMPLETED
             else:
-                status = READY
-                scheduled = r.reported_at + dt.timedelta(minutes=BACKOFF_MINUTES * 2 ** (attempts - 1))
-        updated = r.reported_at
+                attempts += 1
+                if attempts >= MAX_ATTEMPTS:
+                    status = FAILED
+                else:
+                    status = READY
+                    scheduled = r.reported_at + dt.timedelta(minutes=BACKOFF_MINUTES * 2 ** (attempts - 1))
+            updated = r.reported_at
+            if status in (COMPLETED, FAILED):
+                break
     version = int(updates) + 1
-    state.update((status, int(attempts), scheduled, updated, sorted(seen), version))
+    # A finished task ignores every later outcome, so its seen ids are no longer needed.
+    keep_seen = [] if status in (COMPLETED, FAILED) else sorted(seen)
+    state.update((status, int(attempts), scheduled, updated, keep_seen, version))
     yield pd.DataFrame([{"task_id": int(key[0]), "status": status, "priority": int(first.priority),
                          "attempts": int(attempts), "created_at": first.created_at, "scheduled_at": scheduled,
                          "updated_at": updated, "version": version}])
