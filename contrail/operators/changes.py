@@ -113,3 +113,14 @@ def evolve_schema(df: DataFrame, add: dict[str, Column] | None = None, retype: d
         out = out.withColumn(c, F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL in required column {c}")))
                              .otherwise(F.col(c)).cast(out.schema[c].dataType))
     return out.drop(*(drop or []))
+
+
+def update_by_subquery(df: DataFrame, other: DataFrame, on: list[str], assignments: dict[str, Column],
+                       matched: bool = True) -> DataFrame:
+    """``UPDATE ... WHERE key [NOT] IN (subquery)``: set columns on rows whose key occurs
+    (or, with ``matched=False``, does not occur) in ``other``. ``other`` is reduced to
+    its distinct keys first, so the update never multiplies rows."""
+    keys = other.select(*on).distinct().withColumn("_hit", F.lit(True))
+    joined = df.join(keys, on, "left")
+    hit = F.col("_hit").isNotNull() if matched else F.col("_hit").isNull()
+    return update_where(joined, hit, assignments).drop("_hit").select(*df.columns)

@@ -250,3 +250,18 @@ QUERIES = [
     "client_only_names",
     "booking_passenger_names",
 ]
+
+
+def airline_fleet_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Aircraft per loaded airline, keeping airlines without aircraft (a right join of
+    the fleet onto the airline table built by the airline load)."""
+    from .pipelines import ingest_airlines
+    airlines = ingest_airlines(spark, base)
+    fleet = read_table(spark, base, "aircraft").groupBy(F.col("airline_iata_code").alias("iata_code")).agg(
+        F.count(F.lit(1)).alias("aircraft"), F.sum("capacity").cast("long").alias("seats"))
+    return (fleet.join(airlines, "iata_code", "right")
+            .select("iata_code", "name", F.coalesce("aircraft", F.lit(0)).alias("aircraft"),
+                    F.coalesce("seats", F.lit(0)).cast("long").alias("seats")))
+
+
+QUERIES.append("airline_fleet_sizes")

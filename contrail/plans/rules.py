@@ -296,3 +296,22 @@ def zero_cost_on_cancel(old: DataFrame, new: DataFrame, cancelled: int = CANCELL
     moved = (F.col("status_id") == cancelled) & ~F.coalesce(F.col("_old_status") == cancelled, F.lit(False))
     return (new.join(before, "id", "left")
             .withColumn("total_cost", F.when(moved, F.lit(0)).otherwise(F.col("total_cost"))).drop("_old_status"))
+
+
+def mark_ticketless_delayed(flight: DataFrame, ticket: DataFrame, delayed: int = DELAYED) -> DataFrame:
+    """Flights with no ticket sold get the delayed status (update by subquery)."""
+    from ..operators.changes import update_by_subquery
+    sold = ticket.select(F.col("flight_id").alias("id"))
+    return update_by_subquery(flight, sold, ["id"], {"status_id": F.lit(delayed)}, matched=False)
+
+
+def flight_number_pattern(spark: SparkSession, base: str, pattern: str = "AU1__") -> DataFrame:
+    """Flights whose number matches a case-sensitive LIKE pattern (``_`` one character,
+    ``%`` any run)."""
+    return read_table(spark, base, "flight").where(F.col("flight_number").like(pattern)).select(
+        "id", "flight_number", "departure_time")
+
+
+FLIGHT_NUMBER_PATTERN_SQL = "SELECT id, flight_number, departure_time FROM flight WHERE flight_number LIKE 'AU1__'"
+
+QUERIES.append("flight_number_pattern")

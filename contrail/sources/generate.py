@@ -68,3 +68,10 @@ def sales(spark: SparkSession, n, seed: int = 11, start: str = "2024-01-01T00:00
         (draw(seed, k, 1, 10) + 1).alias("quantity"),
         (draw(seed, k, 2, 10001) / F.lit(100.0)).alias("price"),
         F.pmod(k, F.lit(50000)).alias("customer_id"))
+
+
+def numbered_text_rows(spark: SparkSession, n: int, templates: dict[str, str], start: int = 1) -> DataFrame:
+    """Rows i = start..start+n-1 whose text columns embed the number through
+    ``format_string`` templates, e.g. ``{"email": "testclient%d@example.com"}``."""
+    i = F.col("k")
+    return numbered_rows(spark, n, start).select(i.alias("i"), *[F.format_string(t, i).alias(c) for c, t in templates.items()])

@@ -108,3 +108,28 @@ def test_sensor_file_reader_and_export_round_trip(spark, sf, scratch):
     back = restore_table(spark, f"{scratch}/export")
     assert back.schema == flight.schema
     assert back.exceptAll(flight).count() == 0 and flight.exceptAll(back).count() == 0
+
+
+def test_sql_functions_agree_with_the_dataframe_forms(spark, sf):
+    from contrail.functions.sql_functions import register_sql_functions
+    from contrail.plans import aggregates, lookups
+    register_sql_functions(spark)
+    spark.read.parquet(f"{sf}/booking.parquet").createOrReplaceTempView("booking_rows")
+    sql = spark.sql("SELECT id, price_category(total_cost) AS category FROM booking_rows")
+    assert sorted(sql.collect()) == sorted(lookups.price_category(spark, sf).collect())
+    rates = {r.flight_id: r.rate for r in aggregates.flight_occupancy(spark, sf).collect()}
+    occ = aggregates.flight_occupancy(spark, sf).createOrReplaceTempView("occ")
+    for r in spark.sql("SELECT flight_id, occupancy_rate(passengers, capacity) AS rate FROM occ").collect():
+        assert r.rate == rates[r.flight_id]
+    del occ
+
+
+def test_update_by_subquery_and_numbered_rows(spark, sf):
+    from contrail.sources.generate import numbered_text_rows
+    flight, ticket = spark.read.parquet(f"{sf}/flight.parquet"), spark.read.parquet(f"{sf}/ticket.parquet")
+    out = rules.mark_ticketless_delayed(flight, ticket)
+    assert out.count() == flight.count()
+    ticketless = flight.join(ticket.select(F.col("flight_id").alias("id")), "id", "left_anti").select("id")
+    assert out.join(ticketless, "id").where("status_id <> 2").count() == 0
+    rows = numbered_text_rows(spark, 3, {"email": "testclient%d@example.com"}).collect()
+    assert [r.email for r in rows] == ["testclient1@example.com", "testclient2@example.com", "testclient3@example.com"]
