@@ -37,6 +37,9 @@ def build_session(master: str | None = None, app: str = "contrail",
     return builder.getOrCreate()
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -51,8 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that store tables")
-        configured = tempfile.mkdtemp(prefix="contrail-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        configured = _LOCAL_FALLBACK.get(spark.sparkContext.applicationId)
+        if configured is None:
+            configured = tempfile.mkdtemp(prefix="contrail-")
+            _LOCAL_FALLBACK[spark.sparkContext.applicationId] = configured
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
