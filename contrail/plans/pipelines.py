@@ -62,6 +62,12 @@ def ingest_airlines(spark: SparkSession, base: str) -> DataFrame:
     return table
 
 
+def airline_files_rejected(spark: SparkSession, base: str) -> DataFrame:
+    """Airline files the load rejects, with their first failing line, its reason and
+    the number of failing lines."""
+    return validate_airline_files(read_table(spark, base, "airline"))[1]
+
+
 INGEST_AIRLINES_SQL = r"""
 WITH c AS (
   SELECT source_file, line_no, upper(regexp_replace(iata_code, '^\s+|\s+$', '', 'g')) AS iata_code,
@@ -393,5 +399,5 @@ def reconcile_stored(spark: SparkSession, base: str, copies: str, mart_path: str
 QUERIES = [
     "ingest_airlines", "ingest_flights", "flight_ingest_report", "default_fares", "upsert_flights",
     "flight_feed_changes", "mirror_flights", "mirror_bookings", "daily_flight_stats", "merge_daily_stats",
-    "airline_totals", "reconcile_counts", "flight_files_rejected",
+    "airline_totals", "reconcile_counts", "flight_files_rejected", "airline_files_rejected",
 ]
