@@ -37,12 +37,23 @@ STATE_SCHEMA = ("status string, attempts int, scheduled_at timestamp, updated_at
 OUTPUT_SCHEMA = TASK_ROW + ", version long"
 
 
-def _relevant(rows: pd.DataFrame, seen: set, keep_failures: int) -> pd.DataFrame:
-    """The outcomes of a chunk that can still matter: the earliest unseen success and
-    the earliest ``keep_failures`` distinct unseen failures, in arrival order."""
-    rows = rows[~rows.outcome_id.isin(seen)].sort_values(["arrival_file", "arrival_row"])
-    rows = rows.drop_duplicates("outcome_id")
-    return pd.concat([rows[rows.succeeded].head(1), rows[~rows.succeeded].head(keep_failures)])
+def _relevant(candidates: list, seen: set, keep_failures: int) -> list:
+    """The outcomes that can still matter, as (arrival, outcome_id, reported_at,
+    succeeded) tuples: the earliest unseen success and the earliest ``keep_failures``
+    distinct unseen failures, in arrival order."""
+    kept, ids, failures, success = [], set(), 0, False
+    for c in sorted(candidates, key=lambda c: c[0]):
+        if c[1] in seen or c[1] in ids:
+            continue
+        if c[3] and not success:
+            success = True
+        elif not c[3] and failures < keep_failures:
+            failures += 1
+        else:
+            continue
+        ids.add(c[1])
+        kept.append(c)
+    return kept
 
 
 def _advance(key, batches, state):
@@ -52,31 +63,30 @@ def _advance(key, batches, state):
     failures, so each incoming chunk is cut down to those before the next arrives:
     memory per task stays bounded however many reports it receives. The state also
     counts the batches that touched the task, which versions the output."""
-    status = None
-    kept = None
     first = None
+    kept: list = []
     for chunk in batches:
         if chunk.empty:
             continue
         if first is None:
-            first = chunk.iloc[0]
+            priority, created = int(chunk["priority"].iat[0]), chunk["created_at"].iat[0]
             if state.exists:
                 status, attempts, scheduled, updated, seen, updates = state.get
                 seen = set(seen or [])
             else:
-                status, attempts, scheduled, updated, seen, updates = (
-                    READY, 0, first.created_at, first.created_at, set(), 0)
+                status, attempts, scheduled, updated, seen, updates = READY, 0, created, created, set(), 0
+            first = True
         if status in (COMPLETED, FAILED):
             continue
-        part = chunk[["outcome_id", "reported_at", "succeeded", "arrival_file", "arrival_row"]]
-        kept = part if kept is None else pd.concat([kept, part])
-        kept = _relevant(kept, seen, MAX_ATTEMPTS)
+        rows = zip(zip(chunk["arrival_file"], chunk["arrival_row"]), chunk["outcome_id"].astype("int64"),
+                   chunk["reported_at"], chunk["succeeded"])
+        kept = _relevant(kept + [(a, int(o), t, bool(ok)) for a, o, t, ok in rows], seen, MAX_ATTEMPTS)
     if first is None:
         return
-    if status not in (COMPLETED, FAILED) and kept is not None:
-        for r in kept.sort_values(["arrival_file", "arrival_row"]).itertuples(index=False):
-            seen.add(int(r.outcome_id))
-            if r.succeeded:
+    if status not in (COMPLETED, FAILED):
+        for _, outcome_id, reported_at, succeeded in kept:
+            seen.add(outcome_id)
+            if succeeded:
                 status = COMPLETED
             else:
                 attempts += 1
@@ -84,17 +94,17 @@ def _advance(key, batches, state):
                     status = FAILED
                 else:
                     status = READY
-                    scheduled = r.reported_at + dt.timedelta(minutes=BACKOFF_MINUTES * 2 ** (attempts - 1))
-            updated = r.reported_at
+                    scheduled = reported_at + dt.timedelta(minutes=BACKOFF_MINUTES * 2 ** (attempts - 1))
+            updated = reported_at
             if status in (COMPLETED, FAILED):
                 break
     version = int(updates) + 1
     # A finished task ignores every later outcome, so its seen ids are no longer needed.
     keep_seen = [] if status in (COMPLETED, FAILED) else sorted(seen)
     state.update((status, int(attempts), scheduled, updated, keep_seen, version))
-    yield pd.DataFrame([{"task_id": int(key[0]), "status": status, "priority": int(first.priority),
-                         "attempts": int(attempts), "created_at": first.created_at, "scheduled_at": scheduled,
-                         "updated_at": updated, "version": version}])
+    yield pd.DataFrame({"task_id": [int(key[0])], "status": [status], "priority": [priority],
+                        "attempts": [int(attempts)], "created_at": [created], "scheduled_at": [scheduled],
+                        "updated_at": [updated], "version": [version]})
 
 
 def start_task_state(outcomes: DataFrame, tasks: DataFrame, sink: str, checkpoint: str):
