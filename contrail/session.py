@@ -19,19 +19,34 @@ _DEFAULTS = {
 }
 
 
+# Settings for a large cluster: many shuffle partitions that adaptive execution
+# coalesces to about 256 MB each, 256 MB input splits, skew splitting for joins, and
+# broadcasts only below 64 MB as measured at run time.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app: str = "contrail",
                   shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    On a cluster pass ``master=None`` and let the launcher decide; ``conf`` should carry
-    ``spark.checkpoint.dir`` pointing at shared storage.
+    On a cluster pass ``master=None`` and let the launcher decide, with ``conf`` holding
+    ``CLUSTER_CONF`` and ``spark.checkpoint.dir`` pointing at shared storage.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     settings = dict(_DEFAULTS)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    settings.update(conf or {})
+    settings.update({k: v for k, v in (conf or {}).items()})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
