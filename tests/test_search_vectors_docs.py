@@ -1,6 +1,9 @@
 import math
+import os
 import re
 
+import pytest
+
 import numpy as np
 import pandas as pd
 import regex
@@ -47,8 +50,11 @@ def test_bool_filters_restrict_but_do_not_score(spark, sf):
     assert [r.doc_id for r in got] == [d for _, d in want]
 
 
-def test_vector_search_matches_brute_force(spark, sf):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_vector_search_matches_brute_force(spark, data_root, tables):
+    sf = os.path.join(data_root, tables)
     e = pd.read_parquet(f"{sf}/embeddings.parquet")
+    e = e[e.embedding.notna()].reset_index(drop=True)
     vec = np.stack(e.embedding.to_numpy()).astype(np.float64)
     norms = np.linalg.norm(vec, axis=1)
     q_idx = np.where((e.label == 0) & (norms > 0))[0]
