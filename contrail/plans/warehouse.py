@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.columns import date_key, day_name, mean_half_up, percent_half_up, utc_date
+from ..session import materialise, path_exists
 from ..sources.tables import literal_table, read_table
 
 # Sales channels in the order their surrogate keys are assigned (1..4).
@@ -71,17 +72,13 @@ def facts_from_bookings(booking: DataFrame, dim_channel: DataFrame, existing: Da
 def append_facts(spark: SparkSession, fact_path: str, booking: DataFrame, dim_channel: DataFrame) -> int:
     """Append the new facts to the Parquet fact table at ``fact_path``; returns how many.
 
-    The new rows are materialised to a staging folder first, because the anti-join reads
-    the very table being appended to."""
-    try:
+    The new rows are written to a staging folder in the shared folder first, because the
+    anti-join reads the very table being appended to."""
+    if path_exists(spark, fact_path):
         existing = spark.read.schema(FACT_SCHEMA).parquet(fact_path)
-        existing.limit(1).collect()
-    except Exception:
+    else:
         existing = spark.createDataFrame([], FACT_SCHEMA)
-    new = facts_from_bookings(booking, dim_channel, existing)
-    staged = f"{fact_path.rstrip('/')}_staging/{spark.sparkContext.applicationId}-{id(new)}"
-    new.write.mode("overwrite").parquet(staged)
-    staged_df = spark.read.parquet(staged)
+    staged_df = materialise(facts_from_bookings(booking, dim_channel, existing), "fact_bookings_staging")
     count = staged_df.count()
     staged_df.write.mode("append").parquet(fact_path)
     return count
