@@ -14,9 +14,6 @@ from ..session import work_path
 from ..sources.tables import read_table
 from .common import run_to_end, stream_table
 
-TASK_ROW = "task_id long, status string, priority int, attempts int, created_at timestamp, " \
-           "scheduled_at timestamp, updated_at timestamp"
-
 
 def start_new_tasks(bookings: DataFrame, sink: str, checkpoint: str):
     """Emit the task of each arriving booking once: a file sink with a checkpoint is
@@ -34,7 +31,7 @@ def stream_new_tasks(spark: SparkSession, base: str) -> DataFrame:
 
 STATE_SCHEMA = ("status string, attempts int, scheduled_at timestamp, updated_at timestamp, seen array<long>, "
                 "updates long")
-OUTPUT_SCHEMA = TASK_ROW + ", version long"
+OUTPUT_SCHEMA = "task_id long, status string, attempts int, scheduled_at timestamp, updated_at timestamp, version long"
 
 
 def _relevant(candidates: list, seen: set, keep_failures: int) -> list:
@@ -69,12 +66,11 @@ def _advance(key, batches, state):
         if chunk.empty:
             continue
         if first is None:
-            priority, created = int(chunk["priority"].iat[0]), chunk["created_at"].iat[0]
             if state.exists:
                 status, attempts, scheduled, updated, seen, updates = state.get
                 seen = set(seen or [])
             else:
-                status, attempts, scheduled, updated, seen, updates = READY, 0, created, created, set(), 0
+                status, attempts, scheduled, updated, seen, updates = READY, 0, None, None, set(), 0
             first = True
         if status in (COMPLETED, FAILED):
             continue
@@ -102,38 +98,41 @@ def _advance(key, batches, state):
     # A finished task ignores every later outcome, so its seen ids are no longer needed.
     keep_seen = [] if status in (COMPLETED, FAILED) else sorted(seen)
     state.update((status, int(attempts), scheduled, updated, keep_seen, version))
-    yield pd.DataFrame({"task_id": [int(key[0])], "status": [status], "priority": [priority],
-                        "attempts": [int(attempts)], "created_at": [created], "scheduled_at": [scheduled],
-                        "updated_at": [updated], "version": [version]})
+    yield pd.DataFrame({"task_id": [int(key[0])], "status": [status], "attempts": [int(attempts)],
+                        "scheduled_at": [scheduled], "updated_at": [updated], "version": [version]})
 
 
-def start_task_state(outcomes: DataFrame, tasks: DataFrame, sink: str, checkpoint: str):
-    """Keep per-task state across the outcome stream. Outcomes meet their task in a
-    stream-static join (unknown tasks drop out); each batch emits the new state of the
-    tasks it touched, versioned by arrival."""
-    t = tasks.select("task_id", "priority", "created_at")
+def start_task_state(outcomes: DataFrame, sink: str, checkpoint: str):
+    """Keep per-task state across the outcome stream, keyed by task id alone: the state
+    machine needs nothing from the task table, so no batch is joined with it. Each
+    batch emits the new state of the tasks it touched (NULL times meaning "not changed
+    since creation"), versioned per task."""
     arrivals = outcomes.select(
         "outcome_id", "task_id", "reported_at", "succeeded",
         F.col("_row_order.file").alias("arrival_file"), F.col("_row_order.row").alias("arrival_row"))
-    joined = arrivals.join(t, "task_id")
-    states = joined.groupBy("task_id").applyInPandasWithState(
+    states = arrivals.groupBy("task_id").applyInPandasWithState(
         _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return (states.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())
 
 
 def current_states(spark: SparkSession, sink: str, tasks: DataFrame) -> DataFrame:
-    """Latest state per task from the sink; tasks never touched keep their start."""
+    """The task table with the latest emitted state of each task applied; outcomes for
+    unknown task ids fall away in the join, and untouched tasks keep their start."""
     emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
-    latest = emitted.groupBy("task_id").agg(F.max_by(F.struct(*[c for c in emitted.columns if c != "task_id"]),
-                                                     F.col("version")).alias("s")).select("task_id", "s.*").drop("version")
-    untouched = tasks.select(*latest.columns).join(latest.select("task_id"), "task_id", "left_anti")
-    return latest.unionByName(untouched)
+    latest = emitted.groupBy("task_id").agg(F.max_by(F.struct("status", "attempts", "scheduled_at", "updated_at"),
+                                                     F.col("version")).alias("s"))
+    joined = tasks.join(latest, "task_id", "left")
+    return joined.select(
+        "task_id", F.coalesce("s.status", "status").alias("status"), "priority",
+        F.coalesce("s.attempts", "attempts").cast("int").alias("attempts"), "created_at",
+        F.coalesce("s.scheduled_at", "scheduled_at").alias("scheduled_at"),
+        F.coalesce("s.updated_at", "updated_at").alias("updated_at"))
 
 
 def stream_task_state(spark: SparkSession, base: str) -> DataFrame:
     """Task states kept by the outcome stream, after it caught up."""
     root = work_path(spark, "stream_task_state")
     tasks = tasks_for(read_table(spark, base, "booking"))
-    run_to_end(start_task_state(stream_table(spark, base, "task_outcome"), tasks, f"{root}/states", f"{root}/ck"))
+    run_to_end(start_task_state(stream_table(spark, base, "task_outcome"), f"{root}/states", f"{root}/ck"))
     return current_states(spark, f"{root}/states", tasks)

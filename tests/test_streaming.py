@@ -70,9 +70,9 @@ def test_task_state_stream_matches_arrival_replay_across_restarts(spark, sf, scr
     schema = spark.read.parquet(f"{sf}/task_outcome.parquet").schema
     task_rows = tasks.tasks_for(spark.read.parquet(f"{sf}/booking.parquet"))
     _write_parts(outs, inbox, chunks[:1])
-    run_to_end(tasks.start_task_state(stream_folder(spark, inbox, schema), task_rows, f"{scratch}/sink", f"{scratch}/ck"))
+    run_to_end(tasks.start_task_state(stream_folder(spark, inbox, schema), f"{scratch}/sink", f"{scratch}/ck"))
     _write_parts(outs, inbox, chunks[1:], start=1)
-    run_to_end(tasks.start_task_state(stream_folder(spark, inbox, schema), task_rows, f"{scratch}/sink", f"{scratch}/ck"))
+    run_to_end(tasks.start_task_state(stream_folder(spark, inbox, schema), f"{scratch}/sink", f"{scratch}/ck"))
     want = _replay_in_arrival_order(sf)
     got = tasks.current_states(spark, f"{scratch}/sink", task_rows).collect()
     assert len(got) == len(want)
