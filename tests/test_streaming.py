@@ -7,7 +7,6 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from contrail.plans import pipelines, timeseries
 from contrail.streaming import changes, feed, sensors, tasks

@@ -2,7 +2,6 @@ import datetime as dt
 import re
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from contrail.plans import tasks, timeseries
