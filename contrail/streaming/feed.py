@@ -8,11 +8,21 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..plans.pipelines import classify_flight_records, rejected_flight_files
 from ..session import work_path
-from ..sources.feeds import FLIGHT_SCHEMA, as_flight_rows
+from ..sources.feeds import FLIGHT_RECORDS_JSON, FLIGHT_SCHEMA, as_flight_rows
 from ..sources.tables import read_table
 from .common import read_batches, run_to_end, stream_table, write_batch
 
 
+def stream_feed_files(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """Flight JSON array files arriving in ``folder`` as raw feed records, each file
+    read whole and parsed with the explicit record schema."""
+    files = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", files_per_trigger)
+             .text(folder))
+    records = files.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("source_file"),
+                           F.posexplode(F.from_json("value", FLIGHT_RECORDS_JSON)).alias("record_no", "r"))
+    return records.select("source_file", F.col("record_no").cast("int"), "r.*")
+
+
 def start_feed_load(spark: SparkSession, records: DataFrame, flight: DataFrame, aircraft: DataFrame,
                     out: str, checkpoint: str):
     """Load arriving feed records batch by batch. Inserted rows go to
@@ -20,7 +30,7 @@ def start_feed_load(spark: SparkSession, records: DataFrame, flight: DataFrame,
     ``out/rejected/batch_id=N``; a replayed batch recomputes from the same prior state and
     overwrites its own folders."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.drop("_row_order").persist()
+        batch = (batch.drop("_row_order") if "_row_order" in batch.columns else batch).persist()
         prior = read_batches(spark, f"{out}/inserted", FLIGHT_SCHEMA, before=batch_id).drop("batch_id")
         current = flight.unionByName(prior)
         classified = classify_flight_records(current, batch, aircraft).persist()

@@ -115,3 +115,32 @@ def test_route_changes_one_folder_per_partition(spark, sf):
     out = changes.stream_route_changes(spark, sf)
     assert out.count() == spark.read.parquet(f"{sf}/booking.parquet").count()
     assert out.select("label").distinct().count() > 1
+
+
+def test_feed_stream_over_json_files_equals_batch_load(spark, sf, scratch):
+    import json
+    raw = pq.read_table(f"{sf}/flight_feed.parquet").to_pandas().sort_values(["source_file", "record_no"])
+    inbox = f"{scratch}/json"
+    os.makedirs(inbox)
+    names = sorted(raw.source_file.unique())
+    flight, aircraft = spark.read.parquet(f"{sf}/flight.parquet"), spark.read.parquet(f"{sf}/aircraft.parquet")
+    for phase in (names[: len(names) // 2], names[len(names) // 2:]):
+        for name in phase:
+            recs = []
+            for r in raw[raw.source_file == name].itertuples(index=False):
+                d = r._asdict()
+                d.pop("source_file")
+                d.pop("record_no")
+                d = {k: (None if (not hasattr(v, "__len__") and pd.isna(v)) else v) for k, v in d.items()}
+                if d["flight_tags"] is None:
+                    d.pop("flight_tags")
+                else:
+                    d["flight_tags"] = list(d["flight_tags"])
+                recs.append(d)
+            with open(os.path.join(inbox, name), "w") as fh:
+                json.dump(recs, fh, default=int)
+        run_to_end(feed.start_feed_load(spark, feed.stream_feed_files(spark, inbox), flight, aircraft,
+                                        f"{scratch}/out", f"{scratch}/ck"))
+    got = feed.loaded_flights(spark, flight, f"{scratch}/out")
+    want = pipelines.ingest_flights(spark, sf)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
