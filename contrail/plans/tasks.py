@@ -47,19 +47,24 @@ def backoff(attempts) -> F.Column:
     return F.lit(BACKOFF_MINUTES) * F.pow(F.lit(2), attempts - 1)
 
 
-def apply_outcomes(tasks: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Final task states after applying outcomes per task in (reported_at, outcome_id)
-    order.
-
-    A task's history ends at its first success or its third failure, whichever comes
-    first; later outcomes are ignored. Only failures need numbering (their number is the
-    attempt count), which the bucketed sequence operator does without putting a task
-    flooded with reports into one window partition; the rest are aggregates."""
-    known = tasks.select("task_id")
-    o = (outcomes.dropDuplicates(["outcome_id"]).join(known, "task_id", "left_semi")
-         .select("task_id", "reported_at", "succeeded", F.struct("reported_at", "outcome_id").alias("key")))
-    fails = sequence_within(o.where(~F.col("succeeded")), ["task_id"], [F.col("key")], hour_bucket("reported_at"),
-                            "failures")
+def apply_outcomes(tasks: DataFrame, outcomes: DataFrame, order: F.Column | None = None,
+                   bucket: F.Column | None = None, with_applied: bool = False) -> DataFrame:
+    """Task states after applying outcomes per task in ``order`` (by default
+    (reported_at, outcome_id)), starting from each task's current state.
+
+    A task's history ends at its first success or its failure that makes three attempts,
+    whichever comes first; later outcomes, and all outcomes of tasks already finished,
+    are ignored. Only failures need numbering (attempts so far plus their position),
+    which the bucketed sequence operator does without putting a task flooded with
+    reports into one window partition; the rest are aggregates. ``with_applied`` adds
+    the ids of the outcomes applied to each task."""
+    order = F.struct("reported_at", "outcome_id") if order is None else order
+    bucket = hour_bucket("reported_at") if bucket is None else bucket
+    active = tasks.where(~F.col("status").isin(COMPLETED, FAILED)).select("task_id", F.col("attempts").alias("_before"))
+    o = (outcomes.dropDuplicates(["outcome_id"]).join(active, "task_id")
+         .select("task_id", "outcome_id", "reported_at", "succeeded", "_before", order.alias("key"), bucket.alias("_b")))
+    fails = sequence_within(o.where(~F.col("succeeded")), ["task_id"], [F.col("key")], F.col("_b"), "_n")
+    fails = fails.withColumn("failures", F.col("_n") + F.col("_before")).drop("_n")
     events = fails.unionByName(o.where(F.col("succeeded")).withColumn("failures", F.lit(None).cast("long")))
     ends = (fails.where(F.col("failures") == MAX_ATTEMPTS).select("task_id", "key")
             .unionByName(o.where(F.col("succeeded")).select("task_id", "key"))
@@ -67,29 +72,35 @@ def apply_outcomes(tasks: DataFrame, outcomes: DataFrame) -> DataFrame:
     applied = (events.join(ends, "task_id", "left")
                .where(F.col("end_key").isNull() | (F.col("key") <= F.col("end_key"))))
     retry = (~F.col("succeeded")) & (F.col("failures") < MAX_ATTEMPTS)
-    state = applied.groupBy("task_id").agg(
-        F.max_by(F.struct("succeeded", "reported_at"), F.col("key")).alias("last"),
-        F.max("failures").alias("failures"),
-        F.max_by(F.struct("reported_at", "failures"), F.when(retry, F.col("key"))).alias("retry"))
+    aggs = [F.max_by(F.struct("succeeded", "reported_at"), F.col("key")).alias("last"),
+            F.max("failures").alias("failures"),
+            F.max_by(F.struct("reported_at", "failures"), F.when(retry, F.col("key"))).alias("retry")]
+    if with_applied:
+        aggs.append(F.collect_list("outcome_id").alias("applied_ids"))
+    state = applied.groupBy("task_id").agg(*aggs)
     joined = tasks.join(state, "task_id", "left")
     last, again = F.col("last"), F.col("retry")
-    attempts = F.coalesce(F.col("failures"), F.lit(0))
+    attempts = F.coalesce(F.col("failures"), F.col("attempts"))
     status = (F.when(last.isNull(), F.col("status"))
               .when(last["succeeded"], F.lit(COMPLETED))
               .when(attempts >= MAX_ATTEMPTS, F.lit(FAILED))
               .otherwise(F.lit(READY)))
     due = F.when(again.isNotNull(), F.timestamp_micros(
         F.unix_micros(again["reported_at"]) + (backoff(again["failures"]) * MICROS_PER_MINUTE).cast("long")))
-    return joined.select(
-        "task_id", status.alias("status"), "priority",
-        F.when(last.isNull(), F.col("attempts")).otherwise(attempts).cast("int").alias("attempts"), "created_at",
-        F.coalesce(due, F.col("scheduled_at")).alias("scheduled_at"),
-        F.coalesce(last["reported_at"], F.col("updated_at")).alias("updated_at"))
+    extra = [c for c in tasks.columns if c not in ("task_id", "status", "attempts", "scheduled_at", "updated_at")]
+    cols = ["task_id", status.alias("status"), *extra, attempts.cast("int").alias("attempts"),
+            F.coalesce(due, F.col("scheduled_at")).alias("scheduled_at"),
+            F.coalesce(last["reported_at"], F.col("updated_at")).alias("updated_at")]
+    if with_applied:
+        cols.append(F.coalesce("applied_ids", F.array().cast("array<bigint>")).alias("applied_ids"))
+    return joined.select(*cols)
 
 
 def task_final_state(spark: SparkSession, base: str) -> DataFrame:
     """Every task's state after applying all worker outcomes."""
-    return apply_outcomes(tasks_for(read_table(spark, base, "booking")), read_table(spark, base, "task_outcome"))
+    start = tasks_for(read_table(spark, base, "booking")).drop("payload")
+    return apply_outcomes(start, read_table(spark, base, "task_outcome")).select(
+        "task_id", "status", "priority", "attempts", "created_at", "scheduled_at", "updated_at")
 
 
 def claim(tasks: DataFrame, as_of: str, n: int, worker: str) -> tuple[DataFrame, DataFrame]:

@@ -1,18 +1,14 @@
 """Task streams: new tasks from arriving bookings, and task state kept across batches
-of worker outcomes with ``applyInPandasWithState``."""
+of worker outcomes."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..plans.tasks import BACKOFF_MINUTES, COMPLETED, FAILED, MAX_ATTEMPTS, READY, tasks_for
+from ..plans.tasks import COMPLETED, FAILED, READY, apply_outcomes, tasks_for
 from ..session import work_path
 from ..sources.tables import read_table
-from .common import run_to_end, stream_table
+from .common import read_batches, run_to_end, stream_table, write_batch
 
 
 def start_new_tasks(bookings: DataFrame, sink: str, checkpoint: str):
@@ -29,100 +25,62 @@ def stream_new_tasks(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/tasks")
 
 
-STATE_SCHEMA = ("status string, attempts int, scheduled_at timestamp, updated_at timestamp, seen array<long>, "
-                "updates long")
-OUTPUT_SCHEMA = "task_id long, status string, attempts int, scheduled_at timestamp, updated_at timestamp, version long"
-
-
-def _relevant(candidates: list, seen: set, keep_failures: int) -> list:
-    """The outcomes that can still matter, as (arrival, outcome_id, reported_at,
-    succeeded) tuples: the earliest unseen success and the earliest ``keep_failures``
-    distinct unseen failures, in arrival order."""
-    kept, ids, failures, success = [], set(), 0, False
-    for c in sorted(candidates, key=lambda c: c[0]):
-        if c[1] in seen or c[1] in ids:
-            continue
-        if c[3] and not success:
-            success = True
-        elif not c[3] and failures < keep_failures:
-            failures += 1
-        else:
-            continue
-        ids.add(c[1])
-        kept.append(c)
-    return kept
-
-
-def _advance(key, batches, state):
-    """Apply one batch of a task's outcomes in arrival order to its stored state.
-
-    A task's state can only change through its first success or its first three
-    failures, so each incoming chunk is cut down to those before the next arrives:
-    memory per task stays bounded however many reports it receives. The state also
-    counts the batches that touched the task, which versions the output."""
-    first = None
-    kept: list = []
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        if first is None:
-            if state.exists:
-                status, attempts, scheduled, updated, seen, updates = state.get
-                seen = set(seen or [])
-            else:
-                status, attempts, scheduled, updated, seen, updates = READY, 0, None, None, set(), 0
-            first = True
-        if status in (COMPLETED, FAILED):
-            continue
-        rows = zip(zip(chunk["arrival_file"], chunk["arrival_row"]), chunk["outcome_id"].astype("int64"),
-                   chunk["reported_at"], chunk["succeeded"])
-        kept = _relevant(kept + [(a, int(o), t, bool(ok)) for a, o, t, ok in rows], seen, MAX_ATTEMPTS)
-    if first is None:
-        return
-    if status not in (COMPLETED, FAILED):
-        for _, outcome_id, reported_at, succeeded in kept:
-            seen.add(outcome_id)
-            if succeeded:
-                status = COMPLETED
-            else:
-                attempts += 1
-                if attempts >= MAX_ATTEMPTS:
-                    status = FAILED
-                else:
-                    status = READY
-                    scheduled = reported_at + dt.timedelta(minutes=BACKOFF_MINUTES * 2 ** (attempts - 1))
-            updated = reported_at
-            if status in (COMPLETED, FAILED):
-                break
-    version = int(updates) + 1
-    # A finished task ignores every later outcome, so its seen ids are no longer needed.
-    keep_seen = [] if status in (COMPLETED, FAILED) else sorted(seen)
-    state.update((status, int(attempts), scheduled, updated, keep_seen, version))
-    yield pd.DataFrame({"task_id": [int(key[0])], "status": [status], "attempts": [int(attempts)],
-                        "scheduled_at": [scheduled], "updated_at": [updated], "version": [version]})
+LOG_SCHEMA = ("task_id long, status string, attempts int, scheduled_at timestamp, updated_at timestamp, "
+              "seen array<bigint>")
+
+
+def _latest_states(log: DataFrame) -> DataFrame:
+    return (log.groupBy("task_id").agg(F.max_by(F.struct(*[c for c in log.columns if c not in ("task_id", "batch_id")]),
+                                                F.col("batch_id")).alias("s"))
+            .select("task_id", "s.*"))
 
 
 def start_task_state(outcomes: DataFrame, sink: str, checkpoint: str):
-    """Keep per-task state across the outcome stream, keyed by task id alone: the state
-    machine needs nothing from the task table, so no batch is joined with it. Each
-    batch emits the new state of the tasks it touched (NULL times meaning "not changed
-    since creation"), versioned per task."""
-    arrivals = outcomes.select(
-        "outcome_id", "task_id", "reported_at", "succeeded",
-        F.col("_row_order.file").alias("arrival_file"), F.col("_row_order.row").alias("arrival_row"))
-    states = arrivals.groupBy("task_id").applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (states.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    """Keep per-task state across the outcome stream in a batch-keyed state log.
+
+    Each micro-batch takes the tasks it touches, their latest logged state (or Ready
+    with no attempts), drops outcomes already applied in earlier batches (their ids are
+    kept until a task finishes), applies the rest in arrival order with the same
+    vectorised transition as the batch job, and logs the touched tasks' new states
+    under its batch id. A replayed batch recomputes from the same earlier batches and
+    overwrites its own folder. Times left NULL mean "unchanged since creation"."""
+    spark = outcomes.sparkSession
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        events = batch.select("outcome_id", "task_id", "reported_at", "succeeded",
+                              F.struct(F.col("_row_order.file").alias("f"), F.col("_row_order.row").alias("r"))
+                              .alias("arrival"))
+        events = events.groupBy("outcome_id").agg(
+            F.min_by(F.struct("task_id", "reported_at", "succeeded", "arrival"), F.col("arrival")).alias("e")
+        ).select("outcome_id", "e.*").persist()
+        touched = events.select("task_id").distinct()
+        prior = _latest_states(read_batches(spark, sink, LOG_SCHEMA, before=batch_id)).join(touched, "task_id")
+        start = (touched.join(prior, "task_id", "left")
+                 .select("task_id", F.coalesce("status", F.lit(READY)).alias("status"),
+                         F.coalesce("attempts", F.lit(0)).alias("attempts"), "scheduled_at", "updated_at",
+                         F.coalesce("seen", F.array().cast("array<bigint>")).alias("seen")))
+        seen = start.select("task_id", F.explode("seen").alias("outcome_id"))
+        fresh = events.join(seen, ["task_id", "outcome_id"], "left_anti")
+        new = apply_outcomes(start, fresh, order=F.col("arrival"),
+                             bucket=F.struct(F.col("arrival.f"), F.floor(F.col("arrival.r") / F.lit(1 << 16))),
+                             with_applied=True)
+        done = F.col("status").isin(COMPLETED, FAILED)
+        logged = new.select("task_id", "status", "attempts", "scheduled_at", "updated_at",
+                            F.when(done, F.array().cast("array<bigint>"))
+                            .otherwise(F.array_distinct(F.concat("seen", "applied_ids"))).alias("seen"))
+        write_batch(logged, sink, batch_id)
+        events.unpersist()
+
+    return (outcomes.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def current_states(spark: SparkSession, sink: str, tasks: DataFrame) -> DataFrame:
-    """The task table with the latest emitted state of each task applied; outcomes for
+    """The task table with the latest logged state of each task applied; states of
     unknown task ids fall away in the join, and untouched tasks keep their start."""
-    emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
-    latest = emitted.groupBy("task_id").agg(F.max_by(F.struct("status", "attempts", "scheduled_at", "updated_at"),
-                                                     F.col("version")).alias("s"))
-    joined = tasks.join(latest, "task_id", "left")
+    latest = _latest_states(read_batches(spark, sink, LOG_SCHEMA))
+    joined = tasks.join(latest.select("task_id", F.struct("status", "attempts", "scheduled_at", "updated_at").alias("s")),
+                        "task_id", "left")
     return joined.select(
         "task_id", F.coalesce("s.status", "status").alias("status"), "priority",
         F.coalesce("s.attempts", "attempts").cast("int").alias("attempts"), "created_at",
