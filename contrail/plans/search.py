@@ -35,10 +35,11 @@ def terms_of(text) -> F.Column:
 
 
 def term_frequencies(docs: DataFrame, terms: list[str], text_col: str = "text", keep: list[str] = ()) -> DataFrame:
-    """Per document: its length in terms and the count of each query term."""
+    """Per document: its length in terms and the count of each query term (a missing
+    text has no terms)."""
     def equals(term):
         return lambda x: x == F.lit(term)
-    with_terms = docs.select("doc_id", *keep, terms_of(F.col(text_col)).alias("_t"))
+    with_terms = docs.select("doc_id", *keep, terms_of(F.coalesce(F.col(text_col), F.lit(""))).alias("_t"))
     return with_terms.select("doc_id", *keep, F.size("_t").alias("dl"),
                              *[F.size(F.filter("_t", equals(q))).alias(f"tf_{i}") for i, q in enumerate(terms)])
 
@@ -92,3 +93,25 @@ def search_bool_filtered(spark: SparkSession, base: str, query: str = "flight bo
 
 
 QUERIES = ["search_match_bm25", "search_bool_filtered"]
+
+
+def _bm25_sql(terms: list[str], where: str = "TRUE") -> str:
+    tf = ", ".join(f"len(list_filter(t, lambda x: x = '{q}')) AS tf{i}" for i, q in enumerate(terms))
+    df = ", ".join(f"count_if(tf{i} > 0) AS df{i}" for i in range(len(terms)))
+    score = " + ".join(
+        f"CASE WHEN tf{i} > 0 THEN ln(1 + (n - df{i} + 0.5) / (df{i} + 0.5)) * tf{i} * 2.2 "
+        f"/ (tf{i} + 1.2 * (0.25 + 0.75 * dl / avgdl)) ELSE 0 END" for i in range(len(terms)))
+    hit = " OR ".join(f"tf{i} > 0" for i in range(len(terms)))
+    return f"""
+WITH d AS (SELECT doc_id, lang, n_chars,
+                  list_transform(regexp_extract_all(coalesce(text, ''), '[\\pL\\pN]+'), lambda x: lower(x)) AS t FROM documents),
+c AS (SELECT doc_id, lang, n_chars, len(t) AS dl, {tf} FROM d),
+st AS (SELECT count(*) AS n, avg(dl) AS avgdl, {df} FROM c),
+sc AS (SELECT doc_id, {score} AS score FROM c, st WHERE ({hit}) AND ({where}))
+SELECT CAST(row_number() OVER (ORDER BY score DESC, doc_id) AS INTEGER) AS rank_no, doc_id, score FROM sc
+ORDER BY score DESC, doc_id LIMIT 10
+"""
+
+
+SEARCH_MATCH_BM25_SQL = _bm25_sql(["flight", "booking", "delay"])
+SEARCH_BOOL_FILTERED_SQL = _bm25_sql(["flight", "booking"], "lang = 'en' AND n_chars BETWEEN 100 AND 5000")

@@ -149,3 +149,54 @@ def tasks_latency(spark: SparkSession, base: str) -> DataFrame:
 
 
 QUERIES = ["tasks_from_bookings", "task_final_state", "tasks_claim", "tasks_lag", "tasks_throughput", "tasks_latency"]
+
+
+_TASK_FINAL_STATE_CTE = """
+t AS (SELECT id AS task_id, CASE WHEN id % 5 = 0 THEN 10 ELSE 1 END AS priority, booking_date AS created_at FROM booking),
+o AS (SELECT DISTINCT outcome_id, task_id, reported_at, succeeded FROM task_outcome WHERE task_id IN (SELECT task_id FROM t)),
+f AS (SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY reported_at, outcome_id) AS n FROM o WHERE NOT succeeded),
+e AS (SELECT task_id, outcome_id, reported_at, succeeded, n AS failures FROM f
+      UNION ALL SELECT task_id, outcome_id, reported_at, succeeded, NULL FROM o WHERE succeeded),
+ends AS (SELECT task_id, min((reported_at, outcome_id)) AS end_key FROM (
+           SELECT task_id, reported_at, outcome_id FROM f WHERE n = 3
+           UNION ALL SELECT task_id, reported_at, outcome_id FROM o WHERE succeeded) GROUP BY task_id),
+a AS (SELECT e.* FROM e LEFT JOIN ends USING (task_id) WHERE end_key IS NULL OR (e.reported_at, e.outcome_id) <= end_key),
+s AS (SELECT task_id, arg_max(succeeded, (reported_at, outcome_id)) AS last_ok, max(reported_at) AS last_at,
+             max(failures) AS failures,
+             arg_max(reported_at, CASE WHEN NOT succeeded AND failures < 3 THEN (reported_at, outcome_id) END) AS retry_at,
+             arg_max(failures, CASE WHEN NOT succeeded AND failures < 3 THEN (reported_at, outcome_id) END) AS retry_n
+      FROM a GROUP BY task_id),
+final AS (
+  SELECT t.task_id,
+         CASE WHEN s.task_id IS NULL THEN 'Ready' WHEN s.last_ok THEN 'Completed' WHEN s.failures >= 3 THEN 'Failed'
+              ELSE 'Ready' END AS status,
+         t.priority, CAST(coalesce(s.failures, 0) AS INTEGER) AS attempts, t.created_at,
+         coalesce(s.retry_at + to_minutes(CAST(5 * pow(2, s.retry_n - 1) AS BIGINT)), t.created_at) AS scheduled_at,
+         coalesce(s.last_at, t.created_at) AS updated_at
+  FROM t LEFT JOIN s USING (task_id))
+"""
+
+TASK_FINAL_STATE_SQL = f"WITH {_TASK_FINAL_STATE_CTE} SELECT * FROM final"
+
+TASKS_CLAIM_SQL = f"""WITH {_TASK_FINAL_STATE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY priority DESC, scheduled_at, task_id) AS INTEGER) AS rank_no, task_id, priority,
+       scheduled_at, 'worker-9' AS worker_id
+FROM final WHERE status = 'Ready' AND scheduled_at <= TIMESTAMPTZ '2025-12-31 00:00:00+00'
+ORDER BY priority DESC, scheduled_at, task_id LIMIT 100
+"""
+
+TASKS_LAG_SQL = f"""WITH {_TASK_FINAL_STATE_CTE}
+SELECT min(created_at) AS oldest_created_at,
+       (epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch_us(min(created_at))) / 1e6 AS lag_seconds
+FROM final WHERE status = 'Ready'
+"""
+
+TASKS_THROUGHPUT_SQL = f"""WITH {_TASK_FINAL_STATE_CTE}
+SELECT count(*) AS finished FROM final WHERE status IN ('Completed', 'Failed')
+  AND updated_at > TIMESTAMPTZ '2025-06-01 11:59:59+00' AND updated_at <= TIMESTAMPTZ '2025-06-01 12:00:00+00'
+"""
+
+TASKS_LATENCY_SQL = f"""WITH {_TASK_FINAL_STATE_CTE}
+SELECT priority, count(*) AS completed, avg((epoch_us(updated_at) - epoch_us(created_at)) / 1e6) AS avg_seconds
+FROM final WHERE status = 'Completed' GROUP BY priority
+"""
