@@ -65,6 +65,17 @@ def vector_search(spark: SparkSession, base: str) -> DataFrame:
     return nearest_by_cosine(e.where(F.col("label") == 0), e.where(~F.col("label").eqNullSafe(F.lit(0))))
 
 
+VECTOR_SEARCH_SQL = """
+WITH v AS (SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS e FROM embeddings
+           WHERE embedding IS NOT NULL AND list_dot_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[])) > 0),
+p AS (SELECT q.vec_id AS query_id, c.vec_id AS match_id,
+             list_dot_product(q.e, c.e) / (sqrt(list_dot_product(q.e, q.e)) * sqrt(list_dot_product(c.e, c.e))) AS similarity
+      FROM v q JOIN v c ON q.label = 0 AND (c.label IS NULL OR c.label <> 0))
+SELECT query_id, arg_max(match_id, (similarity, -match_id)) AS match_id, max(similarity) AS similarity
+FROM p GROUP BY query_id
+"""
+
+
 def hashed_embedding(docs: DataFrame, text_col: str = "text", dim: int = 64) -> DataFrame:
     """Offline stand-in text encoder: hashed term counts (Spark ML ``HashingTF``) over the
     whole text, L2-normalised, as ``array<float>``. Lexical, not semantic."""
