@@ -135,6 +135,33 @@ def ingest_flights(spark: SparkSession, base: str) -> DataFrame:
     return table
 
 
+_RANGE = r'^\s*([\[(])\s*"?([^",]*?)"?\s*,\s*"?([^",]*?)"?\s*([\])])\s*$'
+
+INGEST_FLIGHTS_SQL = f"""
+WITH r AS (
+  SELECT source_file, record_no, id, flight_number, aircraft_id, TRY_CAST(departure_time AS TIMESTAMPTZ) AS dep,
+         TRY_CAST(arrival_time AS TIMESTAMPTZ) AS arr, status_id, flight_tags, booking_window,
+         TRY_CAST(actual_departure AS TIMESTAMPTZ) AS act FROM flight_feed),
+bad AS (SELECT DISTINCT source_file FROM r
+        WHERE flight_number IS NULL OR flight_number = '' OR aircraft_id IS NULL OR aircraft_id = 0
+           OR status_id IS NULL OR dep IS NULL OR arr IS NULL OR dep >= arr),
+c AS (SELECT * FROM r WHERE source_file NOT IN (SELECT source_file FROM bad)
+        AND aircraft_id IN (SELECT id FROM aircraft) AND id IS NOT NULL),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY source_file, record_no) AS rn FROM c)
+           WHERE rn = 1 AND id NOT IN (SELECT id FROM flight))
+SELECT id, flight_number, aircraft_id, departure_time, arrival_time, status_id, flight_tags, booking_window,
+       actual_departure FROM flight
+UNION ALL
+SELECT id, flight_number, aircraft_id, dep, arr, status_id, coalesce(flight_tags, []),
+       CASE WHEN booking_window IS NULL THEN NULL ELSE {{
+         'lower': TRY_CAST(nullif(regexp_extract(booking_window, '{_RANGE}', 2), '') AS TIMESTAMPTZ),
+         'upper': TRY_CAST(nullif(regexp_extract(booking_window, '{_RANGE}', 3), '') AS TIMESTAMPTZ),
+         'lower_inc': regexp_extract(booking_window, '{_RANGE}', 1) = '[',
+         'upper_inc': regexp_extract(booking_window, '{_RANGE}', 4) = ']'}} END,
+       act FROM firsts
+"""
+
+
 def ingest_report(classified: DataFrame) -> DataFrame:
     """Per feed file: accepted, records, inserted, already present and skipped."""
     o = F.col("outcome")

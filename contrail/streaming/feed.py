@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..plans.pipelines import classify_flight_records, rejected_flight_files
+from ..plans.pipelines import INGEST_FLIGHTS_SQL, classify_flight_records, rejected_flight_files
 from ..session import work_path
 from ..sources.feeds import FLIGHT_RECORDS_JSON, FLIGHT_SCHEMA, as_flight_rows
 from ..sources.tables import read_table
@@ -53,3 +53,7 @@ def stream_flight_feed(spark: SparkSession, base: str) -> DataFrame:
     run_to_end(start_feed_load(spark, stream_table(spark, base, "flight_feed"), flight,
                                read_table(spark, base, "aircraft"), root, f"{root}/ck"))
     return loaded_flights(spark, flight, root)
+
+
+# The stream must end where one batch load of every file ends.
+STREAM_FLIGHT_FEED_SQL = INGEST_FLIGHTS_SQL

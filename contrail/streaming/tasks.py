@@ -94,3 +94,6 @@ def stream_task_state(spark: SparkSession, base: str) -> DataFrame:
     tasks = tasks_for(read_table(spark, base, "booking"))
     run_to_end(start_task_state(stream_table(spark, base, "task_outcome"), f"{root}/states", f"{root}/ck"))
     return current_states(spark, f"{root}/states", tasks)
+
+
+STREAM_NEW_TASKS_SQL = "SELECT id AS task_id, CASE WHEN id % 5 = 0 THEN 10 ELSE 1 END AS priority FROM booking"
