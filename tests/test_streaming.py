@@ -144,3 +144,20 @@ def test_feed_stream_over_json_files_equals_batch_load(spark, sf, scratch):
     got = feed.loaded_flights(spark, flight, f"{scratch}/out")
     want = pipelines.ingest_flights(spark, sf)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_window_stream_across_files_and_restarts(spark, sf, scratch):
+    raw = pq.read_table(f"{sf}/sensor_line.parquet").to_pandas()
+    n = len(raw)
+    parts = [(i, raw.iloc[i * n // 3:(i + 1) * n // 3]) for i in range(3)]
+    inbox = f"{scratch}/lines"
+    schema = spark.read.parquet(f"{sf}/sensor_line.parquet").schema
+    _write_parts(raw, inbox, parts[:1])
+    run_to_end(sensors.start_window_means(stream_folder(spark, inbox, schema), f"{scratch}/w", f"{scratch}/ck"))
+    _write_parts(raw, inbox, parts[1:], start=1)
+    run_to_end(sensors.start_window_means(stream_folder(spark, inbox, schema), f"{scratch}/w", f"{scratch}/ck"))
+    got = {(r.measurement, r.tags, r.field, r.ts): r.mean_value for r in sensors.latest_windows(spark, f"{scratch}/w").collect()}
+    want = {(r.measurement, r.tags, r.field, r.ts): r.mean_value
+            for r in timeseries.window_means(timeseries.sensor_points(spark, sf)).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
