@@ -61,7 +61,9 @@ def apply_outcomes(tasks: DataFrame, outcomes: DataFrame, order: F.Column | None
     order = F.struct("reported_at", "outcome_id") if order is None else order
     bucket = hour_bucket("reported_at") if bucket is None else bucket
     active = tasks.where(~F.col("status").isin(COMPLETED, FAILED)).select("task_id", F.col("attempts").alias("_before"))
-    o = (outcomes.dropDuplicates(["outcome_id"]).join(active, "task_id")
+    # Copies of an outcome share its task, so removing them after the join on task_id
+    # reuses that join's partitioning instead of shuffling by outcome id.
+    o = (outcomes.join(active, "task_id").dropDuplicates(["task_id", "outcome_id"])
          .select("task_id", "outcome_id", "reported_at", "succeeded", "_before", order.alias("key"), bucket.alias("_b")))
     fails = sequence_within(o.where(~F.col("succeeded")), ["task_id"], [F.col("key")], F.col("_b"), "_n")
     fails = fails.withColumn("failures", F.col("_n") + F.col("_before")).drop("_n")
