@@ -57,4 +57,17 @@ def text_chunks(spark: SparkSession, base: str) -> DataFrame:
     return chunks(read_table(spark, base, "documents"))
 
 
+# Unicode White_Space: the ASCII controls tab to carriage return, NEL, and every space
+# and line or paragraph separator.
+_WHITE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+TEXT_CHUNKS_SQL = f"""
+SELECT doc_id, chunk_no, chunk, source FROM (
+  SELECT doc_id, source, CAST(i - 1 AS INTEGER) AS chunk_no,
+         regexp_replace(parts[i], '^{_WHITE}+|{_WHITE}+$', '', 'g') AS chunk
+  FROM (SELECT doc_id, source, parts, generate_subscripts(parts, 1) AS i
+        FROM (SELECT doc_id, source, string_split(text, ';') AS parts FROM documents WHERE text IS NOT NULL)))
+WHERE chunk <> ''
+"""
+
 QUERIES = ["order_documents", "text_chunks"]
