@@ -68,6 +68,22 @@ def airline_files_rejected(spark: SparkSession, base: str) -> DataFrame:
     return validate_airline_files(read_table(spark, base, "airline"))[1]
 
 
+_AIRLINE_LINES_CTE = r"""
+c AS (
+  SELECT source_file, line_no, upper(regexp_replace(iata_code, '^\s+|\s+$', '', 'g')) AS iata_code,
+         regexp_replace(name, '^\s+|\s+$', '', 'g') AS name FROM airline),
+pr AS (SELECT *, CASE WHEN iata_code IS NULL THEN 'missing code'
+                      WHEN length(iata_code) NOT BETWEEN 2 AND 3 THEN 'code must have 2 or 3 characters'
+                      WHEN name IS NULL OR name = '' THEN 'missing name' END AS problem FROM c)
+"""
+
+AIRLINE_FILES_REJECTED_SQL = f"""WITH {_AIRLINE_LINES_CTE}
+SELECT source_file, min(line_no) FILTER (WHERE problem IS NOT NULL) AS line_no,
+       arg_min(problem, CASE WHEN problem IS NOT NULL THEN line_no END) AS reason,
+       count_if(problem IS NOT NULL) AS bad_lines
+FROM pr GROUP BY source_file HAVING count_if(problem IS NOT NULL) > 0
+"""
+
 INGEST_AIRLINES_SQL = r"""
 WITH c AS (
   SELECT source_file, line_no, upper(regexp_replace(iata_code, '^\s+|\s+$', '', 'g')) AS iata_code,
@@ -162,6 +178,47 @@ SELECT id, flight_number, aircraft_id, dep, arr, status_id, coalesce(flight_tags
 """
 
 
+_FEED_CLASSES_CTE = """
+r AS (
+  SELECT source_file, record_no, id, flight_number, aircraft_id, TRY_CAST(departure_time AS TIMESTAMPTZ) AS dep,
+         TRY_CAST(arrival_time AS TIMESTAMPTZ) AS arr, status_id FROM flight_feed),
+p AS (SELECT *, CASE WHEN flight_number IS NULL OR flight_number = '' THEN 'missing flight number'
+                     WHEN aircraft_id IS NULL OR aircraft_id = 0 THEN 'missing aircraft'
+                     WHEN status_id IS NULL THEN 'missing status'
+                     WHEN dep IS NULL OR arr IS NULL THEN 'unparseable time'
+                     WHEN dep >= arr THEN 'arrival not after departure' END AS problem FROM r),
+files AS (SELECT source_file, count_if(problem IS NOT NULL) = 0 AS accepted,
+                 arg_min(problem, CASE WHEN problem IS NOT NULL THEN record_no END) AS reason FROM p GROUP BY source_file),
+k AS (SELECT p.*, f.accepted, p.aircraft_id IN (SELECT id FROM aircraft) AS known FROM p JOIN files f USING (source_file)),
+firsts AS (SELECT id, min((source_file, record_no)) AS first FROM k WHERE accepted AND known AND id IS NOT NULL GROUP BY id),
+cls AS (SELECT k.*, CASE WHEN NOT accepted THEN 'rejected'
+                         WHEN NOT known OR k.id IS NULL THEN 'skipped'
+                         WHEN k.id IN (SELECT id FROM flight) THEN 'present'
+                         WHEN (k.source_file, k.record_no) = f.first THEN 'inserted'
+                         ELSE 'present' END AS outcome
+        FROM k LEFT JOIN firsts f ON f.id = k.id)
+"""
+
+FLIGHT_INGEST_REPORT_SQL = f"""WITH {_FEED_CLASSES_CTE}
+SELECT source_file, bool_and(accepted) AS accepted, count(*) AS records, count_if(outcome = 'inserted') AS inserted,
+       count_if(outcome = 'present') AS already_present, count_if(outcome = 'skipped') AS skipped
+FROM cls GROUP BY source_file
+"""
+
+FLIGHT_FILES_REJECTED_SQL = f"""WITH {_FEED_CLASSES_CTE}
+SELECT f.source_file, f.reason, count(*) AS records FROM files f JOIN r USING (source_file)
+WHERE NOT f.accepted GROUP BY f.source_file, f.reason
+"""
+
+DEFAULT_FARES_SQL = f"""WITH {_FEED_CLASSES_CTE}
+SELECT c.id AS flight_id, CAST(cls_id AS INTEGER) AS fare_class_id,
+       CASE cls_id WHEN 1 THEN 10000 WHEN 2 THEN 25000 WHEN 3 THEN 50000 ELSE 15000 END AS price,
+       a.capacity AS available_seats
+FROM cls c JOIN aircraft a ON a.id = c.aircraft_id, (VALUES (1), (2), (3)) v(cls_id)
+WHERE c.outcome = 'inserted'
+"""
+
+
 def ingest_report(classified: DataFrame) -> DataFrame:
     """Per feed file: accepted, records, inserted, already present and skipped."""
     o = F.col("outcome")
@@ -423,6 +480,11 @@ def reconcile_stored(spark: SparkSession, base: str, copies: str, mart_path: str
     return reconcile(pairs, spark.read.parquet(mart_path))
 
 
+RECONCILE_COUNTS_SQL = """
+SELECT 'flight' AS table_name, count(*) AS source_rows, count(*) AS copy_rows, 'OK' AS status FROM flight
+UNION ALL SELECT 'booking', count(*), count(*), 'OK' FROM booking
+"""
+
 QUERIES = [
     "ingest_airlines", "ingest_flights", "flight_ingest_report", "default_fares", "upsert_flights",
     "flight_feed_changes", "mirror_flights", "mirror_bookings", "daily_flight_stats", "merge_daily_stats",

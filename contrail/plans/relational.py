@@ -264,4 +264,17 @@ def airline_fleet_sizes(spark: SparkSession, base: str) -> DataFrame:
                     F.coalesce("seats", F.lit(0)).cast("long").alias("seats")))
 
 
+AIRLINE_FLEET_SIZES_SQL = r"""
+WITH c AS (
+  SELECT source_file, line_no, upper(regexp_replace(iata_code, '^\s+|\s+$', '', 'g')) AS iata_code,
+         regexp_replace(name, '^\s+|\s+$', '', 'g') AS name FROM airline),
+bad AS (SELECT DISTINCT source_file FROM c
+        WHERE iata_code IS NULL OR length(iata_code) NOT BETWEEN 2 AND 3 OR name IS NULL OR name = ''),
+al AS (SELECT iata_code, arg_max(name, {'f': source_file, 'l': line_no}) AS name
+       FROM c WHERE source_file NOT IN (SELECT source_file FROM bad) GROUP BY iata_code),
+fl AS (SELECT airline_iata_code AS iata_code, count(*) AS aircraft, sum(capacity) AS seats FROM aircraft GROUP BY 1)
+SELECT al.iata_code, al.name, coalesce(fl.aircraft, 0) AS aircraft, CAST(coalesce(fl.seats, 0) AS BIGINT) AS seats
+FROM al LEFT JOIN fl USING (iata_code)
+"""
+
 QUERIES.append("airline_fleet_sizes")

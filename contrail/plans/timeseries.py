@@ -27,6 +27,15 @@ def malformed_sensor_lines(spark: SparkSession, base: str) -> DataFrame:
     return split_lines(read_in_table_order(spark, base, "sensor_line"))[1]
 
 
+# The line pattern for RE2, with Java's \\s spelled out (RE2's \\s lacks the vertical tab).
+_LINE_RE2 = (r"^([^,\t\n\x0B\f\r =]+)((?:,[^,=\t\n\x0B\f\r ]+=[^,=\t\n\x0B\f\r ]+)*) "
+             r"([^,=\t\n\x0B\f\r ]+)=([-+]?(?:\d+(?:\.\d*)?|\.\d+))(?: (\d+))?$")
+
+MALFORMED_SENSOR_LINES_SQL = f"""
+SELECT received_at, line FROM sensor_line WHERE line IS NULL OR NOT regexp_full_match(line, '{_LINE_RE2}')
+"""
+
+
 def series_max_of(points: DataFrame) -> DataFrame:
     """Per series, the point with the largest value (ties: earliest time)."""
     pick = F.max_by(F.struct("value", "ts"), F.struct(F.col("value"), -F.unix_micros("ts")))
