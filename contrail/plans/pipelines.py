@@ -331,6 +331,21 @@ def flight_record_changes(flight: DataFrame, feed: DataFrame) -> DataFrame:
             .where("e.differs").select("source_file", "record_no", "id", "e.field", "e.old_value", "e.new_value"))
 
 
+_CHANGE_SQL_PARTS = [("flight_number", "o.flight_number", "r.flight_number"),
+                     ("aircraft_id", "CAST(o.aircraft_id AS VARCHAR)", "CAST(r.aircraft_id AS VARCHAR)"),
+                     ("departure_time", "CAST(epoch_us(o.departure_time) AS VARCHAR)", "CAST(epoch_us(r.dep) AS VARCHAR)"),
+                     ("arrival_time", "CAST(epoch_us(o.arrival_time) AS VARCHAR)", "CAST(epoch_us(r.arr) AS VARCHAR)"),
+                     ("status_id", "CAST(o.status_id AS VARCHAR)", "CAST(r.status_id AS VARCHAR)")]
+
+FLIGHT_FEED_CHANGES_SQL = """
+WITH r AS (SELECT source_file, record_no, id, flight_number, aircraft_id, TRY_CAST(departure_time AS TIMESTAMPTZ) AS dep,
+                  TRY_CAST(arrival_time AS TIMESTAMPTZ) AS arr, status_id FROM flight_feed)
+""" + "\nUNION ALL\n".join(
+    f"SELECT r.source_file, r.record_no, r.id, '{name}' AS field, {old} AS old_value, {new} AS new_value "
+    f"FROM r JOIN flight o ON o.id = r.id WHERE r.dep IS NOT NULL AND r.arr IS NOT NULL AND {old} IS DISTINCT FROM {new}"
+    for name, old, new in _CHANGE_SQL_PARTS)
+
+
 def flight_feed_changes(spark: SparkSession, base: str) -> DataFrame:
     """Field-level differences between feed records and the flights they describe."""
     return flight_record_changes(read_table(spark, base, "flight"), read_table(spark, base, "flight_feed"))
