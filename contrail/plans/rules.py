@@ -112,8 +112,7 @@ def daily_revenue(spark: SparkSession, base: str, as_of: str = "2025-07-01") ->
 def append_daily_revenue(spark: SparkSession, row: DataFrame, path: str) -> None:
     """Add the day's row to the revenue table; a rerun for the same date replaces it.
     The table is partitioned by report date and only that date's folder is rewritten."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    row.write.mode("overwrite").partitionBy("report_date").parquet(path)
+    row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(path)
 
 
 DAILY_REVENUE_SQL = """
