@@ -58,9 +58,10 @@ def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column
 
 
 def delete_where(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
-    """Split into (remaining, removed); rows with a NULL predicate stay."""
-    hit = F.coalesce(predicate, F.lit(False))
-    return df.where(~hit), df.where(hit)
+    """Split into (remaining, removed); rows with a NULL predicate stay. The removed
+    side filters on the bare predicate (``where`` already drops NULL outcomes), so the
+    filter reaches the Parquet scan."""
+    return df.where(~F.coalesce(predicate, F.lit(False))), df.where(predicate)
 
 
 def audit_row(affected: DataFrame, operation: str, table: str, actor: str, at: Column) -> DataFrame:

@@ -212,7 +212,7 @@ FROM client
 def write_update_job(client: DataFrame, out: str, as_of: str, domain: str = "@mailbox.test") -> None:
     """Write the updated client table and append one audit row for the update."""
     loyalty_update(client, domain).write.mode("overwrite").parquet(f"{out}/client")
-    matched = client.where(F.coalesce(F.col("email").contains(domain), F.lit(False)))
+    matched = client.where(F.col("email").contains(domain))
     audit_row(matched, "UPDATE", "client", "loyalty_bonus", instant(as_of)).write.mode("append").parquet(f"{out}/audit_log")
 
 
