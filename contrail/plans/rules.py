@@ -97,8 +97,13 @@ FROM booking
 def revenue_of_day(booking: DataFrame, as_of: str) -> DataFrame:
     """Revenue and count of successful bookings on the UTC day before ``as_of``; one row
     even when there were none."""
-    day = F.date_sub(F.lit(as_of).cast("date"), 1)
-    hits = booking.where((F.col("status_id") == SUCCESS) & (utc_date("booking_date") == day))
+    import datetime as dt
+    report_day = dt.date.fromisoformat(as_of) - dt.timedelta(days=1)
+    day = F.lit(report_day.isoformat()).cast("date")
+    # The instant bounds say the same as the UTC-date test, but can reach the scan.
+    start, end = instant(f"{report_day}T00:00:00Z"), instant(f"{report_day + dt.timedelta(days=1)}T00:00:00Z")
+    hits = booking.where((F.col("status_id") == SUCCESS) & (F.col("booking_date") >= start)
+                         & (F.col("booking_date") < end) & (utc_date("booking_date") == day))
     return hits.agg(F.coalesce(F.sum("total_cost"), F.lit(0)).cast("long").alias("total_amount"),
                     F.count(F.lit(1)).alias("bookings_count")).select(
         day.alias("report_date"), "total_amount", "bookings_count")

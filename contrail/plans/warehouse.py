@@ -136,8 +136,14 @@ def channel_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_booking_trend(spark: SparkSession, base: str, as_of: str = "2026-01-01", days: int = 30) -> DataFrame:
     """Facts and revenue per day over the star schema from 30 days before ``as_of`` on."""
+    import datetime as dt
     dim = build_dim_channel(spark)
-    fact = facts_from_bookings(read_table(spark, base, "booking"), dim)
+    cutoff = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
+    # Facts of earlier days can never qualify; this bound on the booking instant says
+    # so in a form the Parquet scan can use.
+    booking = read_table(spark, base, "booking").where(
+        F.col("booking_date") >= F.lit(f"{cutoff}T00:00:00Z").cast("timestamp"))
+    fact = facts_from_bookings(booking, dim)
     return daily_booking_trend_report(fact, build_dim_date(spark, as_of), as_of, days)
 
 

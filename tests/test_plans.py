@@ -46,3 +46,8 @@ def test_filters_reach_the_scan(spark, tiny):
 def test_projections_are_pruned(spark, tiny):
     plan = _plan(weblogs.top_ips(spark, tiny))
     assert "ReadSchema: struct<ip:string>" in plan
+
+
+def test_day_filters_reach_the_scan(spark, tiny):
+    assert "GreaterThanOrEqual(booking_" in _plan(rules.daily_revenue(spark, tiny))
+    assert "GreaterThanOrEqual(booking_" in _plan(warehouse.daily_booking_trend(spark, tiny))
