@@ -12,8 +12,21 @@ from ..sources.tables import read_in_table_order
 SERIES = ["measurement", "tags", "field"]
 
 
-def sensor_points(spark: SparkSession, base: str) -> DataFrame:
-    parsed, _ = split_lines(read_in_table_order(spark, base, "sensor_line"))
+def sensor_points(spark: SparkSession, base: str, measurements: list[str] | None = None,
+                  contains: str | None = None) -> DataFrame:
+    """Parsed points; with ``measurements`` (and ``contains``) only lines that can hold
+    them are parsed. Those tests run on the raw text, so the Parquet scan applies them,
+    and every copy of a point belongs to the same series and passes or fails together."""
+    lines = read_in_table_order(spark, base, "sensor_line")
+    if measurements:
+        cond = None
+        for m in measurements:
+            c = F.col("line").startswith(m + ",") | F.col("line").startswith(m + " ")
+            cond = c if cond is None else cond | c
+        lines = lines.where(cond)
+    if contains:
+        lines = lines.where(F.col("line").contains(contains))
+    parsed, _ = split_lines(lines)
     return to_points(parsed)
 
 
@@ -57,7 +70,7 @@ def series_threshold(spark: SparkSession, base: str, current_above: float = 100.
                      pressure_below: float = 2.5) -> DataFrame:
     """Motor currents above a limit and pipe pressures below one."""
     m, v = F.col("measurement"), F.col("value")
-    return sensor_points(spark, base).where(((m == "current") & (v > current_above))
+    return sensor_points(spark, base, ["current", "pressure"]).where(((m == "current") & (v > current_above))
                                             | ((m == "pressure") & (v < pressure_below)))
 
 
@@ -66,7 +79,7 @@ def series_recent(spark: SparkSession, base: str, as_of: str = "2025-07-08T12:00
     """Readings of one sensor in [as_of - minutes, as_of)."""
     end = instant(as_of)
     start = F.timestamp_micros(F.unix_micros(end) - F.lit(minutes * MICROS_PER_MINUTE))
-    p = sensor_points(spark, base)
+    p = sensor_points(spark, base, [measurement], tag)
     return p.where((F.col("measurement") == measurement) & F.array_contains(F.split("tags", ","), tag)
                    & (F.col("ts") >= start) & (F.col("ts") < end))
 

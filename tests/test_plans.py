@@ -15,6 +15,7 @@ QUERIES = [(m, name) for m in MODULES for name in m.QUERIES]
 
 
 def _plan(df):
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -51,3 +52,9 @@ def test_projections_are_pruned(spark, tiny):
 def test_day_filters_reach_the_scan(spark, tiny):
     assert "GreaterThanOrEqual(booking_" in _plan(rules.daily_revenue(spark, tiny))
     assert "GreaterThanOrEqual(booking_" in _plan(warehouse.daily_booking_trend(spark, tiny))
+
+
+def test_sensor_prefilters_reach_the_scan(spark, tiny):
+    from contrail.plans import timeseries
+    plan = _plan(timeseries.series_recent(spark, tiny))
+    assert "StringStartsWith(line,current," in plan and "StringContains(line,motor_id=M-1001)" in plan
