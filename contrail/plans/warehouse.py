@@ -154,7 +154,7 @@ def weekday_channel_average(spark: SparkSession, base: str, as_of: str = "2026-0
     return weekday_channel_average_report(fact, build_dim_date(spark, as_of), dim)
 
 
-# Reference SQL (DuckDB) for the reports ----------------------------------------------
+# SQL (DuckDB) stating the reports' results, compared with the jobs by the tests ------------
 
 _DIM_CHANNEL_SQL = "(VALUES (1, 'WEB'), (2, 'APP'), (3, 'PARTNER'), (4, 'OFFLINE')) AS d(channel_id, channel_name)"
 
