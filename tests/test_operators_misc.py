@@ -133,3 +133,10 @@ def test_update_by_subquery_and_numbered_rows(spark, sf):
     assert out.join(ticketless, "id").where("status_id <> 2").count() == 0
     rows = numbered_text_rows(spark, 3, {"email": "testclient%d@example.com"}).collect()
     assert [r.email for r in rows] == ["testclient1@example.com", "testclient2@example.com", "testclient3@example.com"]
+
+
+def test_schema_only_export_restores_an_empty_table(spark, sf, scratch):
+    booking = spark.read.parquet(f"{sf}/booking.parquet")
+    export_table(booking, f"{scratch}/empty", schema_only=True)
+    back = restore_table(spark, f"{scratch}/empty")
+    assert back.schema == booking.schema and back.count() == 0
