@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..plans.tasks import COMPLETED, FAILED, READY, apply_outcomes, tasks_for
-from ..session import work_path
+from ..session import path_exists, work_path
 from ..sources.tables import read_table
 from .common import read_batches, run_to_end, stream_table, write_batch
 
@@ -35,6 +35,39 @@ def _latest_states(log: DataFrame) -> DataFrame:
             .select("task_id", "s.*"))
 
 
+def _snapshots(spark: SparkSession, sink: str) -> list[int]:
+    """Batch ids up to which snapshots of the state log were written."""
+    root = f"{sink}_snapshots"
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto=")
+                  and path_exists(spark, f"{root}/{n}/_SUCCESS"))
+
+
+def _state_log(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """The state log as seen before batch ``before``: the newest usable snapshot plus
+    the batches logged after it."""
+    usable = [n for n in _snapshots(spark, sink) if before is None or n < before]
+    log = read_batches(spark, sink, LOG_SCHEMA, before=before)
+    if not usable:
+        return log
+    upto = usable[-1]
+    snap = spark.read.schema(LOG_SCHEMA).parquet(f"{sink}_snapshots/upto={upto}").withColumn("batch_id", F.lit(upto).cast("long"))
+    return snap.unionByName(log.where(F.col("batch_id") > upto))
+
+
+def compact_task_states(spark: SparkSession, sink: str, upto: int) -> None:
+    """Fold the state log up to batch ``upto`` into one snapshot, so later batches read
+    one row per task plus the batches after ``upto``. Nothing is deleted; old batch
+    folders can go whenever the storage's retention allows."""
+    latest = _latest_states(_state_log(spark, sink, before=upto + 1))
+    latest.write.mode("overwrite").parquet(f"{sink}_snapshots/upto={upto}")
+
+
 def start_task_state(outcomes: DataFrame, sink: str, checkpoint: str):
     """Keep per-task state across the outcome stream in a batch-keyed state log.
 
@@ -54,7 +87,7 @@ def start_task_state(outcomes: DataFrame, sink: str, checkpoint: str):
             F.min_by(F.struct("task_id", "reported_at", "succeeded", "arrival"), F.col("arrival")).alias("e")
         ).select("outcome_id", "e.*").persist()
         touched = events.select("task_id").distinct()
-        prior = _latest_states(read_batches(spark, sink, LOG_SCHEMA, before=batch_id)).join(touched, "task_id")
+        prior = _latest_states(_state_log(spark, sink, before=batch_id)).join(touched, "task_id")
         start = (touched.join(prior, "task_id", "left")
                  .select("task_id", F.coalesce("status", F.lit(READY)).alias("status"),
                          F.coalesce("attempts", F.lit(0)).alias("attempts"), "scheduled_at", "updated_at",
@@ -78,7 +111,7 @@ def start_task_state(outcomes: DataFrame, sink: str, checkpoint: str):
 def current_states(spark: SparkSession, sink: str, tasks: DataFrame) -> DataFrame:
     """The task table with the latest logged state of each task applied; states of
     unknown task ids fall away in the join, and untouched tasks keep their start."""
-    latest = _latest_states(read_batches(spark, sink, LOG_SCHEMA))
+    latest = _latest_states(_state_log(spark, sink))
     joined = tasks.join(latest.select("task_id", F.struct("status", "attempts", "scheduled_at", "updated_at").alias("s")),
                         "task_id", "left")
     return joined.select(

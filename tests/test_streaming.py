@@ -70,6 +70,8 @@ def test_task_state_stream_matches_arrival_replay_across_restarts(spark, sf, scr
     task_rows = tasks.tasks_for(spark.read.parquet(f"{sf}/booking.parquet"))
     _write_parts(outs, inbox, chunks[:1])
     run_to_end(tasks.start_task_state(stream_folder(spark, inbox, schema), f"{scratch}/sink", f"{scratch}/ck"))
+    tasks.compact_task_states(spark, f"{scratch}/sink", 0)
+    assert tasks._snapshots(spark, f"{scratch}/sink") == [0]
     _write_parts(outs, inbox, chunks[1:], start=1)
     run_to_end(tasks.start_task_state(stream_folder(spark, inbox, schema), f"{scratch}/sink", f"{scratch}/ck"))
     want = _replay_in_arrival_order(sf)
