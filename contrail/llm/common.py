@@ -1,11 +1,13 @@
 """Helpers shared by the text operators: word hashes in numpy and stored steps."""
 
-from __future__ import annotations
-
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 from contrail.session import materialise
@@ -71,3 +73,19 @@ def runs(mask: np.ndarray) -> list[tuple[int, int]]:
     """[start, end) of every unbroken run of True."""
     edges = np.flatnonzero(np.diff(np.concatenate(([False], mask, [False])).astype(np.int8)))
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
+def text_function(make, returns: str):
+    """A function of one column that runs in Python on Arrow batches.
+
+    ``make`` is called once per task and gives a function from one value (bytes for a
+    binary column, None for NULL) to a value of the type ``returns`` names.
+    """
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        one = make()
+        for batch in batches:
+            yield pa.array([one(x.as_py()) for x in batch], arrow_type)
+
+    return F.arrow_udf(run, returns)
