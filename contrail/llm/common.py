@@ -75,17 +75,27 @@ def runs(mask: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def text_function(make, returns: str):
+def batch_function(make, returns: str, rows: int = 256):
     """A function of one column that runs in Python on Arrow batches.
 
-    ``make`` is called once per task and gives a function from one value (bytes for a
-    binary column, None for NULL) to a value of the type ``returns`` names.
+    ``make`` is called once per task and gives a function from a list of up to ``rows``
+    values (bytes for a binary column, None for NULL) to the list of their results, of the
+    type ``returns`` names.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        one = make()
+        many = make()
         for batch in batches:
-            yield pa.array([one(x.as_py()) for x in batch], arrow_type)
+            parts = [pa.array(many(batch.slice(at, rows).to_pylist()), arrow_type) for at in range(0, len(batch), rows)]
+            yield pa.concat_arrays(parts or [pa.array([], arrow_type)])
 
     return F.arrow_udf(run, returns)
+
+
+def text_function(make, returns: str):
+    """As ``batch_function``, for a function of a single value."""
+    def each():
+        one = make()
+        return lambda values: [one(x) for x in values]
+    return batch_function(each, returns)

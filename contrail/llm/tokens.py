@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 
 import numpy as np
@@ -17,15 +18,16 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from contrail.llm.common import text_function
+from contrail.llm.common import batch_function, text_function
 from contrail.sources.tables import read_table
 
 #: The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Byte b is written as the character b + 256, which no normalisation or white-space rule touches.
-_AS_CHARS = [chr(256 + b) for b in range(256)]
-_MEMORY = 200_000
+# A space between two other characters always begins a match, so text is cut there first.
+_WORDS = re.compile(r" (?<=\S )(?=\S)")
+# Words that a task remembers with their ids.
+_MEMORY = 500_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -36,7 +38,8 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 def _as_text(token: bytes) -> str:
-    return "".join(map(_AS_CHARS.__getitem__, token))
+    """Byte b as the character of code point b; 0, which a piece may not hold, as 256."""
+    return token.decode("latin-1").replace("\0", "\u0100")
 
 
 def _field(number: int, value: bytes | int | float) -> bytes:
@@ -66,25 +69,30 @@ def serialised_model(tokens: list[bytes]) -> bytes:
 
 
 def _encoder(model, tokens):
-    """A function from UTF-8 text to ids. Matches seen lately are looked up."""
+    """A function from UTF-8 texts to ids. Words seen lately are looked up."""
     def make():
         bpe = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         split = regex.compile(PATTERN).findall
-        whole = {t: np.array([i], np.int32).tobytes() for i, t in enumerate(tokens.value)}
+        whole = {_as_text(t): [i] for i, t in enumerate(tokens.value)}
         seen: dict[str, bytes] = {}
 
-        def encode(text):
-            matches = split(text.decode()) if text else []
-            new = list({m for m in matches if m not in seen})
-            if new:
-                if len(seen) > _MEMORY:
-                    seen.clear()
-                    new = list(set(matches))
-                parts = [m.encode() for m in new]
-                ids = bpe.encode([_as_text(p) for p in parts], num_threads=1)
-                seen.update((m, whole.get(p) or np.array(i, np.int32).tobytes()) for m, p, i in zip(new, parts, ids))
-            return np.frombuffer(b"".join(map(seen.__getitem__, matches)), np.int32)
-        return encode
+        def encode(words: list[str]) -> list[bytes]:
+            """A match that is a token needs no merging, as in the vocabulary's own library."""
+            matches = [[_as_text(m.encode()) for m in split(w)] for w in words]
+            rest = list({m for found in matches for m in found if m not in whole})
+            merged = dict(zip(rest, bpe.encode(rest, num_threads=1))) if rest else {}
+            return [np.array([i for m in found for i in whole.get(m) or merged[m]], np.int32).tobytes() for found in matches]
+
+        def run(texts):
+            parts = [_WORDS.split(t.decode()) if t else [""] for t in texts]
+            heads = encode([p[0] for p in parts])
+            new = list({w for p in parts for w in p[1:] if w not in seen})
+            if len(seen) + len(new) > _MEMORY:
+                seen.clear()
+                new = list({w for p in parts for w in p[1:]})
+            seen.update(zip(new, encode([" " + w for w in new])))
+            return [np.frombuffer(head + b"".join(map(seen.__getitem__, p[1:])), np.int32) for head, p in zip(heads, parts)]
+        return run
     return make
 
 
@@ -95,7 +103,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
     tokens = read_ranks(ranks_path)
     context = docs.sparkSession.sparkContext
     make = _encoder(context.broadcast(serialised_model(tokens)), context.broadcast(tokens))
-    return docs.withColumn(ids_col, text_function(make, "array<int>")(F.col(text_col).cast("binary")))
+    return docs.withColumn(ids_col, batch_function(make, "array<int>")(F.col(text_col).cast("binary")))
 
 
 def decode_ids(rows: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
