@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
@@ -99,3 +99,18 @@ def text_function(make, returns: str):
         one = make()
         return lambda values: [one(x) for x in values]
     return batch_function(each, returns)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int, id_col: str = "doc_id",
+                   text_col: str = "text", usable: Column | None = None) -> DataFrame:
+    """(text, label) of up to ``max_rows`` labelled documents, chosen by a hash of the id.
+
+    Only ids that ``usable`` (a condition on ``id``) admits are taken. Rows without an id or
+    a label are left out; an id with several labels has their mean, rounded.
+    """
+    named = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
+    if usable is not None:
+        named = named.where(usable)
+    chosen = named.groupBy("id").agg(F.round(F.avg("label")).cast("int").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return texts.join(F.broadcast(chosen), "id").select("text", "label")
