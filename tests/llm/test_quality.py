@@ -57,7 +57,7 @@ def test_ranking_separates_unseen_documents(spark):
 
 
 def test_without_labels_or_rows(spark):
-    docs, none = spark.createDataFrame([(1, "word " * 3 + "and other words that fill the text up to more than twenty of them", "", 0)], DOCS), spark.createDataFrame([], LABELS)
+    docs, none = spark.createDataFrame([(1, "these are the words of a short text that says nothing at all but has more than twenty of them in a row", "", 0)], DOCS), spark.createDataFrame([], LABELS)
     assert docs_with_rules(docs, none).first().rules.kept
     assert docs_with_quality(docs, none).first().quality_score >= CUT
     empty = spark.createDataFrame([], DOCS)
