@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
-from contrail.llm.common import pieces, split_words, stored
+from contrail.llm.common import pieces, split_words, stored, text_function
 from contrail.llm.components import components
 from contrail.sources.tables import read_table
 
@@ -38,20 +38,16 @@ def _fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, fingerprint) of every row; the fingerprint is a signed 64-bit integer.
+    """Every row of ``docs`` as (``row``, a struct of its columns; ``id``; ``fingerprint``, a
+    signed 64-bit integer).
 
     A bit is 1 if it is set in more than half of the hashes of the text's word shingles,
     repeats included. ASCII letters count in lower case. A text of fewer words is one
     shingle; without words the fingerprint is 0.
     """
-    def scan(batches):
-        for batch in batches:
-            texts = (batch.column(1)[i].as_py() for i in range(batch.num_rows))
-            prints = np.array([_fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["id", "fingerprint"])
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
-        scan, "id long, fingerprint long")
+    signed = lambda n: n - (1 << 64) if n >> 63 else n
+    of = text_function(lambda: lambda text: signed(_fingerprint(text, shingle)), "long")
+    return docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).cast("long").alias("id"), of(F.col(text_col).cast("binary")).alias("fingerprint"))
 
 
 def _masks(max_bits: int) -> list[int]:
@@ -140,6 +136,23 @@ def _crowded_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return named.join(hubs, "spot").where("a <> b").select("a", "b").distinct()
 
 
+def _groups_of(rows: DataFrame, max_bits: int, crowded: int, group_rows: int) -> DataFrame:
+    """(fingerprint, least, root) of every distinct fingerprint in ``rows``: the smallest id
+    that has it and a number that all linked fingerprints share."""
+    prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct_fingerprints")
+    slots = pieces(prints.count() * (max_bits + 1), group_rows)
+    masks = F.array(*[F.lit(m - (1 << 64) if m >= 1 << 63 else m).cast("long") for m in _masks(max_bits)])
+    keyed = prints.select("fingerprint", F.posexplode(masks).alias("ring", "mask")).withColumn(
+        "segment", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask")
+    # A segment has at most 64 / (max_bits + 1) bits, which bounds the number of its values.
+    crowds = keyed.groupBy("ring", "segment").count().where(F.col("count") > crowded).drop("count")
+    slotted = keyed.join(crowds, ["ring", "segment"], "left_anti").withColumn("slot", F.pmod(F.xxhash64("ring", "segment"), F.lit(slots)))
+    links = slotted.select("slot", "ring", "fingerprint").groupBy("slot").applyInArrow(_near_links(max_bits), "a long, b long")
+    links = links.union(_crowded_links(keyed.join(crowds, ["ring", "segment"], "left_semi"), max_bits))
+    roots = components(links)
+    return prints.join(roots, prints.fingerprint == roots.node, "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text",
                     crowded: int = CROWDED, group_rows: int = 100_000) -> DataFrame:
     """(id, fingerprint, component_id) of every row: documents whose fingerprints differ in
@@ -153,24 +166,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
     Equal fingerprints meet once, whatever the number of their documents, and the rest is
     links between different fingerprints; a large group of copies makes no pairs.
     """
-    rows = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct_fingerprints")
-    slots = pieces(prints.count() * (max_bits + 1), group_rows)
-    masks = F.array(*[F.lit(m - (1 << 64) if m >= 1 << 63 else m).cast("long") for m in _masks(max_bits)])
-    keyed = prints.select("fingerprint", F.posexplode(masks).alias("ring", "mask")).withColumn(
-        "segment", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask")
-    # A segment has at most 64 / (max_bits + 1) bits, which bounds the number of its values.
-    crowds = keyed.groupBy("ring", "segment").count().where(F.col("count") > crowded).drop("count")
-    slotted = keyed.join(crowds, ["ring", "segment"], "left_anti").withColumn("slot", F.pmod(F.xxhash64("ring", "segment"), F.lit(slots)))
-    links = slotted.select("slot", "ring", "fingerprint").groupBy("slot").applyInArrow(_near_links(max_bits), "a long, b long")
-    links = links.union(_crowded_links(keyed.join(crowds, ["ring", "segment"], "left_semi"), max_bits))
-    roots = components(links)
-    joined = prints.join(roots, prints.fingerprint == roots.node, "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    named = joined.join(joined.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("fingerprint", "component_id")
+    rows = stored(fingerprints(docs.select(id_col, text_col), shingle, id_col, text_col).drop("row"), "fingerprints")
+    groups = _groups_of(rows, max_bits, crowded, group_rows)
+    named = groups.join(groups.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("fingerprint", "component_id")
     return rows.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text",
+                         crowded: int = CROWDED, group_rows: int = 100_000) -> DataFrame:
+    """The rows of ``docs``, one for each group of near duplicates: that with the smallest id.
+    Rows without an id stay only if no member of their group has one."""
+    rows = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
+    groups = _groups_of(rows.select("id", "fingerprint"), max_bits, crowded, group_rows)
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("least").isNull(), "least", "fingerprint")).alias("first"))
+    first = first.select("first.least", F.col("first.fingerprint").alias("print"))
+    kept = rows.join(first, rows.id.eqNullSafe(first.least) & (rows.fingerprint == first.print))
+    return kept.dropDuplicates(["print"]).select("row.*")
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its fingerprint (16 hexadecimal digits) and near-duplicate group."""
     found = near_duplicates(read_table(spark, base_dir, "documents"))
