@@ -6,19 +6,20 @@ negative rank, so that the merge of the lowest rank always comes first. Text is
 the vocabulary's pattern before, and each match is encoded by itself.
 """
 
-from __future__ import annotations
-
 import base64
 import os
 import re
 import struct
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from contrail.llm.common import batch_function, text_function
+from contrail.llm.common import batch_function
 from contrail.sources.tables import read_table
 
 #: The split pattern published with the vocabulary.
@@ -85,13 +86,18 @@ def _encoder(model, tokens):
 
         def run(texts):
             parts = [_WORDS.split(t.decode()) if t else [""] for t in texts]
-            heads = encode([p[0] for p in parts])
-            new = list({w for p in parts for w in p[1:] if w not in seen})
+            found = [list(map(seen.get, p[1:])) for p in parts]
+            rest = list({w for p, ids in zip(parts, found) if None in ids for w, x in zip(p[1:], ids) if x is None})
+            new = dict(zip(rest, encode([" " + w for w in rest])))
+            out = []
+            for head, p, ids in zip(encode([p[0] for p in parts]), parts, found):
+                if None in ids:
+                    ids = [new[w] if x is None else x for w, x in zip(p[1:], ids)]
+                out.append(np.frombuffer(head + b"".join(ids), np.int32))
             if len(seen) + len(new) > _MEMORY:
                 seen.clear()
-                new = list({w for p in parts for w in p[1:]})
-            seen.update(zip(new, encode([" " + w for w in new])))
-            return [np.frombuffer(head + b"".join(map(seen.__getitem__, p[1:])), np.int32) for head, p in zip(heads, parts)]
+            seen.update(new)
+            return out
         return run
     return make
 
@@ -109,8 +115,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
 def decode_ids(rows: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """The rows with the bytes that the ids stand for in ``bytes_col``. NULL gives no bytes."""
     tokens = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    make = lambda: lambda ids: b"".join(map(tokens.value.__getitem__, ids or ()))
-    return rows.withColumn(bytes_col, text_function(make, "binary")(F.col(ids_col)))
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = pa.array(tokens.value, pa.binary())
+        for ids in batches:
+            starts = pc.subtract(ids.offsets, ids.offsets[0])
+            yield pc.binary_join(pa.ListArray.from_arrays(starts, table.take(ids.flatten())), b"")
+
+    return rows.withColumn(bytes_col, F.arrow_udf(decode, "binary")(F.col(ids_col)))
 
 
 def _default_ranks() -> str:
