@@ -61,6 +61,16 @@ def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers by byte place, so that places that are all zero cost next to nothing
+    once a shuffle or a file compresses them."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, kind) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def covered(starts: np.ndarray, n: int, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in a run of ``n`` that begins at one of ``starts``."""
     edges = np.zeros(size + 1, np.int64)

@@ -10,14 +10,14 @@ learned by expectation-maximisation on deleted counts: each training word is pre
 from all the others, as if it alone were held out.
 
 Documents are handled in chunks. A chunk sends the hashes of its distinct words and pairs,
-packed by bucket; the totals come back in the same order.
+packed by bucket as differences between neighbours; the totals come back in the same order.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from contrail.llm.common import pieces, split_words, stored, text_bytes, window_hashes, word_hashes
+from contrail.llm.common import packed, pieces, split_words, stored, text_bytes, unpacked, window_hashes, word_hashes
 from contrail.sources.tables import read_table
 
 # Hash of the end of a text, which also stands before its first word.
@@ -69,7 +69,7 @@ def _ask(buckets: int):
         columns = []
         for keys, at in ((chunk.words, chunk.word_at), (chunk.pairs, chunk.pair_at)):
             counts, edges = chunk.counts(at, len(keys)), _bucket_edges(keys, buckets)
-            columns += [[x[a:b].tobytes() for a, b in zip(edges, edges[1:])] for x in (keys, counts)]
+            columns += [[packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(edges, edges[1:])], [packed(counts[a:b]) for a, b in zip(edges, edges[1:])]]
         return pa.table([pa.array(range(buckets), pa.int32()), pa.array([key[0].as_py()] * buckets, pa.int64())] +
                         [pa.array(c, pa.binary()) for c in columns], names=["bucket", "chunk", "words", "word_counts", "pairs", "pair_counts"])
     return ask
@@ -80,15 +80,15 @@ def _tell(table: pa.Table) -> pa.Table:
     carries the bucket's number of distinct training words and their occurrences."""
     answers, sums = [], (0, 0)
     for name, counts in (("words", "word_counts"), ("pairs", "pair_counts")):
-        asked = [np.frombuffer(x, np.uint64) for x in table.column(name).to_pylist()]
+        asked = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in table.column(name).to_pylist()]
         keys, at = np.unique(np.concatenate(asked), return_inverse=True)
         total = np.zeros(len(keys), np.int64)
-        np.add.at(total, at, np.concatenate([np.frombuffer(x, np.int64) for x in table.column(counts).to_pylist()]))
+        np.add.at(total, at, np.concatenate([unpacked(x, np.int64) for x in table.column(counts).to_pylist()]))
         if name == "words":
             sums = int((total > 0).sum()), int(total.sum())
         edges = np.cumsum([0] + [len(x) for x in asked])
         told = total[at]
-        answers.append(pa.array([told[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()))
+        answers.append(pa.array([packed(told[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()))
     rest = [0] * (len(table) - 1)
     return pa.table([table.column("chunk"), table.column("bucket"), *answers, pa.array([sums[0]] + rest, pa.int64()), pa.array([sums[1]] + rest, pa.int64())],
                     names=["chunk", "bucket", "words", "pairs", "distinct", "total"])
@@ -97,7 +97,7 @@ def _tell(table: pa.Table) -> pa.Table:
 def _totals(chunk: _Chunk, told: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """c(w), c(h) and c(h w) of every token."""
     told = told.sort_by("bucket")
-    words, pairs = (np.frombuffer(b"".join(told.column(c).to_pylist()), np.int64) for c in ("words", "pairs"))
+    words, pairs = (np.concatenate([unpacked(x, np.int64) for x in told.column(c).to_pylist()]) for c in ("words", "pairs"))
     word = words[chunk.word_at]
     before = np.roll(word, 1)
     before[chunk.starts] = words[np.searchsorted(chunk.words, _END)]
@@ -176,7 +176,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     distinct, total = (x or 0 for x in told.agg(F.sum("distinct"), F.sum("total")).first())
     both = parts.groupBy("chunk").cogroup(told.select("chunk", "bucket", "words", "pairs").groupBy("chunk"))
     # There are at most CONTEXTS * (STEPS + 1) ** 2 cells, however many documents.
-    cells = both.applyInArrow(_deleted(total), "cell long, times long").groupBy("cell").agg(F.sum("times")).toPandas().to_numpy(np.int64)
+    cells = stored(both.applyInArrow(_deleted(total), "cell long, times long").groupBy("cell").agg(F.sum("times")), "deleted_counts").toPandas().to_numpy(np.int64)
     weights = learn_weights(cells[:, 0], cells[:, 1], distinct)
     scored = both.applyInArrow(_score(weights, total, distinct), "id long, train boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
