@@ -10,6 +10,7 @@ import base64
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,10 +80,11 @@ def _encoder(model, tokens):
 
         def encode(words: list[str]) -> list[bytes]:
             """A match that is a token needs no merging, as in the vocabulary's own library."""
-            matches = [[_as_text(m.encode()) for m in split(w)] for w in words]
+            letters = lambda w: w[1:].isalpha() and (w[0] == " " or w[0].isalpha())  # one match, no need to split
+            matches = [[_as_text(m.encode()) for m in ((w,) if letters(w) else split(w))] for w in words]
             rest = list({m for found in matches for m in found if m not in whole})
             merged = dict(zip(rest, bpe.encode(rest, num_threads=1))) if rest else {}
-            return [np.array([i for m in found for i in whole.get(m) or merged[m]], np.int32).tobytes() for found in matches]
+            return [array("i", [i for m in found for i in whole.get(m) or merged[m]]).tobytes() for found in matches]
 
         def run(texts):
             parts = [_WORDS.split(t.decode()) if t else [""] for t in texts]
