@@ -89,9 +89,9 @@ def half_up_ratio(num, den, scale: int = 2, precision: int = 12) -> Column:
     Computed in integer arithmetic, so no floating-point or double rounding creeps in.
     NULL when ``den`` is 0 or NULL. Returns ``decimal(precision, scale)``.
     """
-    num, den = col(num).cast("long"), col(den).cast("long")
+    num, den = col(num).cast("decimal(28,0)"), col(den).cast("decimal(20,0)")
     factor = 10 ** scale
-    units = F.abs(num) * F.lit(2 * factor) + den
+    units = (F.abs(num) * F.lit(2 * factor) + den).cast("decimal(38,0)")
     two_den = den * 2
     quotient = ((units - F.pmod(units, two_den)).cast("decimal(38,0)")
                 / two_den.cast("decimal(38,0)")).cast("decimal(38,0)")
@@ -106,4 +106,4 @@ def mean_half_up(value, scale: int = 2, precision: int = 12) -> Column:
 
 def percent_half_up(part, whole, scale: int = 2, precision: int = 10) -> Column:
     """``100 * part / whole`` rounded half up to ``scale`` places."""
-    return half_up_ratio(col(part).cast("long") * 100, whole, scale, precision)
+    return half_up_ratio(col(part).cast("decimal(20,0)") * 100, whole, scale, precision)

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR
-from ..operators.joins import skew_aware_join
 from ..operators.sequences import sequence_within
 from ..sources.generate import draw, numbered_rows, pick, unit_draw
 from ..sources.tables import read_table
@@ -58,7 +57,7 @@ def stand_in_passengers(spark: SparkSession, n: int, seed: int = 2) -> DataFrame
     """Unique zero-padded passports (a bijection of the row number) and JSON seat and
     meal preferences, missing for 20%."""
     k = F.col("k")
-    passport = F.pmod(k * F.lit(7_919_000_003) + F.lit(12345), F.lit(10_000_000_000))
+    passport = F.pmod(k.cast("decimal(20,0)") * F.lit(7_919_000_003) + F.lit(12345), F.lit(10_000_000_000)).cast("long")
     seat_key = F.when(_chance(seed, k, 3, 50), F.lit("seat")).otherwise(F.lit("seat_preference"))
     profile = F.to_json(F.create_map(F.lit("meal"), pick(MEALS, draw(seed, k, 4, len(MEALS))),
                                      seat_key, pick(SEATS, draw(seed, k, 5, len(SEATS)))))
@@ -120,8 +119,8 @@ def zipf_rank(u: Column, clients: int, s: float = 1.5, head: int = 64) -> Column
 
 def stand_in_bookings(spark: SparkSession, clients: DataFrame, n: int, s: float = 1.5, seed: int = 4) -> DataFrame:
     """Bookings whose client follows a Zipf law with exponent ``s`` over all clients,
-    ranked by id. Ranks meet clients in a hot-key-aware join, since rank 1 alone takes
-    about a third of the bookings."""
+    ranked by id. Rank 1 alone takes about a third of the bookings; adaptive execution
+    splits it in the join."""
     m = clients.count()
     ranked = sequence_within(clients.select("id"), [], [F.col("id")], F.floor(F.col("id") / F.lit(1 << 16)), "rank")
     k = F.col("k")
@@ -134,8 +133,7 @@ def stand_in_bookings(spark: SparkSession, clients: DataFrame, n: int, s: float
         F.when(_chance(seed, k, 5, 10), F.concat(F.lit("Promo"), draw(seed, k, 6, 100).cast("string"), F.lit(" "))).alias("discount_code"),
         F.when(~_chance(seed, k, 7, 3), pick(CHANNELS, draw(seed, k, 8, 4))).alias("channel"),
         F.when(_chance(seed, k, 9, 20), F.lit(500).cast("decimal(10,2)")).alias("insurance_amount"))
-    joined = skew_aware_join(rows, ranked.withColumnRenamed("id", "client_id").withColumnRenamed("rank", "client_rank"),
-                             "rank", "client_rank")
+    joined = rows.join(ranked.withColumnRenamed("id", "client_id"), "rank")
     return joined.select("id", "client_id", "booking_date", "total_cost", "status_id", "discount_code", "channel",
                          "insurance_amount")
 

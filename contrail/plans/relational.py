@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators.joins import skew_aware_join
 from ..operators.quantified import ge_all, gt_any, summarise
 from ..sources.tables import read_table
 
@@ -16,10 +15,10 @@ def _t(spark, base, name):
 
 def skewed_client_bookings(spark: SparkSession, base: str) -> DataFrame:
     """Every booking with its client's e-mail and surname; one client holds a large share
-    of bookings, so hot clients are joined through a bounded broadcast."""
+    of bookings, which adaptive execution splits over several tasks."""
     booking = _t(spark, base, "booking").select(F.col("id").alias("booking_id"), "client_id", "total_cost")
     client = _t(spark, base, "client").select("id", "email", "last_name")
-    joined = skew_aware_join(booking, client, "client_id", "id")
+    joined = booking.join(client, booking.client_id == client.id)
     return joined.select("booking_id", "client_id", "email", "last_name", "total_cost")
 
 

@@ -19,7 +19,7 @@ def draw(seed: int, k: Column, field: int, modulus: int) -> Column:
 
 def unit_draw(seed: int, k: Column, field: int) -> Column:
     """A deterministic pseudo-random double in [0, 1)."""
-    return draw(seed, k, field, 1 << 30) / F.lit(float(1 << 30))
+    return draw(seed, k, field, 1 << 53) / F.lit(float(1 << 53))
 
 
 def numbered_rows(spark: SparkSession, n, start: int = 0) -> DataFrame:

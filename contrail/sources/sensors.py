@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 # measurement, tag list, field name, decimal value, optional nanosecond stamp
-LINE_PATTERN = r"^([^,\s=]+)((?:,[^,=\s]+=[^,=\s]+)*) ([^,=\s]+)=([-+]?(?:\d+(?:\.\d*)?|\.\d+))(?: (\d+))?$"
+LINE_PATTERN = r"^([^,\s=]+)((?:,[^,=\s]+=[^,=\s]+)*) ([^,=\s]+)=([-+]?(?:\d+(?:\.\d*)?|\.\d+))(?: (\d+))?(?![\s\S])"
 
 POINT_COLUMNS = ["measurement", "tags", "field", "value", "ts"]
 
@@ -26,10 +26,11 @@ def split_lines(lines: DataFrame, order_col: str = "_row_order") -> tuple[DataFr
 
     Timestamps are the nanosecond stamp truncated to microseconds, or the time the line
     was received when the stamp is absent."""
-    ok = F.col("line").rlike(LINE_PATTERN)
+    # A stamp beyond 64 bits is as malformed as one that is no number.
+    ok = F.col("line").rlike(LINE_PATTERN) & ((_group(5) == "") | _group(5).try_cast("long").isNotNull())
     good = lines.where(ok)
     stamp = _group(5)
-    micros = (stamp.cast("decimal(20,0)") / F.lit(1000)).cast("long")
+    micros = (stamp.try_cast("decimal(20,0)") / F.lit(1000)).cast("long")
     parsed = good.select(
         _group(1).alias("measurement"), sorted_tag_text(_group(2)).alias("tags"), _group(3).alias("field"),
         _group(4).cast("double").alias("value"),

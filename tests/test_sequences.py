@@ -80,16 +80,3 @@ def test_lags_within_match_window_lags(spark):
         out = lags_within(df, ["k"], [F.col("t"), F.col("id")], F.floor(F.col("t") / F.lit(width)), "v", 3)
         got = {r.id: (r.lag_1, r.lag_2, r.lag_3) for r in out.collect()}
         assert got == want
-
-
-def test_skew_aware_join_equals_plain_join(spark):
-    from contrail.operators.joins import hot_key_values, skew_aware_join
-    rnd = random.Random(3)
-    fact = spark.createDataFrame([(i, 1 if rnd.random() < 0.5 else rnd.choice([None, 2, 3, 4, 99])) for i in range(2000)],
-                                 "fid long, k long")
-    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "dk long, name string")
-    assert 1 in hot_key_values(fact, "k", max_hot=10)
-    for how in ("inner", "left"):
-        want = sorted(fact.join(dim, F.col("k") == F.col("dk"), how).collect())
-        got = sorted(skew_aware_join(fact, dim, "k", "dk", how, max_hot=10).collect())
-        assert got == want
