@@ -48,8 +48,8 @@ def _vector(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     numbers, values = [], []
     for kind, bins in enumerate(features(text, word_hashes(split_words(text)))):
         found, times = np.unique(bins, return_counts=True)
-        numbers.append(found + kind * BINS)
-        values.append(times / max(len(bins), 1))
+        numbers.append((found + kind * BINS).astype(np.int32))
+        values.append((times / max(len(bins), 1)).astype(np.float32))
     return np.concatenate(numbers), np.concatenate(values)
 
 
@@ -113,7 +113,7 @@ def docs_with_rules(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
     The model learns from ``labels`` (1 is good), of which at most ``max_training_rows``
     rows are used. NULL and empty texts have no words and so fail.
     """
-    learn = text_function(lambda: lambda text: dict(zip(("numbers", "values"), _vector(text))), "struct<numbers:array<long>, values:array<double>>")
+    learn = text_function(lambda: lambda text: dict(zip(("numbers", "values"), _vector(text))), "struct<numbers:array<int>, values:array<float>>")
     sample = labelled_texts(docs, labels, label_col, max_training_rows, id_col, text_col).select(learn("text").alias("v"), "label")
     table = sample.select("v.numbers", "v.values", "label").toArrow()
     model = docs.sparkSession.sparkContext.broadcast(train_quality(list(zip(
