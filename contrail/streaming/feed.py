@@ -1,6 +1,10 @@
-"""Flight ingestion over a stream of feed files. Each micro-batch is loaded against
-the flight table as it stands after all earlier batches (the stored base table plus
-the rows earlier batches inserted), with the same rules as the batch load."""
+"""Flight ingestion over a stream of feed files, with the same rules as the batch load.
+
+Each micro-batch is checked by itself and stores the records that may be loaded, and the
+files it rejects. Reading the flight table settles the rest: a rejected file loads nothing,
+even if another part of it arrived in another batch, and the first record of an id wins. So
+a batch costs the same however many came before, and the result does not depend on how the
+feed was cut into batches or in which order they came."""
 
 from __future__ import annotations
 
@@ -25,25 +29,26 @@ def stream_feed_files(spark: SparkSession, folder: str, files_per_trigger: int =
 
 def start_feed_load(spark: SparkSession, records: DataFrame, flight: DataFrame, aircraft: DataFrame,
                     out: str, checkpoint: str):
-    """Load arriving feed records batch by batch. Inserted rows go to
-    ``out/inserted/batch_id=N`` and rejected files with their reason to
-    ``out/rejected/batch_id=N``; a replayed batch recomputes from the same prior state and
-    overwrites its own folders."""
+    """Check arriving feed records batch by batch. Records of valid files for known aircraft
+    go to ``out/loaded/batch_id=N`` and rejected files with their reason to
+    ``out/rejected/batch_id=N``; a replayed batch overwrites its own folders."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = (batch.drop("_row_order") if "_row_order" in batch.columns else batch).persist()
-        prior = read_batches(spark, f"{out}/inserted", FLIGHT_SCHEMA, before=batch_id).drop("batch_id")
-        current = flight.unionByName(prior)
-        classified = classify_flight_records(current, batch, aircraft).persist()
-        write_batch(as_flight_rows(classified.where(F.col("outcome") == "inserted")), f"{out}/inserted", batch_id)
+        classified = classify_flight_records(flight.limit(0), batch.drop("_row_order"), aircraft).persist()
+        loaded = classified.where(F.col("outcome").isin("inserted", "present"))
+        write_batch(as_flight_rows(loaded, ["source_file", "record_no"]), f"{out}/loaded", batch_id)
         write_batch(rejected_flight_files(classified), f"{out}/rejected", batch_id)
         classified.unpersist()
-        batch.unpersist()
     return (records.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def loaded_flights(spark: SparkSession, flight: DataFrame, out: str) -> DataFrame:
-    return flight.unionByName(read_batches(spark, f"{out}/inserted", FLIGHT_SCHEMA).drop("batch_id"))
+    """The flight table with the new flights of all batches so far."""
+    rejected = read_batches(spark, f"{out}/rejected", "source_file string").select("source_file")
+    loaded = read_batches(spark, f"{out}/loaded", f"source_file string, record_no int, {FLIGHT_SCHEMA}")
+    first = F.min_by(F.struct(*flight.columns), F.struct("source_file", "record_no")).alias("row")
+    new = loaded.join(rejected, "source_file", "left_anti").groupBy("id").agg(first).select("row.*")
+    return flight.unionByName(new.join(flight.select("id"), "id", "left_anti"))
 
 
 def stream_flight_feed(spark: SparkSession, base: str) -> DataFrame:

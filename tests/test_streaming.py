@@ -157,9 +157,35 @@ def test_window_stream_across_files_and_restarts(spark, sf, scratch):
     _write_parts(raw, inbox, parts[:1])
     run_to_end(sensors.start_window_means(stream_folder(spark, inbox, schema), f"{scratch}/w", f"{scratch}/ck"))
     _write_parts(raw, inbox, parts[1:], start=1)
-    run_to_end(sensors.start_window_means(stream_folder(spark, inbox, schema), f"{scratch}/w", f"{scratch}/ck"))
-    got = {(r.measurement, r.tags, r.field, r.ts): r.mean_value for r in sensors.latest_windows(spark, f"{scratch}/w").collect()}
+    sensors.finish_window_means(stream_folder(spark, inbox, schema), f"{scratch}/w", f"{scratch}/ck")
+    rows = sensors.final_windows(spark, f"{scratch}/w").collect()
+    got = {(r.measurement, r.tags, r.field, r.ts): r.mean_value for r in rows}
+    assert len(rows) == len(got)
     want = {(r.measurement, r.tags, r.field, r.ts): r.mean_value
             for r in timeseries.window_means(timeseries.sensor_points(spark, sf)).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
+
+
+def test_window_stream_keeps_the_last_copy_of_a_point(spark, scratch):
+    at = dt.datetime(2025, 7, 1, 12, 5)
+    lines = pd.DataFrame({"received_at": pd.Series([pd.Timestamp(at, tz="UTC")] * 3).astype("datetime64[us, UTC]"), "line": ["m,a=1 value=1", "m,a=1 value=5", "m,a=2 value=7"]})
+    _write_parts(lines, f"{scratch}/lines", [(0, lines[:1]), (1, lines[1:])])
+    arriving = stream_folder(spark, f"{scratch}/lines", "received_at timestamp, line string")
+    run_to_end(sensors.start_window_means(arriving, f"{scratch}/w", f"{scratch}/ck"))
+    assert sensors.final_windows(spark, f"{scratch}/w").count() == 0
+    sensors.finish_window_means(arriving, f"{scratch}/w", f"{scratch}/ck")
+    got = sensors.final_windows(spark, f"{scratch}/w").selectExpr("tags", "unix_seconds(ts) % 86400", "mean_value").collect()
+    assert sorted(map(tuple, got)) == [("a=1", 12 * 3600 + 900, 5.0), ("a=2", 12 * 3600 + 900, 7.0)]
+
+
+def test_feed_stream_judges_a_file_whole_even_if_it_is_cut(spark, sf, scratch):
+    raw = pq.read_table(f"{sf}/flight_feed.parquet").to_pandas().sort_values(["source_file", "record_no"])
+    size = len(raw) // 7 + 1
+    parts = [(k, raw.iloc[k * size:(k + 1) * size]) for k in range(7)]
+    _write_parts(raw, f"{scratch}/inbox", parts[::-1])
+    flight, aircraft = spark.read.parquet(f"{sf}/flight.parquet"), spark.read.parquet(f"{sf}/aircraft.parquet")
+    records = stream_folder(spark, f"{scratch}/inbox", spark.read.parquet(f"{sf}/flight_feed.parquet").schema)
+    run_to_end(feed.start_feed_load(spark, records, flight, aircraft, f"{scratch}/out", f"{scratch}/ck"))
+    got, want = feed.loaded_flights(spark, flight, f"{scratch}/out"), pipelines.ingest_flights(spark, sf)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
