@@ -27,11 +27,13 @@ SELECT id, client_id, booking_date, CAST(sum(total_cost) OVER (PARTITION BY clie
 
 
 def client_daily_spend(spark: SparkSession, base: str) -> DataFrame:
-    """Each booking with its client's total for the same UTC day, as an aggregate joined
-    back (partial aggregation absorbs the hot client)."""
-    b = read_table(spark, base, "booking").select("id", "client_id", "total_cost", utc_date("booking_date").alias("day"))
-    totals = b.groupBy("client_id", "day").agg(F.sum("total_cost").cast("long").alias("day_total"))
-    return b.join(totals, ["client_id", "day"]).select("id", "client_id", "day_total")
+    """Each booking with its client's total for the same UTC day. Only hourly sums meet by
+    day; the bookings join them by hour, so a busy client's day is spread over many tasks."""
+    b = read_table(spark, base, "booking").select("id", "client_id", "total_cost", utc_date("booking_date").alias("day"),
+                                                  hour_bucket("booking_date").alias("hour"))
+    hours = b.groupBy("client_id", "day", "hour").agg(F.sum("total_cost").alias("cost"))
+    total = F.sum("cost").over(Window.partitionBy("client_id", "day")).cast("long")
+    return b.join(hours.select("client_id", "hour", total.alias("day_total")), ["client_id", "hour"]).select("id", "client_id", "day_total")
 
 
 CLIENT_DAILY_SPEND_SQL = """
