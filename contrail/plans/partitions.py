@@ -53,12 +53,15 @@ def read_status_group(spark: SparkSession, path: str, label: str) -> DataFrame:
     return read_partitioned(spark, path, BOOKING_DDL + ", label string").where(F.col("label") == label)
 
 
+def store_by_hash(booking: DataFrame, path: str, buckets: int = 4) -> None:
+    write_partitioned(booking.withColumn("bucket", hash_bucket("client_id", buckets)), path, "bucket")
+
+
 def partition_bookings_by_hash(spark: SparkSession, base: str, buckets: int = 4) -> DataFrame:
     """Store bookings in ``buckets`` folders by a hash of the client id; every booking is
     read back with its bucket."""
     path = work_path(spark, "bookings_by_hash")
-    b = read_table(spark, base, "booking").withColumn("bucket", hash_bucket("client_id", buckets))
-    write_partitioned(b, path, "bucket")
+    store_by_hash(read_table(spark, base, "booking"), path, buckets)
     return read_partitioned(spark, path, BOOKING_DDL + ", bucket int").select("id", "client_id", "bucket")
 
 
@@ -69,6 +72,13 @@ def client_from_buckets(spark: SparkSession, path: str, client_id: int, buckets:
                    & (F.col("client_id") == client_id))
 
 
+def client_hash_lookup(spark: SparkSession, base: str, client_id: int = 1) -> DataFrame:
+    """One client's bookings, found in the only hash bucket that can hold them."""
+    path = work_path(spark, "bookings_by_hash")
+    store_by_hash(read_table(spark, base, "booking"), path)
+    return client_from_buckets(spark, path, client_id).select("id", "client_id", "booking_date", "total_cost", "status_id")
+
+
 SHARD_SPLIT = 5_000_000_000
 
 
@@ -96,6 +106,7 @@ SELECT id, status_id, CASE WHEN status_id = 1 THEN 'open' WHEN status_id = 2 THE
                            WHEN status_id IN (3, 4) THEN 'closed' ELSE 'default' END AS label FROM booking
 """
 SHARDED_BOOKINGS_VIEW_SQL = "SELECT id, client_id, booking_date, total_cost, status_id FROM booking WHERE client_id = 1"
+CLIENT_HASH_LOOKUP_SQL = SHARDED_BOOKINGS_VIEW_SQL
 
 QUERIES = ["partition_bookings_by_month", "partition_bookings_by_status", "partition_bookings_by_hash",
            "sharded_bookings_view"]

@@ -268,15 +268,16 @@ def surname_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def split_password_updates(client: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split password updates (id, password_hash) into accepted ones and rejected ones
-    whose hash equals the stored hash. Updates for unknown clients are rejected too."""
+    """Split password updates (id, password_hash and any other columns) into accepted ones
+    and rejected ones, with a reason, whose hash equals the stored hash. Updates for unknown
+    clients are rejected too."""
     stored = client.select("id", F.col("password_hash").alias("stored_hash"))
     joined = updates.join(stored, "id", "left")
     reuse = F.col("password_hash") == F.col("stored_hash")
     reason = F.when(F.col("stored_hash").isNull(), "unknown client").when(reuse, "password reused")
     tagged = joined.withColumn("reason", reason)
-    return (tagged.where(F.col("reason").isNull()).select("id", "password_hash"),
-            tagged.where(F.col("reason").isNotNull()).select("id", "password_hash", "reason"))
+    return (tagged.where(F.col("reason").isNull()).select(updates.columns),
+            tagged.where(F.col("reason").isNotNull()).select(*updates.columns, "reason"))
 
 
 QUERIES = [
