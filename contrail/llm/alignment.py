@@ -12,19 +12,22 @@ Documents are bundled, a bundle asks for the pairs that occur in it, and it gets
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from contrail.llm.common import stored
+from contrail.llm.tokens import PATTERN
 from contrail.sources.tables import read_table
 
 # Neither tokenizer joins a space with what comes before it, unless that is white space too.
@@ -36,7 +39,8 @@ _AT_ONCE = 1 << 20
 # Linked pairs, repeats across documents included, that one bundle holds at most.
 _BUNDLE = 1 << 20
 
-_RESULT = "groups array<struct<a:array<int>,b:array<int>>>, n_a long, n_b long, n_links long, pairs array<long>, times array<int>"
+_RESULT = "n_a long, n_b long, n_groups long, n_links long, pairs array<long>, times array<int>, groups "
+_GROUPS = "array<struct<a:array<int>,b:array<int>>>"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -51,14 +55,22 @@ class TokenizerPair:
     """A byte-level BPE (JSON file) and a sentencepiece model, side by side."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.a = Tokenizer.from_buffer(byte_level)
-        self.a.encode_special_tokens = True
+        model, letters = json.loads(byte_level)["model"], _byte_letters()
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items() if letters.keys() >= set(token)}
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the byte-level vocabulary do not follow its merges")
+        self.a = tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters = _byte_letters()
-        self.bytes_a = [bytes(letters.get(c, 63) for c in self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.length_a, self.length_b = (np.array(list(map(len, x)), np.int64) for x in (self.bytes_a, self.bytes_b))
+        numbers = [str(i).encode() for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.written = [n + mark for mark in (b",", b"|", b";", b"") for n in numbers]
+        self.written_length = np.array(list(map(len, self.written)), np.int64)
         self.by_word = not any(b" " in x.lstrip(b" ") for x in self.bytes_b)
         self._forget()
 
@@ -74,7 +86,9 @@ class TokenizerPair:
         text = " ".join(words)
         whole = f" {text}".encode()
         if len(words) == 1 or not any(w[:1].isspace() or w[-1:].isspace() or not w for w in words):
-            found = [np.array(x, np.int32) for x in (self.a.encode(f" {text}", add_special_tokens=False).ids, self.b.encode(text))]
+            few = [" ".join(words[i:i + 64]) for i in range(0, len(words), 64)]
+            pieces = chain.from_iterable(self.b.encode(few, num_threads=1))
+            found = [np.array(x, np.int32) for x in (self.a.encode_ordinary(f" {text}"), list(pieces))]
             if all(b"".join(map(names.__getitem__, x.tolist())) == whole for names, x in zip((self.bytes_a, self.bytes_b), found)):
                 ends = np.cumsum([len(w.encode()) + 1 for w in words])
                 cuts = [np.searchsorted(np.cumsum(length[x]), ends, "right") for length, x in zip((self.length_a, self.length_b), found)]
@@ -153,7 +167,23 @@ def _lists(values: np.ndarray, sizes: np.ndarray, kind) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values, kind) if isinstance(values, np.ndarray) else values)
 
 
-def _aligned(pair: TokenizerPair, texts: list[str]) -> list[pa.Array]:
+def _written(pair: TokenizerPair, a, group_a, b, group_b, text_of, texts: int) -> pa.Array:
+    """The groups of every text in one string, as 1,2|3;4|5."""
+    last = lambda group: np.append(group[1:] != group[:-1], [True] * bool(len(group)))
+    ends = np.append(text_of[1:] != text_of[:-1], [True] * bool(len(text_of)))
+    size = len(pair.written) // 4
+    codes = np.empty(len(a) + len(b), np.int64)
+    many_a, many_b = (np.bincount(g, minlength=len(text_of)) for g in (group_a, group_b))
+    codes[np.arange(len(a)) + (np.cumsum(many_b) - many_b)[group_a]] = a + size * last(group_a)
+    codes[np.arange(len(b)) + np.cumsum(many_a)[group_b]] = b + size * np.where(last(group_b), 2 + ends[group_b], 0)
+    owner = np.repeat(text_of, many_a + many_b)
+    lengths = np.bincount(owner, pair.written_length[codes], texts).astype(np.int64)
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    text = b"".join(map(pair.written.__getitem__, codes.tolist()))
+    return pa.LargeStringArray.from_buffers(texts, pa.py_buffer(offsets), pa.py_buffer(text))
+
+
+def _aligned(pair: TokenizerPair, texts: list[str], as_text: bool) -> list[pa.Array]:
     """The columns of the result for a few texts."""
     (a, n_a), (b, n_b) = pair.encode(texts)
     size_b, many = len(pair.bytes_b), len(texts)
@@ -161,25 +191,32 @@ def _aligned(pair: TokenizerPair, texts: list[str]) -> list[pa.Array]:
     groups = int(group_a[-1]) + 1 if len(a) else 0
     text_of = np.zeros(groups, np.int64)
     text_of[group_a] = np.repeat(np.arange(many), n_a)
-    lists = [_lists(x, np.bincount(g, minlength=groups), pa.int32()) for x, g in ((a, group_a), (b, group_b))]
     in_group, linked, times = _linked(group_a, a, group_b, b, size_b)
     space = len(pair.bytes_a) * size_b
     keys, times = _counted(text_of[in_group] * space + linked, times)
     owner, linked = np.divmod(keys, space)
     links = np.bincount(owner, times, many).astype(np.int64)
     per_text = np.bincount(owner, minlength=many)
-    return [_lists(pa.StructArray.from_arrays(lists, ["a", "b"]), np.bincount(text_of, minlength=many), None),
-            pa.array(n_a), pa.array(n_b), pa.array(links), _lists(linked, per_text, pa.int64()), _lists(times.astype(np.int32), per_text, pa.int32())]
+    per_group = np.bincount(text_of, minlength=many)
+    if as_text:
+        shown = _written(pair, a, group_a, b, group_b, text_of, many)
+    else:
+        lists = [_lists(x, np.bincount(g, minlength=groups), pa.int32()) for x, g in ((a, group_a), (b, group_b))]
+        shown = _lists(pa.StructArray.from_arrays(lists, ["a", "b"]), per_group, None)
+    return [pa.array(n_a), pa.array(n_b), pa.array(per_group), pa.array(links), _lists(linked, per_text, pa.int64()),
+            _lists(times.astype(np.int32), per_text, pa.int32()), shown]
 
 
 def _file(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first().content)
 
 
-def align_texts(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, groups, n_a, n_b, n_links, pairs, times) of every row of ``docs``.
+def align_texts(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str = "doc_id", text_col: str = "text",
+                as_text: bool = False) -> DataFrame:
+    """(id, n_a, n_b, n_groups, n_links, pairs, times, groups) of every row of ``docs``.
 
-    ``groups`` has the ids of both tokenizers, cut where both end a token. ``pairs`` are the
+    ``groups`` has the ids of both tokenizers, cut where both end a token; with ``as_text``
+    they are one string, such as 1,2|3;4|5 for two groups. ``pairs`` are the
     distinct linked ids as a * (size of the second vocabulary) + b, and ``times`` says how
     often each is linked. A space goes before every text, as the second tokenizer adds one.
     NULL and empty texts, and texts that a tokenizer changes, have no tokens. Strings of
@@ -188,7 +225,7 @@ def align_texts(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col:
     spark = docs.sparkSession
     files = spark.sparkContext.broadcast((_file(spark, byte_level_path), _file(spark, pieces_path)))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    schema = StructType([rows.schema["id"], *StructType.fromDDL(_RESULT)])
+    schema = StructType([rows.schema["id"], *StructType.fromDDL(_RESULT + ("string" if as_text else _GROUPS))])
     arrow = to_arrow_schema(schema)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +238,7 @@ def align_texts(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col:
                 before = sizes[at - 1] if at else 0
                 end = max(at + 1, int(np.searchsorted(sizes, before + _AT_ONCE, "right")))
                 part = batch.slice(at, end - at)
-                columns = _aligned(pair, [t or "" for t in part.column(1).to_pylist()])
+                columns = _aligned(pair, [t or "" for t in part.column(1).to_pylist()], as_text)
                 yield pa.RecordBatch.from_arrays([x.cast(f.type) for x, f in zip([part.column(0), *columns], arrow)], schema=arrow)
                 at = end
 
@@ -251,10 +288,8 @@ def aligned_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
     over all documents, and a digest of its groups."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = os.path.join(folder, "piece_bpe_32k.model")
-    found = align_texts(read_table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), pieces)
-    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
-    written = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
-    found = found.select(F.col("id").alias("doc_id"), "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links",
-                         F.when(F.col("n_a") > 0, F.sha2(written, 256)).otherwise("").alias("groups_sha256"), "pairs", "times")
+    found = align_texts(read_table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), pieces, as_text=True)
+    found = found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links",
+                         F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "pairs", "times")
     size_b = sentencepiece.SentencePieceProcessor(model_proto=_file(spark, pieces)).get_piece_size()
     return weigh_links(stored(found, "aligned_documents"), size_b)
