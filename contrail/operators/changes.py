@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .numbering import numbered
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], last: bool = False) -> DataFrame:
     """One row per key: the first (or last) by ``order``, chosen with a partial aggregate
@@ -81,14 +83,11 @@ def insert_rows(target: DataFrame, rows: DataFrame, defaults: dict[str, Column]
 
 
 def assign_ids(target: DataFrame, rows: DataFrame, order: list, id_col: str = "id") -> DataFrame:
-    """Give new rows increasing surrogate keys after the current largest key, in
-    ``order`` (which should be total). The numbering uses the bucketed global sequence,
-    not a window over all rows."""
-    from .sequences import global_sequence
+    """Give new rows the ids after the current largest one, without gaps, in ``order``. The
+    rows are stored in order first (see ``numbered``), so no task sees all of them."""
     top = target.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
-    lead = order[0] if not isinstance(order[0], str) else F.col(order[0])
-    numbered = global_sequence(rows, order, lead, F.lit(0), "_n")
-    return numbered.withColumn(id_col, top + F.col("_n")).drop("_n")
+    placed = numbered(rows, order, number="_n")
+    return placed.withColumn(id_col, top + F.col("_n")).drop("_n")
 
 
 def resolve_keys(rows: DataFrame, dim: DataFrame, natural_key: str, key_col: str,

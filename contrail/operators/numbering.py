@@ -20,13 +20,13 @@ def numbered(rows: DataFrame, order: Sequence, within: Sequence[str] = (), numbe
     """
     spark, path = rows.sparkSession, work_path(rows.sparkSession, "numbered")
     keys = [*[F.col(c) for c in within], *[F.col(c) if isinstance(c, str) else c for c in order]]
-    ranged = rows.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*keys).withColumn("_numbered_range", F.spark_partition_id())
     ranged.sortWithinPartitions(*keys).write.parquet(path)
     placed = spark.read.schema(ranged.schema).parquet(path).select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+        "*", F.col("_metadata.file_name").alias("_numbered_file"), F.col("_metadata.row_index").alias("_numbered_place"))
     group = F.struct(F.lit(0), *within)
-    parts = placed.groupBy("_range", "_file", group.alias("_group")).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
-    before = Window.partitionBy("_group").orderBy("_range", "_file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("_range", "_file", "_group", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_start"))
-    return (placed.withColumn("_group", group).join(starts, ["_range", "_file", "_group"])
-            .withColumn(number, F.col("_place") + F.col("_start")).select(*rows.columns, number))
+    parts = placed.groupBy("_numbered_range", "_numbered_file", group.alias("_numbered_group")).agg(F.min("_numbered_place").alias("_numbered_first"), F.count("*").alias("_numbered_rows"))
+    before = Window.partitionBy("_numbered_group").orderBy("_numbered_range", "_numbered_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("_numbered_range", "_numbered_file", "_numbered_group", (F.coalesce(F.sum("_numbered_rows").over(before), F.lit(0)) - F.col("_numbered_first") + 1).alias("_numbered_start"))
+    return (placed.withColumn("_numbered_group", group).join(starts, ["_numbered_range", "_numbered_file", "_numbered_group"])
+            .withColumn(number, F.col("_numbered_place") + F.col("_numbered_start")).select(*rows.columns, number))

@@ -68,6 +68,7 @@ def delete_bookings_job(spark: SparkSession, base: str, out: str, clients=(1, 2,
                         before: str = "2025-07-01T00:00:00Z", as_of: str = "2026-01-01T00:00:00Z") -> dict:
     remaining, removed = rules.delete_bookings_of(read_table(spark, base, "booking"), list(clients), before)
     remaining.write.mode("overwrite").parquet(f"{out}/booking")
+    removed.write.mode("overwrite").parquet(f"{out}/removed")
     audit_row(removed, "DELETE", "booking", "delete_client_bookings", instant(as_of)).write.mode("append").parquet(
         f"{out}/audit_log")
     return {"bookings": _count(f"{out}/booking", spark)}

@@ -63,11 +63,10 @@ def expire_unpaid_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delete_client_bookings(spark: SparkSession, base: str) -> DataFrame:
-    """The removed bookings: those that the stored table lacks."""
+    """The removed bookings, stored beside the table without them."""
     out = work_path(spark, "delete_client_bookings")
     jobs.delete_bookings_job(spark, base, out)
-    left = spark.read.parquet(f"{out}/booking").select("id")
-    return read_table(spark, base, "booking").select("id", "client_id").join(left, "id", "left_anti")
+    return spark.read.parquet(f"{out}/removed").select("id", "client_id")
 
 
 def daily_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -88,7 +87,7 @@ def generate_test_clients(spark: SparkSession, base: str) -> DataFrame:
     """The test clients that the stored client table gained."""
     out, new = work_path(spark, "generate_test_clients"), rules.generate_test_clients(spark, base)
     jobs.append_test_clients(spark, base, out)
-    last = read_table(spark, base, "client").select(F.max("id")).scalar()
+    last = read_table(spark, base, "client").select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     return spark.read.parquet(f"{out}/client").where(F.col("id") > last).select(new.columns)
 
 

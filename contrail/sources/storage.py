@@ -9,14 +9,32 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructType
 
 
+#: Stored bytes that one file should hold, about.
+FILE_BYTES = 512 << 20
+
+
 def write_sorted(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite",
                  partitions: int | None = None) -> None:
     """Write ``df`` as Parquet ordered by ``keys``: range-partitioned on the keys and
     sorted within each file, so file statistics let later filters on the keys skip
-    files. ``overwrite`` replaces the table in full; ``append`` adds files."""
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (df.repartitionByRange(int(n), *keys).sortWithinPartitions(*keys)
-     .write.mode(mode).parquet(path))
+    files. ``overwrite`` replaces the table in full; ``append`` adds files.
+
+    The shuffle gets a partition for every ``FILE_BYTES`` of the input at least. Adaptive
+    execution joins those that turn out small, so a small result of a large input has few
+    files and a large one none that are too large to sort."""
+    spark, setting = df.sparkSession, "spark.sql.shuffle.partitions"
+    if partitions:
+        ranged = df.repartitionByRange(partitions, *keys)
+    else:
+        ranged = df.repartitionByRange(*keys)
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    expected = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), min(expected // FILE_BYTES, 200_000)))
+    try:
+        ranged.sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def range_label(col: str, bounds: list[str], labels: list[str], default: str = "default"):
@@ -47,8 +65,9 @@ def hash_bucket(col, n: int):
 
 def write_partitioned(df: DataFrame, path: str, label_col: str, mode: str = "overwrite") -> None:
     """One folder per label value (``label=value``) so that a filter on the label reads
-    only its folder."""
-    df.write.mode(mode).partitionBy(label_col).parquet(path)
+    only its folder. Rows of a label come together first, so it has few files; adaptive
+    execution spreads a large label over several tasks."""
+    df.hint("rebalance", label_col).write.mode(mode).partitionBy(label_col).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
