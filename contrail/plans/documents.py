@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import strip_white
+from ..session import materialise
 from ..sources.tables import read_table
+from .docstore import doc_increment, doc_update_one
 
 ITEM_TYPE = "array<struct<line_number:int,part_key:bigint,quantity:double,extended_price:double>>"
 
@@ -42,6 +44,23 @@ FROM orders o LEFT JOIN (
 """
 
 
+def update_order_documents(spark: SparkSession, base: str, extra: float = 10.0) -> DataFrame:
+    """The stored order documents after two updates: of those with status P the one with the
+    lowest key is shipped, and every document with status O gets ``extra`` on its total."""
+    docs = materialise(order_documents(spark, base), "order_documents")
+    docs = doc_update_one(docs, F.col("status") == "P", {"status": F.lit("shipped")}, "order_key")
+    return materialise(doc_increment(docs, F.col("status") == "O", "total", extra), "updated_order_documents")
+
+
+UPDATE_ORDER_DOCUMENTS_SQL = f"""
+WITH d AS ({ORDER_DOCUMENTS_SQL}),
+shipped AS (SELECT min(order_key) AS k FROM d WHERE status = 'P')
+SELECT order_key, cust_key, CASE WHEN order_key = k THEN 'shipped' ELSE status END AS status,
+       CASE WHEN status = 'O' THEN coalesce(total, 0) + 10 ELSE total END AS total, items
+FROM d, shipped
+"""
+
+
 def chunks(docs: DataFrame, sep: str = ";", text_col: str = "text", id_col: str = "doc_id",
            source_col: str = "source") -> DataFrame:
     """Split whole texts at ``sep``; pieces are trimmed of Unicode white space, empty ones

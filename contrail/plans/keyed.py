@@ -80,14 +80,60 @@ def kv_expire(records: DataFrame, as_of, expires_col: str = "expires_at") -> Dat
     return records.where(F.col(expires_col).isNull() | (F.col(expires_col) > as_of))
 
 
-def kv_transfer(balances: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Apply (src, dst, amount) transfers to (member, balance); the total is preserved."""
-    moves = transfers.select(F.explode(F.array(
-        F.struct(F.col("src").alias("member"), (-F.col("amount")).alias("delta")),
-        F.struct(F.col("dst").alias("member"), F.col("amount").alias("delta")))).alias("m")).select("m.*")
-    net = moves.groupBy("member").agg(F.sum("delta").alias("delta"))
-    return (balances.join(net, "member", "full_outer")
-            .select("member", (F.coalesce("balance", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("balance")))
+def live_user_records(spark: SparkSession, base: str, hours: int = 12) -> DataFrame:
+    """One record of fields per user from the event log, without the expired ones.
+
+    An event writes its value to the field named by its type; the latest write stands. A
+    record expires as a whole ``hours`` after its latest write, judged at the latest event
+    of all. Events without a user, type or time write nothing."""
+    writes = read_table(spark, base, "events").where("user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL")
+    latest = latest_per_key(writes, ["user_id", "event_type"], ["ts", "event_id", "value"], ["ts", "value"])
+    records = latest.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("event_type").alias("field"), "value"))).alias("fields"),
+        (F.max("ts") + F.make_dt_interval(hours=F.lit(hours))).alias("expires_at"))
+    return kv_expire(records, writes.select(F.max("ts")).scalar())
+
+
+LIVE_USER_RECORDS_SQL = """
+WITH w AS (SELECT * FROM events WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL),
+latest AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY user_id, event_type ORDER BY ts DESC, event_id DESC, value DESC NULLS LAST) = 1)
+SELECT user_id, list({'field': event_type, 'value': value} ORDER BY event_type) AS fields, max(ts) + INTERVAL 12 HOUR AS expires_at
+FROM latest GROUP BY user_id HAVING max(ts) + INTERVAL 12 HOUR > (SELECT max(ts) FROM w)
+"""
 
 
-QUERIES = ["wide_row_latest", "kv_leaderboard", "kv_take_oldest"]
+def kv_transfer(balances: DataFrame, transfers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(next balances, refused transfers) after (src, dst, amount) ``transfers``.
+
+    ``balances`` holds one row (member, balance) for each member; a NULL balance is 0, and
+    one may fall below zero. A transfer whose source or target is no member moves nothing
+    and is returned as refused. Transfers are summed for each pair of members first, so a
+    member with very many of them is no burden to the joins."""
+    pairs = transfers.groupBy("src", "dst").agg(F.sum("amount").alias("amount"))
+    known = balances.select("member", F.lit(True).alias("known"))
+    for end in ("src", "dst"):
+        pairs = pairs.join(known.select(F.col("member").alias(end), F.col("known").alias(f"{end}_known")), end, "left")
+    possible = F.col("src_known").isNotNull() & F.col("dst_known").isNotNull()
+    moves = pairs.where(possible).select(F.inline(F.array(F.struct(F.col("src").alias("member"), (-F.col("amount")).alias("delta")),
+                                                          F.struct(F.col("dst").alias("member"), F.col("amount").alias("delta")))))
+    net = moves.groupBy("member").agg(F.sum("delta").alias("delta"))
+    after = balances.join(net, "member", "left").select("member", (F.coalesce("balance", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("balance"))
+    t, p = transfers.alias("t"), pairs.where(~possible).select("src", "dst").alias("p")
+    return after, t.join(p, F.col("t.src").eqNullSafe(F.col("p.src")) & F.col("t.dst").eqNullSafe(F.col("p.dst")), "left_semi")
+
+
+def transfer_job(balances: DataFrame, transfers: DataFrame, out: str) -> DataFrame:
+    """Store the balances after ``transfers`` in ``out/balances`` and the refused transfers
+    in ``out/refused``; returns the stored balances. A changed total fails the job."""
+    spark, (after, refused) = balances.sparkSession, kv_transfer(balances, transfers)
+    after.write.parquet(f"{out}/balances")
+    refused.write.parquet(f"{out}/refused")
+    stored = spark.read.parquet(f"{out}/balances")
+    total = F.coalesce(F.sum(F.col("balance").cast("decimal(38,2)")), F.lit(0)).alias("total")
+    before, now = balances.select(total).first().total, stored.select(total).first().total
+    if before != now:
+        raise RuntimeError(f"transfers changed the total from {before} to {now}; {out} must not be used")
+    return stored
+
+
+QUERIES = ["wide_row_latest", "kv_leaderboard", "kv_take_oldest", "live_user_records"]

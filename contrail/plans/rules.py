@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import MICROS_PER_HOUR, MICROS_PER_MINUTE, instant, utc_date
 from ..operators.changes import audit_row, delete_where, update_where
+from ..session import materialise
 from ..sources.tables import read_table
 from .pipelines import class_default_price
 
@@ -310,6 +311,18 @@ def mark_ticketless_delayed(flight: DataFrame, ticket: DataFrame, delayed: int =
     return update_by_subquery(flight, sold, ["id"], {"status_id": F.lit(delayed)}, matched=False)
 
 
+def delay_unsold_flights(spark: SparkSession, base: str) -> DataFrame:
+    """Status of every flight once those without a sold ticket are delayed. The whole new
+    flight table is stored."""
+    flight = mark_ticketless_delayed(read_table(spark, base, "flight"), read_table(spark, base, "ticket"))
+    return materialise(flight, "delay_unsold_flights").select("id", "status_id")
+
+
+DELAY_UNSOLD_FLIGHTS_SQL = """
+SELECT id, CASE WHEN id IN (SELECT flight_id FROM ticket) THEN status_id ELSE 2 END AS status_id FROM flight
+"""
+
+
 def flight_number_pattern(spark: SparkSession, base: str, pattern: str = "AU1__") -> DataFrame:
     """Flights whose number matches a case-sensitive LIKE pattern (``_`` one character,
     ``%`` any run)."""

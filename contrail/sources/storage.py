@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 #: Stored bytes that one file should hold, about.
@@ -87,22 +87,58 @@ def union_shards(spark: SparkSession, shards: list[tuple[str, object]], schema:
     return out
 
 
+# What stands for a backslash and for the characters that separate values and lines. Every
+# backslash in a file begins one of these marks or the NULL mark, so each value has one
+# reading. PostgreSQL's COPY reads the same marks.
+_MARKS = [("\\", "\\x5C"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")]
+_NULL = "\\N"
+_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+_JSON = {"ignoreNullFields": "false", "timestampFormat": _INSTANT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+         "maxStringLen": str(2**31 - 1)}
+
+
+def _as_text(field: StructField) -> Column:
+    col, kind = F.col(f"`{field.name}`"), field.dataType.typeName()
+    if kind in ("array", "struct", "map"):
+        text = F.to_json(col, _JSON)
+    elif kind == "timestamp":
+        text = F.date_format(col, _INSTANT)
+    elif kind == "binary":
+        text = F.hex(col)
+    else:
+        text = col.cast("string")
+    for char, mark in _MARKS:
+        text = F.replace(text, F.lit(char), F.lit(mark))
+    return F.coalesce(text, F.lit(_NULL))
+
+
+def _from_text(text: Column, field: StructField) -> Column:
+    value = F.when(text != _NULL, text)
+    for char, mark in reversed(_MARKS):
+        value = F.replace(value, F.lit(mark), F.lit(char))
+    if field.dataType.typeName() in ("array", "struct", "map"):
+        return F.from_json(value, field.dataType, {**_JSON, "mode": "FAILFAST"})
+    return F.unhex(value) if field.dataType.typeName() == "binary" else value.cast(field.dataType)
+
+
+def export_schema(df: DataFrame, path: str) -> None:
+    """Write the schema of ``df`` as JSON, without any row."""
+    df.sparkSession.range(1).select(F.lit(df.schema.json()).alias("value")).write.text(f"{path}/_schema")
+
+
 def export_table(df: DataFrame, path: str, schema_only: bool = False) -> None:
-    """Export a table as tab-separated text with its schema as JSON beside it."""
-    spark = df.sparkSession
-    spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(f"{path}/_schema")
-    data = df.limit(0) if schema_only else df
-    nested = [f.name for f in df.schema.fields if f.dataType.typeName() in ("array", "struct", "map")]
-    data = data.withColumns({c: F.to_json(c) for c in nested})
-    data.write.mode("overwrite").option("sep", "\t").option("header", True).option("nullValue", "\\N").csv(f"{path}/data")
+    """Export a table as tab-separated text, one line for each row, with its schema beside it.
+
+    ``restore_table`` gives back the same values: NULL, empty text and text that looks like
+    the NULL mark differ, and so do a NULL struct and a struct of NULLs. Tabs, line breaks,
+    backslashes and outer white space are kept, as are all digits of a number."""
+    export_schema(df, path)
+    rows = df.limit(0) if schema_only else df
+    rows.select(F.concat_ws("\t", *[_as_text(f) for f in df.schema]).alias("value")).write.option("lineSep", "\n").text(f"{path}/data")
 
 
 def restore_table(spark: SparkSession, path: str) -> DataFrame:
-    """Load a table written by ``export_table`` with its own schema."""
-    schema_json = spark.read.text(f"{path}/_schema").first()[0]
-    schema = StructType.fromJson(json.loads(schema_json))
-    nested = {f.name: f.dataType for f in schema.fields if f.dataType.typeName() in ("array", "struct", "map")}
-    text_schema = StructType([f if f.name not in nested else type(f)(f.name, StringType(), True) for f in schema.fields])
-    raw = (spark.read.schema(text_schema).option("sep", "\t").option("header", True).option("nullValue", "\\N")
-           .csv(f"{path}/data"))
-    return raw.withColumns({c: F.from_json(c, t) for c, t in nested.items()})
+    """The table that ``export_table`` wrote to ``path``, from its files alone."""
+    schema = StructType.fromJson(json.loads(spark.read.text(f"{path}/_schema").first()[0]))
+    values = spark.read.option("lineSep", "\n").text(f"{path}/data").select(F.split("value", "\t", -1).alias("v"))
+    return values.select(*[_from_text(F.col("v")[i], f).alias(f.name) for i, f in enumerate(schema)])

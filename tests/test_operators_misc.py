@@ -79,8 +79,8 @@ def test_graph_links_and_keyed_records(spark):
     assert keyed.kv_records(entries).first().record == {"name": "B", "city": "X"}
     bal = spark.createDataFrame([("a", 10), ("b", 5)], "member string, balance int")
     moves = spark.createDataFrame([("a", "b", 3), ("b", "c", 1)], "src string, dst string, amount int")
-    out = dict(tuple(r) for r in keyed.kv_transfer(bal, moves).collect())
-    assert out == {"a": 7, "b": 7, "c": 1} and sum(out.values()) == 15
+    after, refused = keyed.kv_transfer(bal, moves)
+    assert dict(tuple(r) for r in after.collect()) == {"a": 7, "b": 8} and [tuple(r) for r in refused.collect()] == [("b", "c", 1)]
 
 
 def test_bulk_documents_pair_actions_with_documents(spark, scratch):
@@ -90,7 +90,7 @@ def test_bulk_documents_pair_actions_with_documents(spark, scratch):
     with open(os.path.join(scratch, "bulk.ndjson"), "w") as fh:
         fh.write("\n".join(lines) + "\n")
     got = read_bulk_documents(spark, scratch, "title string, price int").collect()
-    assert sorted(tuple(r) for r in got) == [("1", "Flight delays", 10), ("2", "Booking", 20)]
+    assert sorted((r.line_no, r.action, r._id, *r.doc) for r in got) == [(1, "index", "1", "Flight delays", 10), (3, "create", "2", "Booking", 20)]
 
 
 def test_sensor_file_reader_and_export_round_trip(spark, sf, scratch):

@@ -57,5 +57,11 @@ def test_rule_split_keeps_every_row(spark, data):
 def test_transfers_keep_the_total(spark, balances, moves):
     bal = spark.createDataFrame(list(balances.items()), "member string, balance int")
     mv = spark.createDataFrame(moves, "src string, dst string, amount int")
-    out = kv_transfer(bal, mv).collect()
-    assert sum(r.balance for r in out) == sum(balances.values())
+    after, refused = kv_transfer(bal, mv)
+    want = dict(balances)
+    for src, dst, amount in moves:
+        if src in want and dst in want:
+            want[src] -= amount
+            want[dst] += amount
+    assert dict(tuple(r) for r in after.collect()) == want and sum(want.values()) == sum(balances.values())
+    assert sorted(tuple(r) for r in refused.collect()) == sorted(m for m in moves if m[0] not in balances or m[1] not in balances)
