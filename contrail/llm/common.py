@@ -113,7 +113,9 @@ def text_function(make, returns: str):
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int, id_col: str = "doc_id",
                    text_col: str = "text", usable: Column | None = None) -> DataFrame:
-    """(text, label) of up to ``max_rows`` labelled documents, chosen by a hash of the id.
+    """(id, digest, text, label) of up to ``max_rows`` labelled documents, chosen by a hash of
+    the id. ``id`` and ``digest``, a hash of the text, put the rows in an order that does not
+    depend on how the tables are stored: see ``in_order``.
 
     Only ids that ``usable`` (a condition on ``id``) admits are taken. Rows without an id or
     a label are left out; an id with several labels has their mean, rounded.
@@ -123,4 +125,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, max_rows:
         named = named.where(usable)
     chosen = named.groupBy("id").agg(F.round(F.avg("label")).cast("int").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return texts.join(F.broadcast(chosen), "id").select("text", "label")
+    return texts.join(F.broadcast(chosen), "id").select("id", F.xxhash64("text").alias("digest"), "text", "label")
+
+
+def in_order(sample: DataFrame) -> pa.Table:
+    """The rows of a sample with ``id`` and ``digest``, fetched and put in their order."""
+    return sample.toArrow().sort_by([("id", "ascending"), ("digest", "ascending")])

@@ -8,7 +8,7 @@ probability on rows that the training did not see, and compared with a fixed thr
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from contrail.llm.common import covered, labelled_texts, split_words, text_function, window_hashes, word_hashes
+from contrail.llm.common import covered, in_order, labelled_texts, split_words, text_function, window_hashes, word_hashes
 from contrail.sources.tables import read_table
 
 # Each kind of n-gram has its own range of features.
@@ -32,15 +32,16 @@ def text_counts(text: bytes | None, words: list[bytes], hashes: np.ndarray) -> d
 
 
 def features(text: bytes | None, hashes: np.ndarray) -> list[np.ndarray]:
-    """The bins of a text's words, word pairs and byte triples.
+    """The bins of a text's words, word pairs and runs of three characters.
 
-    A pair is hashed by its exclusive or, so a word that follows itself always falls into
-    the first bin, whichever word it is.
+    Pairs are ordered. A word that follows itself always falls into the first bin,
+    whichever word it is.
     """
-    raw = np.frombuffer(text or b"", np.uint8).astype(np.uint32)
-    triples = (raw[:-2] * np.uint32(0x9E3779B1) ^ raw[1:-1] * np.uint32(0x85EBCA77) ^ raw[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(17) if len(raw) > 2 else raw[:0]
-    mask = np.uint64(BINS - 1)
-    return [(hashes & mask).astype(np.int64), ((hashes[1:] ^ hashes[:-1]) & mask).astype(np.int64), triples.astype(np.int64)]
+    chars = np.frombuffer((text or b"").decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    triples = (chars[:-2] * np.uint32(0x9E3779B1) ^ chars[1:-1] * np.uint32(0x85EBCA77) ^ chars[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(17) if len(chars) > 2 else chars[:0]
+    mask, before, after = np.uint64(BINS - 1), hashes[:-1], hashes[1:]
+    pairs = np.where(before == after, np.uint64(0), after ^ before >> np.uint64(BINS.bit_length() - 1))
+    return [(hashes & mask).astype(np.int64), (pairs & mask).astype(np.int64), triples.astype(np.int64)]
 
 
 def _vector(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -111,11 +112,12 @@ def docs_with_rules(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
     quality, and ``kept``: not failed and at least ``threshold`` likely to be good.
 
     The model learns from ``labels`` (1 is good), of which at most ``max_training_rows``
-    rows are used. NULL and empty texts have no words and so fail.
+    rows are used. NULL and empty texts have no words and so fail. Repeated rows stay, with
+    equal verdicts. The same rows give the same verdicts, however they are stored.
     """
     learn = text_function(lambda: lambda text: dict(zip(("numbers", "values"), _vector(text))), "struct<numbers:array<int>, values:array<float>>")
-    sample = labelled_texts(docs, labels, label_col, max_training_rows, id_col, text_col).select(learn("text").alias("v"), "label")
-    table = sample.select("v.numbers", "v.values", "label").toArrow()
+    sample = labelled_texts(docs, labels, label_col, max_training_rows, id_col, text_col).select("id", "digest", learn("text").alias("v"), "label")
+    table = in_order(sample.select("id", "digest", "v.numbers", "v.values", "label"))
     model = docs.sparkSession.sparkContext.broadcast(train_quality(list(zip(
         *[[x.values.to_numpy() for x in table.column(c)] for c in ("numbers", "values")], table.column("label").to_pylist()))))
 

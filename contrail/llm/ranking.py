@@ -10,7 +10,7 @@ that matches the share of poor documents.
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from contrail.llm.common import labelled_texts, split_words, text_function
+from contrail.llm.common import in_order, labelled_texts, split_words, text_function
 from contrail.sources.tables import read_table
 
 #: Features: the share of each byte value, the share of words that repeat the one before,
@@ -60,10 +60,12 @@ def docs_with_quality(docs: DataFrame, labels: DataFrame, usable: Column | None
 
     Only the text goes into the score. The ranking learns from ``labels`` (1 is good) whose
     ``id`` satisfies ``usable``, from at most ``max_training_rows`` of them. NULL and empty
-    texts have all features zero and are scored like any other.
+    texts have all features zero and are scored like any other. Repeated rows stay, with equal
+    scores. The same rows give the same scores, however they are stored.
     """
     learn = text_function(lambda: text_features, "array<double>")
-    table = labelled_texts(docs, labels, label_col, max_training_rows, id_col, text_col, usable).select(learn("text").alias("v"), "label").toArrow()
+    sample = labelled_texts(docs, labels, label_col, max_training_rows, id_col, text_col, usable)
+    table = in_order(sample.select("id", "digest", learn("text").alias("v"), "label"))
     values = table.column("v").combine_chunks().flatten().to_numpy().reshape(-1, SIZE)
     weights, offset = train_ranking(values, np.array(table.column("label").to_pylist(), np.int64))
     make = lambda: lambda text: float(1 / (1 + np.exp(-np.clip(text_features(text) @ weights + offset, -30, 30))))

@@ -2,7 +2,8 @@ import random
 import re
 from collections import Counter
 
-from contrail.llm.quality_rules import docs_with_rules
+from contrail.llm.common import word_hashes
+from contrail.llm.quality_rules import docs_with_rules, features
 from contrail.llm.ranking import CUT, docs_with_quality
 
 DOCS, LABELS = "doc_id long, text string, rules string, quality_score int", "doc_id long, quality int"
@@ -62,3 +63,22 @@ def test_without_labels_or_rows(spark):
     assert docs_with_quality(docs, none).first().quality_score >= CUT
     empty = spark.createDataFrame([], DOCS)
     assert docs_with_rules(empty, none).count() == docs_with_quality(empty, none).count() == 0
+
+
+def test_the_same_rows_give_the_same_scores_however_they_are_stored(spark, scratch):
+    rows, labels = corpus(400, 5)
+    docs = spark.createDataFrame(rows + rows[:3] + [(7, "another text under the same id", "x", 1)], DOCS)
+    labels, found = spark.createDataFrame(labels, LABELS), []
+    for files in (1, 7):
+        docs.repartition(files, "text").write.parquet(f"{scratch}/{files}")
+        stored = spark.read.parquet(f"{scratch}/{files}")
+        ranked = docs_with_quality(stored, labels).select("doc_id", "text", "quality_score").collect()
+        judged = docs_with_rules(stored, labels).select("doc_id", "text", "rules.probability").collect()
+        found.append((sorted(map(tuple, ranked)), sorted(map(tuple, judged))))
+    assert found[0] == found[1]
+
+
+def test_word_pairs_are_ordered_and_runs_are_of_characters():
+    bins = lambda text: features(text.encode(), word_hashes(text.encode().split()))
+    assert bins("a b")[1] != bins("b a")[1] and bins("a a")[1] == bins("b b")[1] == 0
+    assert len(bins("Привет")[2]) == 4 and len(bins("你好吗")[2]) == 1 and len(bins("你好")[2]) == 0
