@@ -3,8 +3,10 @@
 Candidates follow the pigeonring principle. Cut the fingerprint into ``max_bits + 1``
 segments in a ring. If two fingerprints differ in at most ``max_bits`` bits, some segment
 begins a chain in which the first k segments together differ in at most
-k * max_bits / (max_bits + 1) bits, for every k. So the first segment is equal and serves
-as the key of a bucket; the longer chains prune pairs before the full comparison.
+k * max_bits / (max_bits + 1) bits, for every k. So the first segment is equal, and the
+first two together differ in at most one bit. Both are the key of a bucket: a fingerprint is
+at home under its own two segments, and also visits the keys with one bit of the second
+segment cleared. The longer chains prune pairs before the full comparison.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from contrail.llm.common import pieces, split_words, stored, text_function
 from contrail.llm.components import components
 from contrail.sources.tables import read_table
 
-#: Fingerprints of one bucket that are compared directly; larger buckets link through
-#: shared neighbours (see ``_crowded_links``).
+#: Fingerprints under one key that are compared directly. Only a dense cloud of near copies
+#: has more in two segments; its members link through shared neighbours (see ``_crowded_links``).
 CROWDED = 20000
 
 
@@ -76,21 +78,36 @@ class _Groups:
         return np.array([self.find(x) for x in range(len(self.root))], np.int64)
 
 
+def _keyed(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(ring, key, visits, fingerprint): every bucket that a fingerprint is in, about 32 and one
+    for each segment."""
+    signed, masks = lambda n: n - (1 << 64) if n >> 63 else n, _masks(max_bits)
+    spots = []
+    for ring, first in enumerate(masks):
+        second = masks[(ring + 1) % len(masks)]
+        spots += [(ring, signed(first | second), signed(bit)) for bit in [0, *(1 << b for b in range(64) if second >> b & 1)]]
+    table = F.array(*[F.struct(F.lit(r).alias("ring"), F.lit(m).cast("long").alias("mask"), F.lit(b).cast("long").alias("bit")) for r, m, b in spots])
+    bit = F.col("fingerprint").bitwiseAND(F.col("bit"))
+    return prints.select("fingerprint", F.inline(table)).where((F.col("bit") == 0) | (bit != 0)).select(
+        "ring", F.col("fingerprint").bitwiseAND(F.col("mask")).bitwiseXOR(bit).alias("key"), (F.col("bit") != 0).alias("visits"), "fingerprint")
+
+
 def _near_links(max_bits: int):
     """Links among the fingerprints of a few buckets, without those that add no connection."""
     masks = _masks(max_bits)
 
     def link(table: pa.Table) -> pa.Table:
-        ring, prints = table.column("ring").to_numpy(), table.column("fingerprint").to_numpy().view(np.uint64)
-        first = prints & np.array(masks, np.uint64)[ring]
-        order = np.lexsort((prints, first, ring))
-        ring, prints, first = ring[order], prints[order], first[order]
+        ring, key, prints = (table.column(c).to_numpy() for c in ("ring", "key", "fingerprint"))
+        visits = table.column("visits").to_numpy()
+        order = np.lexsort((prints, visits, key, ring))
+        ring, key, prints, visits = ring[order], key[order], prints[order].view(np.uint64), visits[order]
         groups, labels, out = _Groups(len(ring)), np.arange(len(ring)), []
-        at, step = np.arange(len(ring)), 0
+        # Those at home come first in their bucket and meet all that follow.
+        at, step = np.flatnonzero(~visits), 0
         while True:
             step += 1
             at = at[at + step < len(ring)]
-            at = at[(first[at] == first[at + step]) & (ring[at] == ring[at + step])]
+            at = at[(key[at] == key[at + step]) & (ring[at] == ring[at + step])]
             if not len(at):
                 break
             apart = at[labels[at] != labels[at + step]]
@@ -140,15 +157,12 @@ def _groups_of(rows: DataFrame, max_bits: int, crowded: int, group_rows: int) ->
     """(fingerprint, least, root) of every distinct fingerprint in ``rows``: the smallest id
     that has it and a number that all linked fingerprints share."""
     prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct_fingerprints")
-    slots = pieces(prints.count() * (max_bits + 1), group_rows)
-    masks = F.array(*[F.lit(m - (1 << 64) if m >= 1 << 63 else m).cast("long") for m in _masks(max_bits)])
-    keyed = prints.select("fingerprint", F.posexplode(masks).alias("ring", "mask")).withColumn(
-        "segment", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask")
-    # A segment has at most 64 / (max_bits + 1) bits, which bounds the number of its values.
-    crowds = keyed.groupBy("ring", "segment").count().where(F.col("count") > crowded).drop("count")
-    slotted = keyed.join(crowds, ["ring", "segment"], "left_anti").withColumn("slot", F.pmod(F.xxhash64("ring", "segment"), F.lit(slots)))
-    links = slotted.select("slot", "ring", "fingerprint").groupBy("slot").applyInArrow(_near_links(max_bits), "a long, b long")
-    links = links.union(_crowded_links(keyed.join(crowds, ["ring", "segment"], "left_semi"), max_bits))
+    keyed = _keyed(prints, max_bits)
+    slots = pieces(prints.count() * (max_bits + 33), group_rows)
+    crowds = stored(keyed.groupBy("ring", "key").count().where(F.col("count") > crowded).drop("count"), "crowded_keys")
+    slotted = keyed.join(crowds, ["ring", "key"], "left_anti").withColumn("slot", F.pmod(F.xxhash64("ring", "key"), F.lit(slots)))
+    links = slotted.groupBy("slot").applyInArrow(_near_links(max_bits), "a long, b long")
+    links = links.union(_crowded_links(keyed.join(crowds, ["ring", "key"], "left_semi"), max_bits))
     roots = components(links)
     return prints.join(roots, prints.fingerprint == roots.node, "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
 

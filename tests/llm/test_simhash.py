@@ -2,9 +2,10 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from contrail.llm.components import components
-from contrail.llm.simhash import drop_near_duplicates, near_duplicates
+from contrail.llm.simhash import _keyed, _near_links, drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, fingerprint string, a int"
 
@@ -47,7 +48,7 @@ def sample():
     return rows
 
 
-@pytest.mark.parametrize("bits, crowded", [(3, 20000), (3, 5), (2, 3)])
+@pytest.mark.parametrize("bits, crowded", [(3, 20000), (3, 5), (2, 3), (1, 20000), (5, 20000)])
 def test_groups_equal_all_pairs(spark, bits, crowded):
     rows = sample()
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
@@ -55,6 +56,24 @@ def test_groups_equal_all_pairs(spark, bits, crowded):
     assert sorted(((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in got), key=repr) == expected(rows, bits)
 
 
+def test_links_among_prints_that_share_a_segment(spark):
+    rng = random.Random(6)
+    prints = {0x1234 << 48 | rng.getrandbits(48) for _ in range(1500)}
+    for p in rng.sample(sorted(prints), 500):
+        for b in rng.sample(range(64), rng.randint(1, 4)):
+            p ^= 1 << b
+        prints.add(p)
+    prints = sorted(prints)
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    keyed = _keyed(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), 3)
+    links = keyed.withColumn("slot", F.lit(0)).groupBy("slot").applyInArrow(_near_links(3), "a long, b long")
+    got = {r.node: r.root for r in components(links).collect()}
+    near = [(a, b) for i, a in enumerate(prints) for b in prints[:i] if (a ^ b).bit_count() <= 3]
+    want = {r.node: r.root for r in components(spark.createDataFrame([(a - (a >> 63 << 64), b - (b >> 63 << 64)) for a, b in near], "a long, b long")).collect()}
+    assert len(near) > 300 and got == want
+    assert keyed.count() < 40 * len(prints) and keyed.groupBy("ring", "key").count().agg(F.max("count")).first()[0] < 20
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = sample() + [(7, "quite another text under the same id"), (None, "x y z"), (None, "x y z")]
     kept = drop_near_duplicates(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA))
