@@ -1,6 +1,6 @@
 """Language identification by word, with labels for the parts of mixed texts.
 
-Every run of letters is a word. Its script leaves the languages that are written in it; each
+Every run of letters, with the marks that combine with them, is a word. Its script leaves the languages that are written in it; each
 of them scores the word by how likely its letter triples are. The Viterbi algorithm then
 labels the words of a text so that the scores, less a penalty for each change of language,
 add up to the most.
@@ -8,6 +8,7 @@ add up to the most.
 
 import functools
 import sys
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,18 @@ SCRIPTS = {0x0: "Latin", 0x370: "Greek", 0x400: "Cyrillic", 0x530: "Armenian", 0
 _NAMES = sorted(set(SCRIPTS.values()))
 
 
+# Added to the code point of a combining mark, such as a vowel sign.
+_MARK = 1 << 24
+
+
 @functools.cache
 def _letters() -> np.ndarray:
-    """For every code point its lower-case letter, or 0 if it is no letter."""
-    lower = (ord(x) if len(x := chr(c).lower()) == 1 else c for c in range(sys.maxunicode + 1))
-    return np.fromiter((x if chr(c).isalpha() else 0 for c, x in enumerate(lower)), np.uint32, sys.maxunicode + 1)
+    """For every code point its lower-case letter, the mark that it is, or 0 if neither."""
+    def letter(c):
+        if (x := chr(c)).isalpha():
+            return ord(x.lower()) if len(x.lower()) == 1 else c
+        return c + _MARK if unicodedata.category(x)[0] == "M" else 0
+    return np.fromiter(map(letter, range(sys.maxunicode + 1)), np.uint32, sys.maxunicode + 1)
 
 
 def _script(letters: np.ndarray) -> np.ndarray:
@@ -39,12 +47,16 @@ def _script(letters: np.ndarray) -> np.ndarray:
 
 def _words(texts: list[bytes | None]):
     """Bins of all letters' triples, (start, end) of the words among the characters, and
-    where each text begins. Texts are set apart by one character that is no letter."""
+    where each text begins. Texts are set apart by one character that is no letter. Marks
+    continue a word but do not make one."""
     codes = [np.frombuffer((t or b"").decode().encode("utf-32-le") + b" \0\0\0", np.uint32) for t in texts]
     starts = np.cumsum([0] + [len(c) for c in codes])
     chars = np.concatenate([np.zeros(1, np.uint32), _letters()[np.concatenate(codes)]]) if codes else np.zeros(1, np.uint32)
     words = np.array(runs(chars > 0), np.int64).reshape(-1, 2)
-    at = np.flatnonzero(chars)
+    letters = np.cumsum((chars > 0) & (chars < _MARK))
+    real = letters[words[:, 1] - 1] > letters[words[:, 0] - 1]
+    at = np.flatnonzero(chars)[np.repeat(real, words[:, 1] - words[:, 0])]
+    words, chars = words[real], chars % _MARK
     bins = (chars[at - 1] * np.uint32(0x9E3779B1) ^ chars[at] * np.uint32(0x85EBCA77) ^ chars[at + 1] * np.uint32(0xC2B2AE3D)) >> np.uint32(16)
     return bins, words - 1, starts, _script(chars[words[:, 0]])
 
@@ -121,7 +133,7 @@ def docs_with_language(docs: DataFrame, training: DataFrame, penalty: float = 20
 
     The languages are the values of ``lang_col`` in ``training``; all of its rows with a
     language are counted. ``penalty`` is what a change of language costs, in natural
-    logarithms of probability. The model that is sent to the tasks has one fixed-size table
+    logarithms of probability. Repeated rows count as often as they occur. The model that is sent to the tasks has one fixed-size table
     for each language.
     """
     rows = training.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("binary").alias("text"))

@@ -28,8 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # A space between two other characters always begins a match, so text is cut there first.
 _WORDS = re.compile(r" (?<=\S )(?=\S)")
-# Words that a task remembers with their ids.
-_MEMORY = 500_000
+# How many words a task remembers with their ids, and the characters of the longest one.
+_MEMORY, _LONGEST = 500_000, 40
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -98,19 +98,24 @@ def _encoder(model, tokens):
                 out.append(np.frombuffer(head + b"".join(ids), np.int32))
             if len(seen) + len(new) > _MEMORY:
                 seen.clear()
-            seen.update(new)
+            seen.update((w, ids) for w, ids in new.items() if len(w) <= _LONGEST)
             return out
         return run
     return make
 
 
+def text_encoder(spark: SparkSession, tokens: list[bytes]):
+    """A function that each task calls once. It gives a function from a list of UTF-8 texts
+    (None is empty) to their token ids. The vocabulary is sent to the tasks."""
+    context = spark.sparkContext
+    return _encoder(context.broadcast(serialised_model(tokens)), context.broadcast(tokens))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """The rows of ``docs`` with the text's token ids in ``ids_col`` (which replaces a column
     of that name). There are no special tokens: their strings are ordinary text. NULL and
-    empty texts have no ids. The rank file is read once, here, and sent to the tasks."""
-    tokens = read_ranks(ranks_path)
-    context = docs.sparkSession.sparkContext
-    make = _encoder(context.broadcast(serialised_model(tokens)), context.broadcast(tokens))
+    empty texts have no ids; repeated rows are encoded alike and all kept. The rank file is read once, here, and sent to the tasks."""
+    make = text_encoder(docs.sparkSession, read_ranks(ranks_path))
     return docs.withColumn(ids_col, batch_function(make, "array<int>")(F.col(text_col).cast("binary")))
 
 
@@ -127,13 +132,14 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids_col: str = "token_ids", byt
     return rows.withColumn(bytes_col, F.arrow_udf(decode, "binary")(F.col(ids_col)))
 
 
-def _default_ranks() -> str:
+def default_ranks() -> str:
+    """The multilingual rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
 def encoded_documents(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of both."""
-    path = ranks_path or _default_ranks()
+    path = ranks_path or default_ranks()
     rows = decode_ids(encode_texts(read_table(spark, base_dir, "documents").select("doc_id", "text"), path), path)
     return rows.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -2,19 +2,20 @@
 import random
 from collections import defaultdict
 
-from contrail.llm.chat import pack_conversations, read_packs
+from contrail.llm.chat import pack_conversations, read_packs, with_marks
+from contrail.llm.tokens import default_ranks, read_ranks
 
 SCHEMA = "conv_id long, turn int, role string, text string, turns int, key string"
 
 
 def check(spark, rows, **limits):
     df = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA)
-    packs = pack_conversations(df, **limits).cache()
+    packs = pack_conversations(df, default_ranks(), **limits).cache()
     want = defaultdict(list)
     for conv, turn, role, text in rows:
         want[conv].append((turn is not None, turn or 0, role or "", text or ""))
     want = {c: [(r, t) for *_, r, t in sorted(ts)] for c, ts in want.items()}
-    got = read_packs(packs).collect()
+    got = read_packs(packs, default_ranks()).collect()
     assert len(got) == len(want) and {r.conv_id: [tuple(t) for t in r.turns] for r in got} == want
     for r in got:
         assert r.loss_text == "".join(t for role, t in want[r.conv_id] if role == "assistant")
@@ -30,12 +31,22 @@ def test_shared_turns_stand_once_and_texts_cannot_forge_marks(spark):
             rows.append((c, turn, ["user", "assistant", "system", "odd\nrole<|"][(turn + (rng.random() < 0.1)) % 4], rng.choice(says[:3] if turn < 2 else says)))
     rng.shuffle(rows)
     packs, _ = check(spark, rows)
-    assert sum(len(p.text) for p in packs) < 0.8 * sum(len(t) + 25 for *_, t in rows)
+    tokens = with_marks(read_ranks(default_ranks()))
+    start, end = len(tokens) - 2, len(tokens) - 1
+    alone, _ = check(spark, rows, max_conversations=1)
+    assert sum(len(p.token_ids) for p in packs) < 0.8 * sum(len(p.token_ids) for p in alone)
+    written = {p.conversations[0].conv_id: p.token_ids for p in alone}
     for p in packs:
+        assert len(p.position_ids) == len(p.token_ids)
         for t in p.turns:
             assert t.position == sum(a.end - a.start for a in t.attends) and all(a.end <= t.start for a in t.attends)
-            assert p.text[t.start:t.end].count("<|im_start|>") == 1
-    small, _ = check(spark, rows, max_chars=500, max_conversations=7)
+            assert p.position_ids[t.start:t.end] == list(range(t.position, t.position + t.end - t.start))
+            ids = p.token_ids[t.start:t.end]
+            assert ids[0] == start and ids[-1] == end and not {start, end} & set(ids[1:-1])
+        for c in p.conversations:  # what the last turn sees is the conversation as it is alone
+            last = p.turns[c.turn]
+            assert [i for x in [*last.attends, last] for i in p.token_ids[x.start:x.end]] == written[c.conv_id]
+    small, _ = check(spark, rows, max_tokens=200, max_conversations=7)
     assert len(small) > len(packs) and all(len(p.conversations) <= 7 for p in small)
 
 
@@ -46,4 +57,4 @@ def test_odd_rows(spark):
 
 
 def test_no_rows(spark):
-    assert read_packs(pack_conversations(spark.createDataFrame([], SCHEMA))).count() == 0
+    assert read_packs(pack_conversations(spark.createDataFrame([], SCHEMA), default_ranks()), default_ranks()).count() == 0

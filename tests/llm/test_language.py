@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from contrail.llm.language import best_path, docs_with_language
+from contrail.llm.language import _words, best_path, docs_with_language
 
 SCHEMA = "doc_id long, text string, lang string, language int"
 # Made-up languages: two in Latin letters, one in Greek ones.
@@ -44,3 +44,11 @@ def test_without_training_or_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert docs_with_language(spark.createDataFrame([(1, "a", None, 0)], SCHEMA), none).first().language.lang == "und"
     assert docs_with_language(none, none).count() == 0
+
+
+def test_marks_continue_words_but_make_none():
+    texts = ["हिन्दी में लिखा है", "cafe\u0301 au", "\u0301 ❤\ufe0f 12", ""]
+    bins, words, starts, _ = _words([t.encode() for t in texts])
+    text = " ".join(texts)
+    assert [text[a:b] for a, b in words] == texts[0].split() + texts[1].split()
+    assert len(bins) == sum(b - a for a, b in words)
