@@ -1,7 +1,7 @@
 """A stored inverted index: a search reads only the lists of its own terms.
 
-Terms are runs of letters or digits in lower case, without common words, cut to their stems,
-so that inflected forms of a word match. Each term has a list of the documents that hold it.
+Terms are runs of letters or digits in lower case, without Russian stop words. Russian words are
+cut to their stems, so that inflected forms match; words of other scripts stay as they are. Each term has a list of the documents that hold it.
 The lists lie in folders by a hash of the term and are sorted by term, so the files' own
 statistics lead a search to the lists it needs.
 """
@@ -10,30 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ..functions.stems import STOP_WORDS, stems_of
 from ..operators.ranking import top_k
 from ..session import materialise, work_path
 from ..sources.storage import hash_bucket
 from ..sources.tables import read_table
 from .search import B, K1, terms_of
 
-#: Common English and Russian words that are not indexed.
-STOP_WORDS = ("a an and are as at be but by for if in into is it no not of on or such that the their then there these they this to was will with "
-              "и в во не что он на я с со как а то все она так его но да ты к у же вы за бы по из о от для это мы").split()
-#: Endings of English and Russian words; the longest one that leaves three letters is cut off.
-ENDINGS = ("s es e ed ing ings ly "
-           "а я о е ы и у ю ь й ой ей ый ий ая яя ое ее ые ие ую юю ом ем ым им ам ям ах ях ых их ов ев ами ями ыми ими ого его ому ему").split()
-_ENDING = r"^(\p{L}{3,}?)(?:" + "|".join(ENDINGS) + ")$"
 _LISTS = "term string, row long, doc_id long, times int, length int, bucket int"
 
 
-def stem(term: Column) -> Column:
-    """A lower-case word without its ending. Numbers stay as they are."""
-    return F.regexp_replace(term, _ENDING, "$1")
-
-
 def index_terms(text: Column) -> Column:
     """The stems of a text in order, repeats included; a NULL text has none."""
-    return F.transform(F.filter(terms_of(F.coalesce(text, F.lit(""))), lambda t: ~t.isin(STOP_WORDS)), stem)
+    words = F.transform(terms_of(F.coalesce(text, F.lit(""))), lambda t: F.replace(t, F.lit("ё"), F.lit("е")))
+    return stems_of(F.filter(words, lambda t: ~t.isin(STOP_WORDS)))
 
 
 def _counted(terms: str) -> Column:
@@ -53,7 +43,7 @@ def build_index(docs: DataFrame, path: str, text_col: str = "text", buckets: int
     search for one term opens the files of one bucket, so a larger corpus wants more ``buckets``."""
     terms = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.array_sort(index_terms(F.col(text_col))).alias("terms"))
     terms = materialise(terms, "index_terms")
-    lists = terms.select("row", "doc_id", F.size("terms").alias("length"), F.inline(_counted("terms"))).withColumn("bucket", hash_bucket("term", buckets))
+    lists = terms.where(F.size("terms") > 0).select("row", "doc_id", F.size("terms").alias("length"), F.inline(_counted("terms"))).withColumn("bucket", hash_bucket("term", buckets))
     lists.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term").write.partitionBy("bucket").parquet(f"{path}/lists")
     terms.agg(F.count(F.lit(1)).alias("documents"), F.avg(F.size("terms")).alias("mean_length"), F.lit(buckets).alias("buckets")).write.parquet(f"{path}/totals")
 
@@ -61,7 +51,7 @@ def build_index(docs: DataFrame, path: str, text_col: str = "text", buckets: int
 def lists_of(spark: SparkSession, path: str, query: str) -> DataFrame:
     """The stored lists of the query's terms; nothing else is read."""
     buckets = spark.read.parquet(f"{path}/totals").first().buckets
-    found = spark.range(1).select(F.array_distinct(index_terms(F.lit(query))).alias("terms"))
+    found = spark.range(1).select(F.lit(query).alias("query")).select(F.array_distinct(index_terms(F.col("query"))).alias("terms"))
     terms, places = found.select("terms", F.transform("terms", lambda t: hash_bucket(t, buckets))).first()
     return spark.read.schema(_LISTS).parquet(f"{path}/lists").where(F.col("bucket").isin(places) & F.col("term").isin(terms))
 
@@ -79,8 +69,9 @@ def search_index(spark: SparkSession, path: str, query: str, k: int = 10) -> Dat
     return top_k(scored, [F.col("score").desc(), F.col("doc_id")], k).select("rank_no", "doc_id", "score")
 
 
-def search_terms(spark: SparkSession, base_dir: str, query: str = "delayed flights and bookings", k: int = 10) -> DataFrame:
-    """Index all documents by stemmed term, then find the best ``k`` for a query in the index."""
+def search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the index of all documents and return it: how often each document has each term.
+    Rows that share an id count together. ``search_index`` answers queries from such an index."""
     path = work_path(spark, "search_index")
     build_index(read_table(spark, base_dir, "documents"), path)
-    return search_index(spark, path, query, k)
+    return spark.read.schema(_LISTS).parquet(f"{path}/lists").groupBy("term", "doc_id").agg(F.sum("times").alias("frequency"))

@@ -3,16 +3,37 @@ from collections import Counter
 
 import regex
 
-from contrail.plans.search_index import ENDINGS, STOP_WORDS, build_index, lists_of, search_index
+from contrail.functions.stems import STOP_WORDS, russian_stem
+from contrail.plans.search_index import build_index, lists_of, search_index, search_terms
 
 TITLES = ["Беспроводные наушники", "Мышь беспроводная", "Игровая клавиатура", "The flight was delayed", "Flights and delays, flights", "Booking 24", None, "", "the and",
           "Flights and delays, flights", "word " * 50000 + "flight"]
 
 
+# Words and stems from the sample vocabulary of the Snowball stemmer for Russian.
+PUBLISHED = """вавиловка вавиловк вагнера вагнер вагоном вагон важная важн важнее важн важнейшие важн важнейшими важн важничал важнича важности важност
+важностию важност важностью важност важных важн вазах ваз валандался валанда валериановых валерианов валерию валер валетами валет пава пав павел павел
+павлиний павлин павлиньи павлин павлиньим павлин падает пада падай пада падаль падал падать пада падаю пада паденье паден падению паден падет падет
+падут падут падучая падуч падчерицей падчериц падшая падш пазухи пазух палатах палат""".split()
+
+
 def stems(text):
-    words = [w.lower() for w in regex.findall(r"[\p{L}\p{N}]+", text or "")]
-    cut = lambda w: next((w[:n] for n in range(3, len(w)) if w[n:] in ENDINGS and w[:n].isalpha()), w)
-    return [cut(w) for w in words if w not in STOP_WORDS]
+    words = [w.lower().replace("ё", "е") for w in regex.findall(r"[\p{L}\p{N}]+", text or "")]
+    return [russian_stem(w) for w in words if w not in STOP_WORDS]
+
+
+def test_stems_equal_the_published_ones():
+    wrong = {w: (russian_stem(w), s) for w, s in zip(PUBLISHED[::2], PUBLISHED[1::2]) if russian_stem(w) != s}
+    assert not wrong
+    assert [russian_stem(w) for w in ("", "flights", "24", "мышь", "вв")] == ["", "flights", "24", "мыш", "вв"]
+
+
+def test_index_rows_are_term_counts_by_document(spark, scratch):
+    rows = [*enumerate(TITLES), (1, "Мыши, МЫШЬ и ёлки"), (None, "мышь")]  # one id occurs twice
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    want = Counter((term, i) for i, t in rows for term in stems(t))
+    got = search_terms(spark, scratch).collect()
+    assert len(got) == len(want) and {(r.term, r.doc_id): r.frequency for r in got} == want
 
 
 def by_hand(rows, query):
@@ -33,7 +54,7 @@ def test_inflected_forms_match_and_scores_equal_a_direct_computation(spark, scra
     rows = [(i // 2 * 2 if i == 9 else i, t) for i, t in enumerate(TITLES)]  # one id occurs twice
     build_index(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/index", buckets=8)
     find = lambda query: [(r.doc_id, round(r.score, 9)) for r in search_index(spark, f"{scratch}/index", query, 20).collect()]
-    for query in ("беспроводные", "мыши", "delayed flight", "the FLIGHTS flight", "24 bookings", "the", "", "unknown"):
+    for query in ("беспроводные", "мыши", "delayed flight", "the FLIGHTS flight", "24 bookings", "и на", "", "unknown"):
         assert find(query) == by_hand(rows, query), query
     assert {i for i, _ in find("беспроводные")} == {0, 1}
 
