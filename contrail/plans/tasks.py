@@ -48,7 +48,7 @@ def backoff(attempts) -> F.Column:
 
 
 def apply_outcomes(tasks: DataFrame, outcomes: DataFrame, order: F.Column | None = None,
-                   bucket: F.Column | None = None, with_applied: bool = False) -> DataFrame:
+                   bucket: F.Column | None = None) -> DataFrame:
     """Task states after applying outcomes per task in ``order`` (by default
     (reported_at, outcome_id)), starting from each task's current state.
 
@@ -56,8 +56,7 @@ def apply_outcomes(tasks: DataFrame, outcomes: DataFrame, order: F.Column | None
     whichever comes first; later outcomes, and all outcomes of tasks already finished,
     are ignored. Only failures need numbering (attempts so far plus their position),
     which the bucketed sequence operator does without putting a task flooded with
-    reports into one window partition; the rest are aggregates. ``with_applied`` adds
-    the ids of the outcomes applied to each task."""
+    reports into one window partition; the rest are aggregates."""
     order = F.struct("reported_at", "outcome_id") if order is None else order
     bucket = hour_bucket("reported_at") if bucket is None else bucket
     active = tasks.where(~F.col("status").isin(COMPLETED, FAILED)).select("task_id", F.col("attempts").alias("_before"))
@@ -74,12 +73,10 @@ def apply_outcomes(tasks: DataFrame, outcomes: DataFrame, order: F.Column | None
     applied = (events.join(ends, "task_id", "left")
                .where(F.col("end_key").isNull() | (F.col("key") <= F.col("end_key"))))
     retry = (~F.col("succeeded")) & (F.col("failures") < MAX_ATTEMPTS)
-    aggs = [F.max_by(F.struct("succeeded", "reported_at"), F.col("key")).alias("last"),
-            F.max("failures").alias("failures"),
-            F.max_by(F.struct("reported_at", "failures"), F.when(retry, F.col("key"))).alias("retry")]
-    if with_applied:
-        aggs.append(F.collect_list("outcome_id").alias("applied_ids"))
-    state = applied.groupBy("task_id").agg(*aggs)
+    state = applied.groupBy("task_id").agg(
+        F.max_by(F.struct("succeeded", "reported_at"), F.col("key")).alias("last"),
+        F.max("failures").alias("failures"),
+        F.max_by(F.struct("reported_at", "failures"), F.when(retry, F.col("key"))).alias("retry"))
     joined = tasks.join(state, "task_id", "left")
     last, again = F.col("last"), F.col("retry")
     attempts = F.coalesce(F.col("failures"), F.col("attempts"))
@@ -93,8 +90,6 @@ def apply_outcomes(tasks: DataFrame, outcomes: DataFrame, order: F.Column | None
     cols = ["task_id", status.alias("status"), *extra, attempts.cast("int").alias("attempts"),
             F.coalesce(due, F.col("scheduled_at")).alias("scheduled_at"),
             F.coalesce(last["reported_at"], F.col("updated_at")).alias("updated_at")]
-    if with_applied:
-        cols.append(F.coalesce("applied_ids", F.array().cast("array<bigint>")).alias("applied_ids"))
     return joined.select(*cols)
 
 

@@ -7,6 +7,7 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from contrail.plans import pipelines, timeseries
 from contrail.streaming import changes, feed, sensors, tasks
@@ -83,6 +84,31 @@ def test_task_state_stream_matches_arrival_replay_across_restarts(spark, sf, scr
         assert r.updated_at.astimezone(dt.timezone.utc) == s[3].to_pydatetime().astimezone(dt.timezone.utc)
 
 
+def test_task_states_do_not_depend_on_how_the_stream_is_cut(spark, scratch):
+    at = pd.Timestamp("2025-07-01", tz="UTC")
+    # Made-up reports: task 1 fails twice, is done and fails again; task 2 fails three times, one report is delivered again in between.
+    reports = [(1, 1, False), (2, 2, False), (3, 1, False), (2, 2, False), (4, 2, False), (5, 1, True), (2, 2, False), (6, 1, False), (7, 2, False), (8, 2, True)]
+    outs = pd.DataFrame([(o, t, at + pd.Timedelta(minutes=i), ok) for i, (o, t, ok) in enumerate(reports)], columns=["outcome_id", "task_id", "reported_at", "succeeded"])
+    outs["reported_at"] = outs["reported_at"].astype("datetime64[us, UTC]")
+    task_rows = tasks.tasks_for(spark.createDataFrame([(i, dt.datetime(2025, 6, 1)) for i in (1, 2, 3)], "id long, booking_date timestamp"))
+    schema, inbox, sink = "outcome_id long, task_id long, reported_at timestamp, succeeded boolean", f"{scratch}/outcomes", f"{scratch}/sink"
+    load = lambda: run_to_end(tasks.start_task_state(stream_folder(spark, inbox, schema), sink, f"{scratch}/ck"))
+    _write_parts(outs, inbox, [(0, outs[5:])], start=1)  # the later rows come first
+    load()
+    logged = sorted(f for f in os.listdir(f"{sink}/batch_id=0") if f.endswith(".parquet"))
+    whole = {f: open(f"{sink}/batch_id=0/{f}", "rb").read() for f in logged}
+    for f in logged:  # a later batch must not need what earlier ones logged
+        open(f"{sink}/batch_id=0/{f}", "wb").write(b"unreadable, made up for this test")
+    _write_parts(outs, inbox, [(0, outs[:5])])
+    load()
+    for f in logged:
+        open(f"{sink}/batch_id=0/{f}", "wb").write(whole[f])
+    minute = F.round((F.unix_micros("updated_at") - F.lit(int(at.timestamp()) * 1_000_000)) / 60_000_000)
+    due = F.round((F.unix_micros("scheduled_at") - F.lit(int(at.timestamp()) * 1_000_000)) / 60_000_000)
+    got = {r[0]: tuple(r[1:]) for r in tasks.current_states(spark, sink, task_rows).select("task_id", "status", "attempts", due, minute).collect()}
+    assert got[1] == ("Completed", 2, 12, 5) and got[2] == ("Failed", 3, 14, 8) and got[3][:2] == ("Ready", 0)
+
+
 def test_new_task_stream_emits_each_task_once(spark, sf, scratch):
     b = pd.read_parquet(f"{sf}/booking.parquet")
     parts = [(i, b.iloc[i * 5000:(i + 1) * 5000]) for i in range(-(-len(b) // 5000))]
