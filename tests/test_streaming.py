@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.plans import pipelines, timeseries
 from contrail.streaming import changes, feed, sensors, tasks
-from contrail.streaming.common import run_to_end, stream_folder
+from contrail.streaming.common import run_to_end, stream_folder, stream_table
 
 
 def _write_parts(df_pd: pd.DataFrame, folder: str, groups, start: int = 0):
@@ -205,6 +205,16 @@ def test_window_stream_keeps_the_last_copy_of_a_point(spark, scratch):
     assert sorted(map(tuple, got)) == [("a=1", 12 * 3600 + 900, 5.0), ("a=2", 12 * 3600 + 900, 7.0)]
 
 
+def test_small_files_of_a_table_share_a_batch(spark, scratch):
+    at = pd.Timestamp("2025-07-01 12:00", tz="UTC")
+    lines = pd.DataFrame({"received_at": pd.Series([at + pd.Timedelta(minutes=i) for i in range(12)]).astype("datetime64[us, UTC]"), "line": [f"m,a=1 value={i}" for i in range(12)]})
+    _write_parts(lines, f"{scratch}/sensor_line.parquet", [(i, lines[i:i + 1]) for i in range(12)])
+    sensors.finish_window_means(stream_table(spark, scratch, "sensor_line"), f"{scratch}/w", f"{scratch}/ck")
+    assert [r.mean_value for r in sensors.final_windows(spark, f"{scratch}/w").collect()] == [5.5]
+    batches = lambda name, **size: len(os.listdir(f"{scratch}/{name}")) if run_to_end(sensors.start_window_means(stream_table(spark, scratch, "sensor_line", **size), f"{scratch}/{name}", f"{scratch}/{name}_ck")) is None else 0
+    assert batches("large") < 4 and batches("small", bytes_per_trigger=1) >= 12
+
+
 def test_feed_stream_judges_a_file_whole_even_if_it_is_cut(spark, sf, scratch):
     raw = pq.read_table(f"{sf}/flight_feed.parquet").to_pandas().sort_values(["source_file", "record_no"])
     size = len(raw) // 7 + 1
