@@ -5,12 +5,16 @@ logistic function of the difference of their scores. The score is linear in the
 features, so it is learned from pairs (a good document, a poor one) by logistic loss on the
 difference of their features. The cut between good and poor is the quantile of the scores
 that matches the share of poor documents.
+
+All labelled documents teach. They are dealt into blocks by a hash, each block learns from all
+of its pairs in a task of its own, and the ranking is the mean of what the blocks learned.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from contrail.llm.common import in_order, labelled_texts, split_words, text_function
+from contrail.llm.common import labelled_texts, split_words, text_function
 from contrail.sources.tables import read_table
 
 #: Features: the share of each byte value, the share of words that repeat the one before,
@@ -30,44 +34,63 @@ def text_features(text: bytes | None) -> np.ndarray:
     return out
 
 
-def train_ranking(features: np.ndarray, labels: np.ndarray, pairs: int = 20_000, rounds: int = 300, seed: int = 0) -> tuple[np.ndarray, float]:
+def train_ranking(features: np.ndarray, labels: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, float] | None:
     """(weights, offset) so that ``sigmoid(features @ weights + offset)`` is ``CUT`` at the cut.
 
-    Without documents of both labels there is nothing to compare, and every text is good.
+    Every good document is compared with every poor one. Without documents of both labels
+    there is nothing to compare, and the result is None.
     """
-    good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+    scale = features.std(axis=0) + 0.01 if len(features) else 1
+    good, poor = features[labels == 1] / scale, features[labels == 0] / scale
     if not len(good) or not len(poor):
-        return np.zeros(SIZE), 30.0
-    rng = np.random.default_rng(seed)
-    scale = features.std(axis=0) + 0.01
-    scaled = features / scale
-    apart = scaled[rng.choice(good, pairs)] - scaled[rng.choice(poor, pairs)]
+        return None
     weights, speed = np.zeros(SIZE), np.zeros(SIZE)
     for _ in range(rounds):
-        lost = 1 / (1 + np.exp(np.clip(apart @ weights, -30, 30)))
-        speed = 0.9 * speed + lost @ apart / pairs - 1e-3 * weights
+        high, low = good @ weights, poor @ weights
+        middle = (high.mean() + low.mean()) / 2
+        # The chance that the poor one is preferred, 1 / (1 + e^(high - low)), for each pair.
+        lost = 1 / (1 + np.outer(np.exp(np.clip(high - middle, -300, 300)), np.exp(np.clip(middle - low, -300, 300))))
+        speed = 0.9 * speed + (lost.sum(axis=1) @ good - lost.sum(axis=0) @ poor) / lost.size - 1e-3 * weights
         weights += 0.05 * speed
     weights /= scale
     scores = np.sort(features @ weights)
-    k = min(max(len(poor), 1), len(scores) - 1)
+    k = min(len(poor), len(scores) - 1)
     return weights, float(np.log(CUT / (1 - CUT)) - (scores[k - 1] + scores[k]) / 2)
 
 
-def docs_with_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_training_rows: int = 8000,
+def learn_ranking(sample: DataFrame, block: int = 2000) -> tuple[np.ndarray, float]:
+    """(weights, offset) of ``train_ranking`` from all rows of ``sample`` (id, digest, text, label),
+    in blocks of about ``block`` rows. Blocks are larger where one label is so rare that
+    they would have fewer than 20 of it. Without both labels every text is good."""
+    sizes = {r.label: r["count"] for r in sample.where("label IN (0, 1)").groupBy("label").count().collect()}
+    blocks = max(1, min(sum(sizes.values()) // block, min(sizes.get(0, 0), sizes.get(1, 0)) // 20))
+    features = text_function(lambda: text_features, "array<double>")("text").alias("v")
+    dealt = sample.select("id", "digest", "label", features, F.pmod(F.xxhash64("id", "digest"), F.lit(blocks)).alias("block"))
+
+    def learn(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("id", "ascending"), ("digest", "ascending")])
+        values = rows.column("v").combine_chunks().flatten().to_numpy().reshape(-1, SIZE)
+        found = train_ranking(values, rows.column("label").to_numpy())
+        learned = [] if found is None else [{"block": rows.column("block")[0].as_py(), "weights": found[0].tolist(), "cut": found[1]}]
+        return pa.Table.from_pylist(learned, pa.schema({"block": pa.int64(), "weights": pa.list_(pa.float64()), "cut": pa.float64()}))
+
+    learned = sorted(dealt.groupBy("block").applyInArrow(learn, "block long, weights array<double>, cut double").collect())
+    if not learned:
+        return np.zeros(SIZE), 30.0
+    return np.mean([r.weights for r in learned], axis=0), float(np.mean([r.cut for r in learned]))
+
+
+def docs_with_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, block: int = 2000,
                       id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", score_col: str = "quality_score") -> DataFrame:
     """The rows of ``docs`` with a score from 0 to 1 in ``score_col`` (which replaces a column
     of that name); documents at or above ``CUT`` count as good.
 
-    Only the text goes into the score. The ranking learns from ``labels`` (1 is good) whose
-    ``id`` satisfies ``usable``, from at most ``max_training_rows`` of them. NULL and empty
+    Only the text goes into the score. The ranking learns from all ``labels`` (1 is good) whose
+    ``id`` satisfies ``usable``, in blocks of about ``block``. NULL and empty
     texts have all features zero and are scored like any other. Repeated rows stay, with equal
     scores. The same rows give the same scores, however they are stored.
     """
-    learn = text_function(lambda: text_features, "array<double>")
-    sample = labelled_texts(docs, labels, label_col, max_training_rows, id_col, text_col, usable)
-    table = in_order(sample.select("id", "digest", learn("text").alias("v"), "label"))
-    values = table.column("v").combine_chunks().flatten().to_numpy().reshape(-1, SIZE)
-    weights, offset = train_ranking(values, np.array(table.column("label").to_pylist(), np.int64))
+    weights, offset = learn_ranking(labelled_texts(docs, labels, label_col, None, id_col, text_col, usable), block)
     make = lambda: lambda text: float(1 / (1 + np.exp(-np.clip(text_features(text) @ weights + offset, -30, 30))))
     return docs.withColumn(score_col, text_function(make, "double")(F.col(text_col).cast("binary")))
 

@@ -2,9 +2,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from contrail.llm.common import word_hashes
 from contrail.llm.quality_rules import docs_with_rules, features
-from contrail.llm.ranking import CUT, docs_with_quality
+from contrail.llm.ranking import CUT, SIZE, docs_with_quality, train_ranking
 
 DOCS, LABELS = "doc_id long, text string, rules string, quality_score int", "doc_id long, quality int"
 
@@ -57,6 +59,17 @@ def test_ranking_separates_unseen_documents(spark):
     assert sum((r.quality_score >= CUT) == bool(truth[r.doc_id]) for r in unseen) > 0.93 * len(unseen)
 
 
+def test_every_pair_counts_and_blocks_agree(spark):
+    rng = np.random.default_rng(3)
+    features, labels = rng.random((90, SIZE)), np.arange(90) % 3 % 2
+    (once, cut), (twice, cut2) = train_ranking(features, labels), train_ranking(np.repeat(features, 2, axis=0), np.repeat(labels, 2))
+    assert np.allclose(once, twice) and np.isclose(cut, cut2)
+    rows, marks = corpus(900, 4)
+    truth, got = dict(marks), docs_with_quality(spark.createDataFrame(rows, DOCS), spark.createDataFrame(marks, LABELS), "id % 3 > 0", block=100).collect()
+    unseen = [r for r in got if r.doc_id % 3 == 0]
+    assert sum((r.quality_score >= CUT) == bool(truth[r.doc_id]) for r in unseen) > 0.93 * len(unseen)
+
+
 def test_without_labels_or_rows(spark):
     docs, none = spark.createDataFrame([(1, "these are the words of a short text that says nothing at all but has more than twenty of them in a row", "", 0)], DOCS), spark.createDataFrame([], LABELS)
     assert docs_with_rules(docs, none).first().rules.kept
