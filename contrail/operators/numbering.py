@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ..session import work_path
 
 
-def numbered(rows: DataFrame, order: Sequence, within: Sequence[str] = (), number: str = "seq") -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence, within: Sequence[str] = (), number: str = "seq", ranges: int | None = None) -> DataFrame:
     """``rows`` with ``number``: 1, 2, 3 and so on in ``order``, without gaps, for the whole
     table or for each combination of the ``within`` columns (NULL is a value of its own).
 
@@ -17,10 +17,11 @@ def numbered(rows: DataFrame, order: Sequence, within: Sequence[str] = (), numbe
     A row's number is then its place in the file plus the rows of the ranges before, and
     only those counts, one for each range and group, meet in a window. Rows that are equal
     in ``order`` keep the places they were stored in, so a second read numbers them alike.
+    The number of ``ranges`` is left to Spark unless given.
     """
     spark, path = rows.sparkSession, work_path(rows.sparkSession, "numbered")
     keys = [*[F.col(c) for c in within], *[F.col(c) if isinstance(c, str) else c for c in order]]
-    ranged = rows.repartitionByRange(*keys).withColumn("_numbered_range", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*([ranges] if ranges else []), *keys).withColumn("_numbered_range", F.spark_partition_id())
     ranged.sortWithinPartitions(*keys).write.parquet(path)
     placed = spark.read.schema(ranged.schema).parquet(path).select(
         "*", F.col("_metadata.file_name").alias("_numbered_file"), F.col("_metadata.row_index").alias("_numbered_place"))

@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR
-from ..operators.sequences import sequence_within
+from ..operators.numbering import numbered
+from ..operators.spread import spread, tasks_for_rows
+from ..session import materialise
 from ..sources.generate import draw, numbered_rows, pick, unit_draw
 from ..sources.tables import read_table
 
@@ -119,13 +121,19 @@ def zipf_rank(u: Column, clients: int, s: float = 1.5, head: int = 64) -> Column
 
 def stand_in_bookings(spark: SparkSession, clients: DataFrame, n: int, s: float = 1.5, seed: int = 4) -> DataFrame:
     """Bookings whose client follows a Zipf law with exponent ``s`` over all clients,
-    ranked by id. Rank 1 alone takes about a third of the bookings; adaptive execution
-    splits it in the join."""
-    m = clients.count()
-    ranked = sequence_within(clients.select("id"), [], [F.col("id")], F.floor(F.col("id") / F.lit(1 << 16)), "rank")
-    k = F.col("k")
-    rows = numbered_rows(spark, n).select(
-        (k + 1).alias("id"), zipf_rank(unit_draw(seed, k, 1), m, s).alias("rank"),
+    ranked by id.
+
+    Rank 1 alone takes about a third of the bookings. So the first ranks are looked up in a
+    broadcast table, and only the numbers of the other bookings meet their clients in a
+    shuffle. All other columns follow from a booking's number after that."""
+    m, k, few = clients.count(), F.col("k"), F.col("rank") <= 64
+    ranked = numbered(clients.select(F.col("id").alias("client_id")), ["client_id"], number="rank", ranges=tasks_for_rows(clients, m))
+    drawn = numbered_rows(spark, n).withColumn("u", unit_draw(seed, k, 1)).select("k", zipf_rank(F.col("u"), m, s).alias("rank"))
+    drawn = materialise(drawn, "drawn_ranks")
+    rest = spread(drawn.where(~few), n, "rank").join(spread(ranked.where(~few), n, "rank"), "rank")
+    rows = drawn.where(few).join(F.broadcast(ranked.where(few)), "rank").unionByName(rest)
+    return rows.select(
+        (k + 1).alias("id"), "client_id",
         F.timestamp_micros(F.unix_micros(F.lit("2025-01-01T00:00:00Z").cast("timestamp"))
                            + draw(seed, k, 2, 365 * MICROS_PER_DAY)).alias("booking_date"),
         (draw(seed, k, 3, 50000) + 5000).cast("int").alias("total_cost"),
@@ -133,9 +141,6 @@ def stand_in_bookings(spark: SparkSession, clients: DataFrame, n: int, s: float
         F.when(_chance(seed, k, 5, 10), F.concat(F.lit("Promo"), draw(seed, k, 6, 100).cast("string"), F.lit(" "))).alias("discount_code"),
         F.when(~_chance(seed, k, 7, 3), pick(CHANNELS, draw(seed, k, 8, 4))).alias("channel"),
         F.when(_chance(seed, k, 9, 20), F.lit(500).cast("decimal(10,2)")).alias("insurance_amount"))
-    joined = rows.join(ranked.withColumnRenamed("id", "client_id"), "rank")
-    return joined.select("id", "client_id", "booking_date", "total_cost", "status_id", "discount_code", "channel",
-                         "insurance_amount")
 
 
 def generate_clients(spark: SparkSession, base: str) -> DataFrame:

@@ -89,3 +89,17 @@ def test_booking_clients_follow_the_power_law(spark, sf):
         assert abs(counts.get(rank, 0) - expected) < 5 * math.sqrt(expected) + 10
     assert b.count() == 40_000
     assert sorted(b.collect()) == sorted(g.stand_in_bookings(spark, clients.repartition(7), 40_000).collect())
+
+
+def test_the_bookings_of_the_first_client_are_no_single_task(spark):
+    from pyspark.sql import functions as F
+    from contrail.plans import generators as g
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = g.stand_in_bookings(spark, spark.range(1, 2001), 40_000).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert sum(r["count"] for r in rows) == 40_000 and max(r["count"] for r in rows) < 12_000
