@@ -69,9 +69,20 @@ def search_index(spark: SparkSession, path: str, query: str, k: int = 10) -> Dat
     return top_k(scored, [F.col("score").desc(), F.col("doc_id")], k).select("rank_no", "doc_id", "score")
 
 
+def term_counts(spark: SparkSession, path: str, docs: DataFrame) -> DataFrame:
+    """How often each document of the index at ``path`` has each term (term, doc_id, frequency).
+    The lists have that already; only rows of ``docs`` that share an id are added up."""
+    lists = spark.read.schema(_LISTS).parquet(f"{path}/lists")
+    ids = docs.groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.count(F.lit(1)).alias("rows"))
+    shared = materialise(ids.where("rows > 1").select("id"), "shared_ids")
+    same = lists.doc_id.eqNullSafe(shared.id)
+    alone = lists.join(shared, same, "left_anti").select("term", "doc_id", F.col("times").cast("long").alias("frequency"))
+    return alone.unionByName(lists.join(shared, same, "left_semi").groupBy("term", "doc_id").agg(F.sum("times").alias("frequency")))
+
+
 def search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the index of all documents and return it: how often each document has each term.
     Rows that share an id count together. ``search_index`` answers queries from such an index."""
-    path = work_path(spark, "search_index")
-    build_index(read_table(spark, base_dir, "documents"), path)
-    return spark.read.schema(_LISTS).parquet(f"{path}/lists").groupBy("term", "doc_id").agg(F.sum("times").alias("frequency"))
+    path, docs = work_path(spark, "search_index"), read_table(spark, base_dir, "documents")
+    build_index(docs, path)
+    return term_counts(spark, path, docs)

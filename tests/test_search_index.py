@@ -4,7 +4,7 @@ from collections import Counter
 import regex
 
 from contrail.functions.stems import STOP_WORDS, russian_stem
-from contrail.plans.search_index import build_index, lists_of, search_index, search_terms
+from contrail.plans.search_index import build_index, lists_of, search_index, search_terms, term_counts
 
 TITLES = ["Беспроводные наушники", "Мышь беспроводная", "Игровая клавиатура", "The flight was delayed", "Flights and delays, flights", "Booking 24", None, "", "the and",
           "Flights and delays, flights", "word " * 50000 + "flight"]
@@ -70,3 +70,15 @@ def test_a_search_reads_only_its_own_lists(spark, scratch):
 def test_an_empty_table_has_an_empty_index(spark, scratch):
     build_index(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/index")
     assert search_index(spark, f"{scratch}/index", "flight").count() == 0
+
+
+def test_only_documents_that_share_an_id_are_added_up(spark, scratch):
+    rows = [(1, "red red sky"), (1, "red"), (2, "red"), (None, "sky"), (None, "sky sky")]
+    for name, part in (("all", rows), ("unique", rows[1:4])):
+        docs = spark.createDataFrame(part, "doc_id long, text string")
+        build_index(docs, f"{scratch}/{name}", buckets=4)
+        counts = term_counts(spark, f"{scratch}/{name}", docs)
+        got = {(r.term, r.doc_id): r.frequency for r in counts.collect()}
+        final = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert ("Aggregate" in final) == (name == "all")
+        assert got == ({("red", 1): 3, ("sky", 1): 1, ("red", 2): 1, ("sky", None): 3} if name == "all" else {("red", 1): 1, ("red", 2): 1, ("sky", None): 1})
