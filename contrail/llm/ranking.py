@@ -59,13 +59,12 @@ def train_ranking(features: np.ndarray, labels: np.ndarray, rounds: int = 300) -
 
 
 def learn_ranking(sample: DataFrame, block: int = 2000) -> tuple[np.ndarray, float]:
-    """(weights, offset) of ``train_ranking`` from all rows of ``sample`` (id, digest, text, label),
+    """(weights, offset) of ``train_ranking`` from all rows of ``sample`` (id, digest, features v, label),
     in blocks of about ``block`` rows. Blocks are larger where one label is so rare that
     they would have fewer than 20 of it. Without both labels every text is good."""
     sizes = {r.label: r["count"] for r in sample.where("label IN (0, 1)").groupBy("label").count().collect()}
     blocks = max(1, min(sum(sizes.values()) // block, min(sizes.get(0, 0), sizes.get(1, 0)) // 20))
-    features = text_function(lambda: text_features, "array<double>")("text").alias("v")
-    dealt = sample.select("id", "digest", "label", features, F.pmod(F.xxhash64("id", "digest"), F.lit(blocks)).alias("block"))
+    dealt = sample.select("id", "digest", "label", "v", F.pmod(F.xxhash64("id", "digest"), F.lit(blocks)).alias("block"))
 
     def learn(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("id", "ascending"), ("digest", "ascending")])
@@ -90,7 +89,8 @@ def docs_with_quality(docs: DataFrame, labels: DataFrame, usable: Column | None
     texts have all features zero and are scored like any other. Repeated rows stay, with equal
     scores. The same rows give the same scores, however they are stored.
     """
-    weights, offset = learn_ranking(labelled_texts(docs, labels, label_col, None, id_col, text_col, usable), block)
+    features = text_function(lambda: text_features, "array<double>")
+    weights, offset = learn_ranking(labelled_texts(docs, labels, label_col, None, id_col, text_col, usable, features), block)
     make = lambda: lambda text: float(1 / (1 + np.exp(-np.clip(text_features(text) @ weights + offset, -30, 30))))
     return docs.withColumn(score_col, text_function(make, "double")(F.col(text_col).cast("binary")))
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 
+from contrail.llm import ranking
 from contrail.llm.common import word_hashes
 from contrail.llm.quality_rules import docs_with_rules, features
 from contrail.llm.ranking import CUT, SIZE, docs_with_quality, train_ranking
@@ -70,6 +71,21 @@ def test_every_pair_counts_and_blocks_agree(spark):
     assert sum((r.quality_score >= CUT) == bool(truth[r.doc_id]) for r in unseen) > 0.93 * len(unseen)
 
 
+def test_texts_are_not_shuffled_to_meet_their_labels(spark, monkeypatch, capsys):
+    rows, labels = corpus(50, 6)
+    samples, threshold = [], "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(ranking, "learn_ranking", lambda sample, block: samples.append(sample) or (np.zeros(SIZE), 0.0))
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        docs_with_quality(spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, LABELS))
+        samples[0].explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(shuffled) >= 2 and not any("text#" in x for x in shuffled)
+
+
 def test_without_labels_or_rows(spark):
     docs, none = spark.createDataFrame([(1, "these are the words of a short text that says nothing at all but has more than twenty of them in a row", "", 0)], DOCS), spark.createDataFrame([], LABELS)
     assert docs_with_rules(docs, none).first().rules.kept
