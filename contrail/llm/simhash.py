@@ -154,8 +154,8 @@ def _crowded_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def _groups_of(rows: DataFrame, max_bits: int, crowded: int, group_rows: int) -> DataFrame:
-    """(fingerprint, least, root) of every distinct fingerprint in ``rows``: the smallest id
-    that has it and a number that all linked fingerprints share."""
+    """(fingerprint, least, root) of every distinct fingerprint in ``rows``: the smallest ``id``
+    that has it, of whatever type, and a number that all linked fingerprints share."""
     prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct_fingerprints")
     keyed = _keyed(prints, max_bits)
     slots = pieces(prints.count() * (max_bits + 33), group_rows)
@@ -190,12 +190,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, i
                          crowded: int = CROWDED, group_rows: int = 100_000) -> DataFrame:
     """The rows of ``docs``, one for each group of near duplicates: that with the smallest id.
     Rows without an id stay only if no member of their group has one."""
-    rows = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    groups = _groups_of(rows.select("id", "fingerprint"), max_bits, crowded, group_rows)
-    first = groups.groupBy("root").agg(F.min(F.struct(F.col("least").isNull(), "least", "fingerprint")).alias("first"))
-    first = first.select("first.least", F.col("first.fingerprint").alias("print"))
-    kept = rows.join(first, rows.id.eqNullSafe(first.least) & (rows.fingerprint == first.print))
-    return kept.dropDuplicates(["print"]).select("row.*")
+    rows = stored(fingerprints(docs, shingle, id_col, text_col).withColumn("spot", F.monotonically_increasing_id()), "fingerprints")
+    # Rows are chosen by their spot, so that texts are shuffled once, to meet the choice.
+    rank = F.struct(F.col("id").isNull().alias("nameless"), "id", "fingerprint", "spot").alias("id")
+    groups = _groups_of(rows.select(rank, "fingerprint"), max_bits, crowded, group_rows)
+    first = groups.groupBy("root").agg(F.min("least").alias("first")).select("first.spot")
+    return rows.join(first, "spot").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

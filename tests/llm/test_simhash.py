@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 import xxhash
@@ -86,6 +87,19 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == sorted(want)
 
 
+def test_texts_are_shuffled_once_to_drop_copies(spark, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        drop_near_duplicates(spark.createDataFrame([(i, t, "x", 1) for i, t in sample()[:30]], SCHEMA)).explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum("row#" in x for x in shuffled) == 1 and "first(row#" not in plan
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
