search_terms: the terms of a document are counted once

Symptom: building the index for search_terms spent more CPU on counting terms than on reading and stemming the texts.
Evidence: the places where a term begins were part of one large expression, which Spark computed again for each use; the stage that makes the lists took 311 s of JVM CPU over 0.51 GB, and the next pass read every term again just for the mean length.
Fix: those places are a column of their own, and the stored terms carry their counts and the document's length, so both later passes only read them.
Effect: at 1 GB of input CPU 1944 -> 1281 s, shuffle 2.82 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.68 GB, longest task 77 -> 62 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9667 -> 6950 s, shuffle 16.96 -> 16.96 GB, spill 0.00 -> 0.00 GB, read 22.47 -> 16.29 GB, longest task 89 -> 95 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 548 -> 505 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.56 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -26,13 +26,17 @@ def index_terms(text: Column) -> Column:
     return stems_of(F.filter(words, lambda t: ~t.isin(STOP_WORDS)))
 
 
-def _counted(terms: str) -> Column:
-    """(term, times) of each distinct term in a sorted array column, without a shuffle."""
-    placed = F.transform(terms, lambda t, i: F.struct(t.alias("term"), i.alias("at")))
-    firsts = F.filter(placed, lambda x: (x.at == 0) | (x.term != F.get(F.col(terms), x.at - 1)))
-    ends = F.concat(F.transform(F.slice(firsts, 2, F.greatest(F.size(firsts), F.lit(1))), lambda x: x.at), F.array(F.size(terms)))
-    return F.transform(F.arrays_zip(firsts.alias("first"), ends.alias("end")),
-                       lambda x: F.struct(x["first"].term.alias("term"), (x["end"] - x["first"].at).alias("times")))
+def count_terms(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``length`` and ``counts``, the (term, times) of each distinct term, in place
+    of the sorted array ``terms``. Equal terms are neighbours, so no shuffle is needed.
+
+    ``starts``, the places where a new term begins, is a column of its own as every count needs
+    it: within one expression it would be computed again for each use."""
+    starts = F.filter(F.transform("terms", lambda t, i: i), lambda i: (i == 0) | (F.get("terms", i) != F.get("terms", i - 1)))
+    placed = docs.withColumns({"length": F.size("terms"), "starts": starts})
+    end = lambda n: F.coalesce(F.get("starts", n + 1), F.col("length"))
+    counts = F.transform("starts", lambda start, n: F.struct(F.get("terms", start).alias("term"), (end(n) - start).alias("times")))
+    return placed.withColumn("counts", counts).drop("terms", "starts")
 
 
 def build_index(docs: DataFrame, path: str, text_col: str = "text", buckets: int = 64) -> None:
@@ -41,11 +45,11 @@ def build_index(docs: DataFrame, path: str, text_col: str = "text", buckets: int
     Every row is a document of its own, also where ids repeat. Texts are read once, and a
     term that very many documents hold is spread over several tasks and files. A
     search for one term opens the files of one bucket, so a larger corpus wants more ``buckets``."""
-    terms = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.array_sort(index_terms(F.col(text_col))).alias("terms"))
-    terms = materialise(terms, "index_terms")
-    lists = terms.where(F.size("terms") > 0).select("row", "doc_id", F.size("terms").alias("length"), F.inline(_counted("terms"))).withColumn("bucket", hash_bucket("term", buckets))
+    terms = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.sort_array(index_terms(F.col(text_col))).alias("terms"))
+    counted = materialise(count_terms(terms), "index_terms")
+    lists = counted.select("row", "doc_id", "length", F.inline("counts")).withColumn("bucket", hash_bucket("term", buckets))
     lists.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term").write.partitionBy("bucket").parquet(f"{path}/lists")
-    terms.agg(F.count(F.lit(1)).alias("documents"), F.avg(F.size("terms")).alias("mean_length"), F.lit(buckets).alias("buckets")).write.parquet(f"{path}/totals")
+    counted.agg(F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean_length"), F.lit(buckets).alias("buckets")).write.parquet(f"{path}/totals")
 
 
 def lists_of(spark: SparkSession, path: str, query: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import regex
 
 from contrail.functions.stems import STOP_WORDS, russian_stem
-from contrail.plans.search_index import build_index, lists_of, search_index, search_terms, term_counts
+from contrail.plans.search_index import build_index, count_terms, lists_of, search_index, search_terms, term_counts
 
 TITLES = ["Беспроводные наушники", "Мышь беспроводная", "Игровая клавиатура", "The flight was delayed", "Flights and delays, flights", "Booking 24", None, "", "the and",
           "Flights and delays, flights", "word " * 50000 + "flight"]
@@ -82,3 +82,12 @@ def test_only_documents_that_share_an_id_are_added_up(spark, scratch):
         final = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert ("Aggregate" in final) == (name == "all")
         assert got == ({("red", 1): 3, ("sky", 1): 1, ("red", 2): 1, ("sky", None): 3} if name == "all" else {("red", 1): 1, ("red", 2): 1, ("sky", None): 1})
+
+
+def test_terms_are_counted_once_a_document(spark):
+    rows = [(1, ["a", "a", "b", "c", "c", "c"]), (1, ["b"]), (2, []), (None, ["a", "a"])]
+    counted = count_terms(spark.createDataFrame(rows, "doc_id long, terms array<string>"))
+    assert counted.columns == ["doc_id", "length", "counts"]
+    assert [(r.doc_id, r.length, [tuple(c) for c in r.counts]) for r in counted.collect()] == [
+        (i, len(terms), sorted(Counter(terms).items())) for i, terms in rows]
+    assert counted._jdf.queryExecution().executedPlan().toString().count("filter(") == 1
