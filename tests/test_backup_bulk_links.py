@@ -43,6 +43,31 @@ def test_bulk_lines_pair_across_splits(spark, scratch):
     assert sorted((r.line_no, r.action, r._id, r.doc.text) for r in got) == [(2 * n + 1, "create" if n % 3 else "index", str(n), f"{n} " + "x" * (n % 97)) for n in range(3000)]
 
 
+def test_bulk_texts_are_read_and_shuffled_once(spark, scratch):
+    with open(f"{scratch}/bulk.ndjson", "w") as out:
+        for n in range(2000):
+            out.write(json.dumps({"index": {"_id": str(n)}}) + "\n" + json.dumps({"text": f"{n * n} " * 50}) + "\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+    try:
+        actions = read_bulk_documents(spark, scratch, "text string")
+        plan, without_doc = (df._jdf.queryExecution().executedPlan().toString() for df in (actions, actions.drop("doc")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count(" Exchange hashpartitioning(file") == plan.count("Scan parquet") - 1 == 1
+    assert "Exchange hashpartitioning" not in without_doc
+
+
+def test_bulk_files_keep_odd_lines(spark, scratch):
+    with open(f"{scratch}/a.ndjson", "w") as out:
+        out.write('{"index": {"_id": null}}\n{"text": null}\n\n{"create": {"_id": "1"}}\n{}\n  \n{"create": {"_id": "1"}}\n')  # the last document is missing
+    with open(f"{scratch}/b.ndjson", "w"):
+        pass
+    got = read_bulk_documents(spark, scratch, "text string").collect()
+    assert sorted((r.source_file, r.line_no, r.action, r._id, r.doc and tuple(r.doc)) for r in got) == [
+        ("a.ndjson", 1, "index", None, (None,)), ("a.ndjson", 3, "create", "1", (None,)), ("a.ndjson", 5, "create", "1", None)]
+
+
 def test_an_unknown_bulk_action_fails(spark, scratch):
     with open(f"{scratch}/bulk.ndjson", "w") as out:
         out.write('{"update": {"_id": "1"}}\n{"text": "a"}\n')
