@@ -38,12 +38,14 @@ def apply_actions(docs: DataFrame, actions: DataFrame, order: list[str], id_col:
     tell the actions of one id apart. An index action inserts a document or replaces it
     whole. A create action inserts a new id; if the id is taken, by a stored document or an
     earlier action, it changes nothing and is returned as a conflict. Aggregates find the
-    first action and the last index action of each id, so no id's actions are gathered.
+    first action and the last index action of each id, so no id's actions are gathered. The
+    first action's document counts only where no index action follows, so it is sought among
+    the others, and no document is carried along twice.
     """
     place, row = F.struct(*order), F.struct(*[c for c in docs.columns if c != id_col])
-    indexed = F.col("action") == "index"
+    indexed = F.col("action").eqNullSafe("index")
     net = actions.groupBy(id_col).agg(F.min(place).alias("_first"), F.max(F.when(indexed, 1)).alias("_indexed"),
-                                      F.max_by(row, F.when(indexed, place)).alias("_last_row"), F.min_by(row, place).alias("_first_row"))
+                                      F.max_by(row, F.when(indexed, place)).alias("_last_row"), F.min_by(row, F.when(~indexed, place)).alias("_first_row"))
     stored = docs.select(id_col, row.alias("_stored_row"), F.lit(True).alias("_stored"))
     merged = stored.join(net, id_col, "full_outer").select(id_col, (
         F.when(F.col("_indexed") == 1, F.col("_last_row")).when(F.col("_stored"), F.col("_stored_row")).otherwise(F.col("_first_row"))).alias("_row"))

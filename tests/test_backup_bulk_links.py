@@ -3,6 +3,7 @@ texts and names here are made up for the tests."""
 
 import datetime as dt
 import json
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import permutations
@@ -92,6 +93,14 @@ def test_actions_apply_in_order_and_report_every_conflict(spark):
     assert sorted((r.n, r._id) for r in refused.collect()) == conflicts
 
 
+def test_an_action_is_carried_as_first_or_as_last_row_only(spark):
+    actions = spark.createDataFrame([(0, None, 1, "a"), (1, "create", 1, "b"), (2, "index", None, "c"), (3, "create", None, "d")], "n long, action string, _id long, text string")
+    table, refused = docstore.apply_actions(spark.createDataFrame([(None, "old")], "_id long, text string"), actions, ["n"])
+    assert sorted(map(tuple, table.collect()), key=str) == [(1, "a"), (None, "c"), (None, "old")]
+    assert [r.n for r in refused.collect()] == [1]
+    assert re.search(r"min_by\(struct\(text[^()]*\), CASE WHEN NOT", table._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_links_of_a_large_group_equal_all_pairs(spark):
     members = [("big", m) for m in range(150)] + [("big", 7), ("small", 3), ("small", 4), ("alone", 5), (None, 1), (None, 2), ("small", None), ("other", 4), ("other", 999)]
     groups = {}
