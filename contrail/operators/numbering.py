import_bookings: new bookings aren't shuffled to meet the counts that number them

Symptom: import_bookings shuffled all new bookings once more after they had been sorted and stored, only to get their ids.
Evidence: the join with the row counts of the sorted files was planned as a sort-merge join (62 MB of 439 MB shuffled over 0.04 GB), though there is one count for each file.
Fix: where rows are numbered without groups, those counts are broadcast; there is one for each sorted range, however many rows it holds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 554 -> 635 s, shuffle 4.32 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.22 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 2137 -> 2049 s, shuffle 25.75 -> 14.29 GB, spill 0.66 -> 0.40 GB, read 7.06 -> 7.28 GB, longest task 65 -> 52 s, peak JVM execution memory of a task 1512 -> 906 MB; with hot keys, at 1 GB of input CPU 557 -> 568 s, shuffle 4.21 -> 2.34 GB, spill 0.01 -> 0.00 GB, read 1.15 -> 1.18 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 973 -> 571 MB.

@@ -17,6 +17,8 @@ def numbered(rows: DataFrame, order: Sequence, within: Sequence[str] = (), numbe
     A row's number is then its place in the file plus the rows of the ranges before, and
     only those counts, one for each range and group, meet in a window. Rows that are equal
     in ``order`` keep the places they were stored in, so a second read numbers them alike.
+    Without groups there is one count a range, however many rows it has, so the counts are
+    sent to the rows and the rows aren't shuffled again.
     The number of ``ranges`` is left to Spark unless given.
     """
     spark, path = rows.sparkSession, work_path(rows.sparkSession, "numbered")
@@ -29,5 +31,7 @@ def numbered(rows: DataFrame, order: Sequence, within: Sequence[str] = (), numbe
     parts = placed.groupBy("_numbered_range", "_numbered_file", group.alias("_numbered_group")).agg(F.min("_numbered_place").alias("_numbered_first"), F.count("*").alias("_numbered_rows"))
     before = Window.partitionBy("_numbered_group").orderBy("_numbered_range", "_numbered_file").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("_numbered_range", "_numbered_file", "_numbered_group", (F.coalesce(F.sum("_numbered_rows").over(before), F.lit(0)) - F.col("_numbered_first") + 1).alias("_numbered_start"))
+    if not within:
+        starts = F.broadcast(starts)
     return (placed.withColumn("_numbered_group", group).join(starts, ["_numbered_range", "_numbered_file", "_numbered_group"])
             .withColumn(number, F.col("_numbered_place") + F.col("_numbered_start")).select(*rows.columns, number))

@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from contrail.operators.numbering import numbered
 
 
@@ -28,3 +30,14 @@ def test_equal_rows_and_no_rows(spark):
 def test_no_window_over_the_rows(spark):
     plan = numbered(spark.range(1000), ["id"])._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" in plan and "Aggregate" in plan.split("Window")[1]
+
+
+def test_rows_stay_in_place_to_be_numbered(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        rows = numbered(spark.range(50_000).select("id", F.hash("id").alias("mixed")), ["mixed", "id"])
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert [r.seq for r in rows.orderBy("mixed", "id").collect()] == list(range(1, 50_001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
