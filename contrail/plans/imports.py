import_bookings: clients are looked up once for accepted and rejected records

Symptom: import_bookings shuffled all records by e-mail twice, once for the bookings and once for the list of rejected records.
Evidence: both results came from the same join, and each write computed it again with everything before it.
Fix: the records are stored with the client that was found, and both results read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 554 -> 635 s, shuffle 4.32 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.22 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 2137 -> 2049 s, shuffle 25.75 -> 14.29 GB, spill 0.66 -> 0.40 GB, read 7.06 -> 7.28 GB, longest task 65 -> 52 s, peak JVM execution memory of a task 1512 -> 906 MB; with hot keys, at 1 GB of input CPU 557 -> 568 s, shuffle 4.21 -> 2.34 GB, spill 0.01 -> 0.00 GB, read 1.15 -> 1.18 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 973 -> 571 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..operators.changes import assign_ids
+from ..session import materialise
 
 #: Columns of a stored booking that a later record for the same client and date replaces.
 REPLACED = ["total_cost", "channel", "insurance_amount"]
@@ -12,11 +13,13 @@ REPLACED = ["total_cost", "channel", "insurance_amount"]
 
 def find_clients(records: DataFrame, client: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records with ``client_id``, rejected records with ``reason``). The e-mail must be
-    exactly that of one client."""
+    exactly that of one client. The records are stored with what was found, so that the two
+    results share one look-up."""
     owners = client.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("id").alias("client_id"), F.count("*").alias("owners"))
     found = records.join(owners, "email", "left").withColumn("reason", (
         F.when(F.col("email").isNull(), "no e-mail").when(F.col("owners").isNull(), "unknown e-mail")
         .when(F.col("owners") > 1, "e-mail of several clients").when(F.col("booking_date").isNull(), "no booking date")))
+    found = materialise(found, "found_clients")
     return (found.where(F.col("reason").isNull()).drop("reason", "owners", "email"),
             found.where(F.col("reason").isNotNull()).drop("client_id", "owners"))
 

@@ -93,3 +93,14 @@ def test_import_applies_records_one_after_the_other(spark):
     assert shown(table) == want
     assert sorted((r.record_no, r.reason) for r in rejected.collect()) == [(3, "unknown e-mail"), (4, "no e-mail"), (5, "e-mail of several clients")]
     assert shown(imports.import_records(table, records, client)[0]) == want
+
+
+def test_clients_are_looked_up_once_for_accepted_and_rejected_records(spark):
+    client = spark.createDataFrame([(1, "a@x.test"), (2, None), (3, ""), (4, "two@x.test"), (4, "two@x.test")], "id long, email string")
+    records = spark.createDataFrame([(1, "a@x.test", "2025-01-01"), (1, "a@x.test", "2025-01-01"), (2, "a@x.test", None), (3, None, None), (4, "", "2025-01-01"), (5, "two@x.test", None)],
+                                    "record_no long, email string, day string").withColumn("booking_date", F.col("day").cast("timestamp")).drop("day")
+    accepted, rejected = imports.find_clients(records, client)
+    assert accepted.columns == ["record_no", "booking_date", "client_id"] and rejected.columns == ["email", "record_no", "booking_date", "reason"]
+    assert sorted((r.record_no, r.client_id) for r in accepted.collect()) == [(1, 1), (1, 1), (4, 3)]
+    assert sorted((r.record_no, r.reason) for r in rejected.collect()) == [(2, "no booking date"), (3, "no e-mail"), (5, "e-mail of several clients")]
+    assert not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in (accepted, rejected))
