@@ -35,11 +35,11 @@ def import_records(booking: DataFrame, records: DataFrame, client: DataFrame, or
     """
     accepted, rejected = find_clients(records, client)
     key = ["client_id", "booking_date"]
-    fields = [c for c in booking.columns if c != "id" and c not in key]
-    merged = accepted.groupBy(*key).agg(F.min(order_col).alias("_place"), F.min_by(F.struct(*fields), order_col).alias("_first"),
+    kept = [c for c in booking.columns if c not in ("id", *key, *REPLACED)]
+    merged = accepted.groupBy(*key).agg(F.min(order_col).alias("_place"), F.min_by(F.struct(*kept), order_col).alias("_first"),
                                         F.max_by(F.struct(*REPLACED), order_col).alias("_last"))
     known = booking.join(merged.select(*key, "_last"), key, "left")
     known = known.withColumns({c: F.when(F.col("_last").isNotNull(), F.col("_last")[c]).otherwise(F.col(c)) for c in REPLACED})
     new = merged.join(booking.select(*key).distinct(), key, "left_anti")
-    new = new.select("_place", *key, *[F.col("_last" if c in REPLACED else "_first")[c].alias(c) for c in fields])
+    new = new.select("_place", *key, "_first.*", "_last.*")
     return known.select(booking.columns).unionByName(assign_ids(booking, new, ["_place"]).select(booking.columns)), rejected

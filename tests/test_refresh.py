@@ -104,3 +104,19 @@ def test_clients_are_looked_up_once_for_accepted_and_rejected_records(spark):
     assert sorted((r.record_no, r.client_id) for r in accepted.collect()) == [(1, 1), (1, 1), (4, 3)]
     assert sorted((r.record_no, r.reason) for r in rejected.collect()) == [(2, "no booking date"), (3, "no e-mail"), (5, "e-mail of several clients")]
     assert not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in (accepted, rejected))
+
+
+def test_only_kept_columns_are_taken_from_the_first_record(spark):
+    client = spark.createDataFrame([(1, "a@x.test")], "id long, email string")
+    stored = spark.createDataFrame([], BOOKING)
+    records = spark.createDataFrame([(n, "a@x.test", None if n == 1 else n, n, None, channel) for n, channel in ((1, "WEB"), (2, None))],
+                                    "record_no long, email string, total_cost int, status_id int, discount_code string, channel string")
+    records = records.withColumns({"booking_date": F.lit("2025-01-01").cast("timestamp"), "insurance_amount": F.lit(None).cast("decimal(10,2)")})
+    shuffled = []
+    with pytest.MonkeyPatch.context() as patch:
+        number = imports.assign_ids
+        patch.setattr(imports, "assign_ids", lambda target, rows, order: shuffled.append(rows) or number(target, rows, order))
+        table = imports.import_records(stored, records, client)[0]
+    assert [(r.id, r.total_cost, r.status_id, r.discount_code, r.channel) for r in table.collect()] == [(1, 2, 1, None, None)]
+    first = shuffled[0]._jdf.queryExecution().optimizedPlan().toString().split("min_by(struct(")[1].split(")")[0]
+    assert "status_id" in first and "discount_code" in first and not any(c in first for c in imports.REPLACED)
